@@ -32,43 +32,60 @@ def _out(spark: SparkSession, source_dir: str, job: str) -> str:
     return Warehouse.for_source(spark, source_dir, area="streams").path(job)
 
 
+def _read_sink(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read a file sink back with the schema of the stream that fills it, so a
+    sink that has received nothing yet reads as an empty table."""
+    return spark.read.schema(like.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- logs
 
 def run_log_decode(spark: SparkSession, topic: str, out: str,
                    max_files: int | None = None) -> DataFrame:
     """Decoded records to ``out/records``; malformed messages to ``out/quarantine``."""
     messages = _logs(spark, topic, max_files)
-    q1 = start_file_sink(logs.decode_logs(messages), f"{out}/records", f"{out}/_chk_records")
+    records = logs.decode_logs(messages)
+    q1 = start_file_sink(records, f"{out}/records", f"{out}/_chk_records")
     q2 = start_file_sink(logs.malformed_logs(messages), f"{out}/quarantine",
                          f"{out}/_chk_quarantine")
     drain(q1, q2)
-    return spark.read.parquet(f"{out}/records")
+    return _read_sink(spark, f"{out}/records", records)
 
 
 def run_log_alerts(spark: SparkSession, topic: str, out: str,
                    max_files: int | None = None, name: str | None = None):
     """Start the monitoring consumer: every valid record labelled ALERTA or OK."""
-    labelled = logs.label_alerts(logs.decode_logs(_logs(spark, topic, max_files)))
-    return start_file_sink(labelled, f"{out}/alerts", f"{out}/_chk_alerts", name)
+    return start_file_sink(_alerts_frame(spark, topic, max_files), f"{out}/alerts",
+                           f"{out}/_chk_alerts", name)
+
+
+def _alerts_frame(spark: SparkSession, topic: str, max_files: int | None) -> DataFrame:
+    return logs.label_alerts(logs.decode_logs(_logs(spark, topic, max_files)))
+
+
+def _raw_frame(spark: SparkSession, topic: str, max_files: int | None) -> DataFrame:
+    return _logs(spark, topic, max_files).select("kafka_partition", "kafka_offset",
+                                                 "kafka_time", "value")
 
 
 def run_critical_errors(spark: SparkSession, topic: str, out: str,
                         max_files: int | None = None) -> DataFrame:
     errors = logs.critical_errors(logs.decode_logs(_logs(spark, topic, max_files)))
     drain(start_file_sink(errors, f"{out}/errors", f"{out}/_chk_errors"))
-    return spark.read.parquet(f"{out}/errors")
+    return _read_sink(spark, f"{out}/errors", errors)
 
 
 def run_archive_parsed(spark: SparkSession, topic: str, out: str,
                        max_files: int | None = None) -> DataFrame:
     """Decoded logs partitioned by arrival date; malformed ones set aside."""
     messages = _logs(spark, topic, max_files)
-    q1 = start_file_sink(logs.archive_rows(messages), f"{out}/archive", f"{out}/_chk_archive",
+    archive = logs.archive_rows(messages)
+    q1 = start_file_sink(archive, f"{out}/archive", f"{out}/_chk_archive",
                          partition_by=["archive_date"])
     q2 = start_file_sink(logs.malformed_logs(messages), f"{out}/quarantine",
                          f"{out}/_chk_quarantine")
     drain(q1, q2)
-    return spark.read.parquet(f"{out}/archive").select(
+    return _read_sink(spark, f"{out}/archive", archive).select(
         "kafka_partition", "kafka_offset", "kafka_time", "api", "status", "tempo_resposta_ms",
         "event_time", "archive_date")
 
@@ -76,9 +93,8 @@ def run_archive_parsed(spark: SparkSession, topic: str, out: str,
 def run_archive_raw(spark: SparkSession, topic: str, out: str,
                     max_files: int | None = None, name: str | None = None):
     """Start the archive consumer: every message stored untouched."""
-    raw = _logs(spark, topic, max_files).select("kafka_partition", "kafka_offset",
-                                                "kafka_time", "value")
-    return start_file_sink(raw, f"{out}/raw", f"{out}/_chk_raw", name)
+    return start_file_sink(_raw_frame(spark, topic, max_files), f"{out}/raw",
+                           f"{out}/_chk_raw", name)
 
 
 def run_fan_out(spark: SparkSession, topic: str, out: str,
@@ -87,9 +103,9 @@ def run_fan_out(spark: SparkSession, topic: str, out: str,
     monitoring = run_log_alerts(spark, topic, f"{out}/monitoring", max_files)
     archive = run_archive_raw(spark, topic, f"{out}/archive", max_files)
     drain(monitoring, archive)
-    seen_m = spark.read.parquet(f"{out}/monitoring/alerts") \
+    seen_m = _read_sink(spark, f"{out}/monitoring/alerts", _alerts_frame(spark, topic, None)) \
         .groupBy("kafka_partition").count().withColumn("consumer", F.lit("monitoring"))
-    seen_a = spark.read.parquet(f"{out}/archive/raw") \
+    seen_a = _read_sink(spark, f"{out}/archive/raw", _raw_frame(spark, topic, None)) \
         .groupBy("kafka_partition").count().withColumn("consumer", F.lit("archive"))
     return seen_m.unionByName(seen_a).select("consumer", "kafka_partition",
                                             F.col("count").alias("messages"))
@@ -103,7 +119,7 @@ def run_publish(spark: SparkSession, topic: str, out: str,
     """
     published = logs.publish_values(logs.decode_logs(_logs(spark, topic, max_files)))
     drain(start_file_sink(published, f"{out}/topic", f"{out}/_chk_topic"))
-    return spark.read.parquet(f"{out}/topic").select("value")
+    return _read_sink(spark, f"{out}/topic", published).select("value")
 
 
 def run_alerts_per_minute(spark: SparkSession, topic: str, out: str,
@@ -130,14 +146,14 @@ def run_cdc_unwrap(spark: SparkSession, topic: str, out: str,
                    max_files: int | None = None) -> DataFrame:
     changes = cdc.unwrap_changes(_changes(spark, topic, max_files))
     drain(start_file_sink(changes, f"{out}/changes", f"{out}/_chk_changes"))
-    return spark.read.parquet(f"{out}/changes")
+    return _read_sink(spark, f"{out}/changes", changes)
 
 
 def run_cdc_audit(spark: SparkSession, topic: str, out: str,
                   max_files: int | None = None) -> DataFrame:
     audit = cdc.audit_rows(cdc.unwrap_changes(_changes(spark, topic, max_files)))
     drain(start_file_sink(audit, f"{out}/audit", f"{out}/_chk_audit"))
-    return spark.read.parquet(f"{out}/audit")
+    return _read_sink(spark, f"{out}/audit", audit)
 
 
 def run_current_state(spark: SparkSession, topic: str, out: str,
@@ -174,8 +190,9 @@ def log_stream_decode(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def log_alert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     out = _out(spark, source_dir, "log_alerts")
-    drain(run_log_alerts(spark, source_path(source_dir, "log_messages"), out))
-    return spark.read.parquet(f"{out}/alerts")
+    topic = source_path(source_dir, "log_messages")
+    drain(run_log_alerts(spark, topic, out))
+    return _read_sink(spark, f"{out}/alerts", _alerts_frame(spark, topic, None))
 
 
 def critical_error_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,8 +207,9 @@ def log_archive_parsed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def log_archive_raw(spark: SparkSession, source_dir: str) -> DataFrame:
     out = _out(spark, source_dir, "archive_raw")
-    drain(run_archive_raw(spark, source_path(source_dir, "log_messages"), out))
-    return spark.read.parquet(f"{out}/raw")
+    topic = source_path(source_dir, "log_messages")
+    drain(run_archive_raw(spark, topic, out))
+    return _read_sink(spark, f"{out}/raw", _raw_frame(spark, topic, None))
 
 
 def log_stream_fan_out(spark: SparkSession, source_dir: str) -> DataFrame:
