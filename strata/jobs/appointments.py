@@ -11,7 +11,7 @@ from strata.functions.dates import DEFAULT_AS_OF
 from strata.functions.domain import ALLOWED_FORMA_PAGAMENTO, ALLOWED_SEXO, ALLOWED_STATUS
 from strata.operators import constraints as C
 from strata.plans import appointments as A
-from strata.sources.tables import Warehouse, read_table
+from strata.sources.tables import Warehouse, input_version, read_table, source_path
 
 TABLES = ["paciente", "medico", "clinica", "consulta", "agenda", "faturamento"]
 
@@ -147,19 +147,29 @@ def appointment_enrich(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.appointment_enrich(s.consulta, s.agenda, s.faturamento)
 
 
-def _star(spark: SparkSession, source_dir: str) -> tuple[_Silver, dict[str, DataFrame], DataFrame]:
-    """Silver tables, dimensions and fact, with dimensions and fact written once
-    to the warehouse so every report reads stored keys instead of re-deriving them."""
-    s = _Silver(spark, source_dir)
-    wh = Warehouse.for_source(spark, source_dir, area="star")
-    dims = {name: wh.write(df, name) for name, df in s.dims().items()}
-    fact = wh.write(s.fact(dims), "fato_consulta")
-    return s, dims, fact
+def _star(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF
+          ) -> tuple[_Silver, dict[str, DataFrame], DataFrame]:
+    """Silver tables plus the stored dimensions and fact for the current input.
+
+    The star schema is written once per version of the six input tables (a
+    fingerprint of their files and the reference date) and read back by
+    every report; a changed input gets a new folder. The fact is written
+    last, so its commit marker means the whole star is complete.
+    """
+    s = _Silver(spark, source_dir, as_of)
+    version = input_version(spark, [source_path(source_dir, t) for t in TABLES])
+    star = Warehouse(spark, Warehouse.for_source(spark, source_dir, area="star")
+                     .path(f"{version}_{as_of.isoformat()}"))
+    dim_names = ["dim_paciente", "dim_medico", "dim_clinica", "dim_forma_pagamento", "dim_tempo"]
+    if not star.exists("fato_consulta/_SUCCESS"):
+        dims = {name: star.write(df, name) for name, df in s.dims().items()}
+        star.write(s.fact(dims), "fato_consulta")
+    return s, {name: star.read(name) for name in dim_names}, star.read("fato_consulta")
 
 
 def fato_consulta(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _Silver(spark, source_dir)
-    return s.fact(s.dims())
+    """The appointment fact of the stored star schema for the current input."""
+    return _star(spark, source_dir)[2]
 
 
 def revenue_by_year_star(spark: SparkSession, source_dir: str) -> DataFrame:

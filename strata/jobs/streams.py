@@ -10,6 +10,8 @@ functions place outputs in the source's warehouse under the shared folder.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -240,3 +242,22 @@ def flight_cdc_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def flight_events_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_current_state(spark, source_path(source_dir, "flight_changes"),
                              _out(spark, source_dir, "cdc_current_state"))
+
+
+def apply_load_defaults(spark: SparkSession, source_dir: str,
+                        loaded_at: _dt.datetime | None = None) -> DataFrame:
+    """Load flight-event images into ``eventos_voo`` with the load-time default.
+
+    Images without a timestamp take ``loaded_at`` (the job's start, in UTC,
+    unless given); images with an explicit null timestamp are rejected into
+    ``eventos_voo_rejected``. Returns every image with its outcome.
+    """
+    when = loaded_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    messages = spark.read.parquet(source_path(source_dir, "flight_changes"))
+    images = cdc.images_with_load_defaults(messages, when)
+    wh = Warehouse.for_source(spark, source_dir)
+    stored = wh.write(images, "eventos_voo_load")
+    wh.write(stored.where(F.col("outcome") == "loaded")
+             .select("id", "voo_id", "timestamp", "evento", "observacoes"), "eventos_voo")
+    wh.write(stored.where(F.col("outcome") == "rejected"), "eventos_voo_rejected")
+    return stored

@@ -28,18 +28,25 @@ def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
 
 
 def lookup(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str,
-           max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+           max_broadcast_rows: int | None = None) -> DataFrame:
     """Left-join surrogate keys of ``dim`` onto ``fact`` by natural key.
 
     ``dim`` holds the natural key column ``dim_key`` and one or more
     surrogate key columns. A natural key listed twice keeps its highest
     surrogate key, so the lookup never multiplies fact rows; a missing or
     NULL natural key gives NULL keys. ``dim_key`` is dropped from the result.
+
+    The de-duplicated side is a shuffle output, so adaptive execution sees
+    its real size before the join runs and broadcasts it only when it is
+    under the broadcast threshold; otherwise the join stays sort-merge.
+    Passing ``max_broadcast_rows`` adds an explicit row-count probe and a
+    broadcast hint when the side is proven to be at most that many rows.
     """
     values = [c for c in dim.columns if c != dim_key]
     one_per_key = (dim.where(F.col(dim_key).isNotNull())
                    .groupBy(dim_key).agg(*[F.max(c).alias(c) for c in values]))
-    side = maybe_broadcast(one_per_key, max_broadcast_rows)
+    side = (maybe_broadcast(one_per_key, max_broadcast_rows) if max_broadcast_rows
+            else one_per_key)
     joined = fact.join(side, fact[fact_key] == side[dim_key], "left")
     return joined.drop(side[dim_key])
 

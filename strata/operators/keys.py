@@ -17,6 +17,10 @@ The ranges are a function of the key alone, not of the input partitioning,
 and the offsets are exact counts, so the keys equal those of a global
 ``row_number()`` over the same order for any partitioning and any choice of
 boundaries; the boundaries only decide how evenly the work is spread.
+
+A table proven small by a ``limit(n + 1).count()`` probe (at most
+``single_range_rows`` rows) skips the boundary and offset jobs and is
+numbered as one range: one task handles at most that many rows.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_RANGES = 1024
+SINGLE_RANGE_ROWS = 1_000_000
 
 
 def _range_of(key: Column, bounds: list) -> Column:
@@ -45,7 +50,8 @@ def _range_of(key: Column, bounds: list) -> Column:
 
 
 def dense_keys(df: DataFrame, key_name: str, order_cols: list[str],
-               ranges: int | None = None) -> DataFrame:
+               ranges: int | None = None,
+               single_range_rows: int = SINGLE_RANGE_ROWS) -> DataFrame:
     """Prepend ``key_name`` numbering the rows 1..N in ``order_cols`` order.
 
     ``order_cols[0]`` must be numeric; further columns only break ties.
@@ -53,6 +59,10 @@ def dense_keys(df: DataFrame, key_name: str, order_cols: list[str],
     """
     spark = df.sparkSession
     lead = order_cols[0]
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    if ranges is None and df.limit(single_range_rows + 1).count() <= single_range_rows:
+        key = F.row_number().over(Window.orderBy(*order)).cast("bigint").alias(key_name)
+        return df.select(key, *[F.col(c) for c in df.columns])
     if ranges is None:
         ranges = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     ranges = max(1, min(MAX_RANGES, ranges))
@@ -71,7 +81,6 @@ def dense_keys(df: DataFrame, key_name: str, order_cols: list[str],
         .alias("_offset"))
     offsets = offsets.select("_range", F.coalesce("_offset", F.lit(0)).alias("_offset"))
 
-    order = [F.col(c).asc_nulls_first() for c in order_cols]
     numbered = ranged.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
     out = numbered.join(F.broadcast(offsets), "_range")

@@ -123,3 +123,38 @@ def current_state(latest: DataFrame) -> DataFrame:
     """The current table: latest changes that are not deletes."""
     return latest.where(F.col("op") != F.lit(DELETE_OP)).select(
         "id", "voo_id", "event_time", "evento", "observacoes", "lsn")
+
+
+def images_with_load_defaults(messages: DataFrame, loaded_at) -> DataFrame:
+    """After images of inserts, snapshots and updates prepared for loading into
+    the flight-event table, whose ``timestamp`` column is NOT NULL with a
+    load-time default.
+
+    An image that omits ``timestamp`` gets ``loaded_at``; one that gives an
+    explicit JSON null is rejected, as a NOT NULL column rejects an explicit
+    NULL even when it has a default. ``outcome`` is 'loaded' or 'rejected'.
+    """
+    text = F.trim(F.col("value"))
+    single = F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]"))) == F.lit(1)
+    parsed = messages.where(F.col("value").isNotNull()).withColumn("_v", F.try_parse_json("value"))
+    payload = F.variant_get(F.col("_v"), "$.payload", "variant")
+    after = F.variant_get(payload, "$.after", "variant")
+    usable = (_is_object(F.col("_v")) & text.startswith("{") & text.endswith("}") & single
+              & F.try_variant_get(payload, "$.op", "string").isin(*UPSERT_OPS)
+              & _is_object(after) & ~_is_empty_object(after))
+    stamp = F.variant_get(after, "$.timestamp", "variant")
+    given = stamp.isNotNull()
+    micros = F.try_variant_get(after, "$.timestamp", "bigint")
+    event_time = F.when(given, F.timestamp_micros(micros)).otherwise(F.lit(loaded_at).cast("timestamp"))
+    rejected = given & micros.isNull()
+    return (parsed.where(F.coalesce(usable, F.lit(False)))
+            .select("kafka_partition", "kafka_offset",
+                    F.try_variant_get(after, "$.id", "bigint").alias("id"),
+                    F.try_variant_get(after, "$.voo_id", "bigint").alias("voo_id"),
+                    event_time.alias("timestamp"),
+                    F.try_variant_get(after, "$.evento", "string").alias("evento"),
+                    F.try_variant_get(after, "$.observacoes", "string").alias("observacoes"),
+                    F.when(given, F.lit("given")).otherwise(F.lit("default"))
+                    .alias("timestamp_source"),
+                    F.when(rejected, F.lit("rejected")).otherwise(F.lit("loaded")).alias("outcome"),
+                    F.when(rejected, F.lit("timestamp is null")).alias("reason")))

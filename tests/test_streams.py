@@ -168,3 +168,23 @@ def test_cdc_skips_tombstones_and_empty_payloads(spark):
     assert audit[7]["tabela"] is None
     state = cdc.current_state(cdc.merge_changes(None, changes)).collect()
     assert [(r["id"], r["lsn"]) for r in state] == [(8, 6)]
+
+
+def test_load_defaults_fill_omitted_and_reject_explicit_null(spark):
+    import datetime as dt
+    # Made-up change messages: timestamp given, omitted, and explicitly null.
+    values = ['{"payload":{"op":"c","after":{"id":1,"voo_id":2,"timestamp":1756684745000000,'
+              '"evento":"a"}}}',
+              '{"payload":{"op":"u","after":{"id":2,"voo_id":2,"evento":"b"}}}',
+              '{"payload":{"op":"r","after":{"id":3,"voo_id":2,"timestamp":null,"evento":"c"}}}',
+              '{"payload":{"op":"d","before":{"id":1},"after":null}}']
+    df = spark.createDataFrame([(0, i, None, "k", v) for i, v in enumerate(values)],
+                               "kafka_partition int, kafka_offset bigint, kafka_time timestamp, "
+                               "key string, value string")
+    loaded_at = dt.datetime(2025, 10, 1, 12, 0, 0)
+    rows = {r["id"]: r for r in cdc.images_with_load_defaults(df, loaded_at).collect()}
+    assert sorted(rows) == [1, 2, 3]
+    assert rows[1]["outcome"] == "loaded" and rows[1]["timestamp"] == dt.datetime(2025, 8, 31, 23, 59, 5)
+    assert rows[2]["outcome"] == "loaded" and rows[2]["timestamp"] == loaded_at
+    assert rows[2]["timestamp_source"] == "default"
+    assert rows[3]["outcome"] == "rejected" and rows[3]["reason"] == "timestamp is null"
