@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from strata.sources.tables import Warehouse, source_path
 from strata.streaming import cdc, logs
 from strata.streaming.topics import (CHANGE_TOPIC_SCHEMA, LOG_TOPIC_SCHEMA, drain,
-                                     latest_snapshot, read_topic_files, start_file_sink,
-                                     start_snapshot_sink)
+                                     read_latest, read_topic_files, start_delta_sink,
+                                     start_file_sink)
 
 
 def _logs(spark: SparkSession, topic: str, max_files: int | None) -> DataFrame:
@@ -126,20 +126,15 @@ def run_publish(spark: SparkSession, topic: str, out: str,
 
 def run_alerts_per_minute(spark: SparkSession, topic: str, out: str,
                           max_files: int | None = None) -> DataFrame:
-    """Per-api, per-minute counts kept in streaming state; every batch stores a snapshot.
+    """Per-api, per-minute counts kept in the streaming state store.
 
-    No watermark: late messages still count, and the state holds one row per
-    api and minute, which grows with the time span, not with the volume.
+    No watermark: late messages still count. The state holds one row per api
+    and minute (it grows with the time span, not with the volume), and each
+    batch writes only the windows it changed.
     """
     counts = logs.alerts_per_minute(logs.decode_logs(_logs(spark, topic, max_files)))
-    q = start_snapshot_sink(counts, f"{out}/snapshots", f"{out}/_chk_counts",
-                            lambda batch, _id, _path: batch, output_mode="complete")
-    drain(q)
-    latest = latest_snapshot(spark, f"{out}/snapshots")
-    if latest is None:
-        return spark.createDataFrame([], "api string, window_start timestamp, messages bigint, "
-                                         "alerts bigint, errors bigint, max_latency_ms bigint")
-    return spark.read.parquet(latest)
+    drain(start_delta_sink(counts, f"{out}/updates", f"{out}/_chk_counts"))
+    return read_latest(spark, f"{out}/updates", ["api", "window_start"], counts.schema)
 
 
 # ---------------------------------------------------------------- change capture
@@ -160,27 +155,17 @@ def run_cdc_audit(spark: SparkSession, topic: str, out: str,
 
 def run_current_state(spark: SparkSession, topic: str, out: str,
                       max_files: int | None = None) -> DataFrame:
-    """Merge each batch of changes into the stored latest-change-per-id table.
+    """Keep the latest change per flight-event id in the streaming state store.
 
-    Each batch writes a new snapshot folder named by its batch id, built from
-    the previous committed snapshot; a replayed batch rebuilds the same
-    folder. Deletes stay in the snapshot as markers so that an older change
-    arriving later cannot bring a deleted row back.
+    The stateful aggregation keeps, per id, the change with the greatest lsn
+    across all batches (deletes included, so an older change arriving later
+    cannot bring a deleted row back). Each batch writes only the ids it
+    changed; the current table is the latest row per id without deletes.
     """
-    snapshots = f"{out}/snapshots"
-
-    def build(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
-        prev = latest_snapshot(spark, path, before=batch_id)
-        previous = spark.read.parquet(prev) if prev else None
-        return cdc.merge_changes(previous, batch)
-
     changes = cdc.unwrap_changes(_changes(spark, topic, max_files))
-    drain(start_snapshot_sink(changes, snapshots, f"{out}/_chk_state", build))
-    latest = latest_snapshot(spark, snapshots)
-    if latest is None:
-        return spark.createDataFrame([], "id bigint, voo_id bigint, event_time timestamp, "
-                                         "evento string, observacoes string, lsn bigint")
-    return cdc.current_state(spark.read.parquet(latest))
+    latest = cdc.latest_per_id(cdc.change_rows(changes))
+    drain(start_delta_sink(latest, f"{out}/updates", f"{out}/_chk_state"))
+    return cdc.current_state(read_latest(spark, f"{out}/updates", ["id"], latest.schema))
 
 
 # ---------------------------------------------------------------- (spark, source_dir) jobs

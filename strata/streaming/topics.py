@@ -6,15 +6,13 @@ with ``kafka_partition``, ``kafka_offset``, ``kafka_time`` and the payload
 columns (``read_topic_files``). Both give the same columns.
 
 Sinks are checkpointed: Spark's file sink records every committed batch in
-its own log, so a restarted query neither loses nor repeats rows; snapshot
-sinks (``write_snapshots``) write one folder per batch id, which a replayed
+its own log, so a restarted query neither loses nor repeats rows; delta
+sinks (``start_delta_sink``) write one folder per batch id, which a replayed
 batch simply overwrites with the same content.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,32 +71,35 @@ def start_file_sink(df: DataFrame, path: str, checkpoint: str, name: str | None
     return writer.start()
 
 
-def start_snapshot_sink(df: DataFrame, path: str, checkpoint: str,
-                        build: Callable[[DataFrame, int, str], DataFrame],
-                        output_mode: str = "append"):
-    """Start a query whose every batch writes a full snapshot to ``path/batch=<id>``.
+def start_delta_sink(df: DataFrame, path: str, checkpoint: str):
+    """Start an update-mode query that writes each batch's changed rows to
+    ``path/batch=<id>``.
 
-    ``build(batch_df, batch_id, path)`` returns the snapshot to store after
-    this batch (it may read the previous snapshot with :func:`latest_snapshot`).
+    With a stateful aggregation upstream, every emitted row carries the
+    aggregate's current value for its key, so a key's row from the highest
+    batch is its value now (see :func:`read_latest`). A batch writes only the
+    keys it changed, so its cost follows the batch, not the table.
     """
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        snapshot = build(batch_df, batch_id, path)
-        snapshot.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
+        batch_df.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
 
-    return (df.writeStream.outputMode(output_mode).foreachBatch(write)
+    return (df.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> str | None:
-    """Folder of the newest committed snapshot (below batch ``before`` if given)."""
-    names = [n for n in list_children(spark, path) if n.startswith("batch=")]
-    for name in sorted(names, reverse=True):
-        batch = int(name.split("=", 1)[1])
-        if before is not None and batch >= before:
-            continue
-        if path_exists(spark, f"{path}/{name}/_SUCCESS"):
-            return f"{path}/{name}"
-    return None
+def read_latest(spark: SparkSession, path: str, keys: list[str], schema) -> DataFrame:
+    """Per key, the row of the highest committed batch written by :func:`start_delta_sink`."""
+    batches = [f"{path}/{n}" for n in list_children(spark, path)
+               if n.startswith("batch=") and path_exists(spark, f"{path}/{n}/_SUCCESS")]
+    if not batches:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).option("basePath", path).parquet(*batches) \
+        .withColumn("_batch", F.col("_metadata.file_path"))
+    # File paths differ only in the zero-padded batch folder, so they sort
+    # like the batch ids.
+    values = [c for c in schema.fieldNames() if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def drain(*queries) -> None:
