@@ -64,7 +64,9 @@ def dense_keys(df: DataFrame, key_name: str, order_cols: list[str],
         key = F.row_number().over(Window.orderBy(*order)).cast("bigint").alias(key_name)
         return df.select(key, *[F.col(c) for c in df.columns])
     if ranges is None:
-        ranges = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        # Several ranges per shuffle partition, so hash placement of range ids
+        # evens out across tasks.
+        ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     ranges = max(1, min(MAX_RANGES, ranges))
 
     probs = [i / ranges for i in range(1, ranges)]

@@ -11,10 +11,10 @@ Scale notes.
   global window.
 * The fact is built with equi-joins on the natural keys. The calendar is
   bounded by the date span (days, not rows), so it is broadcast; the other
-  dimensions grow with the data, so they are broadcast only behind an
-  explicit row-count check (:func:`strata.operators.joins.lookup`), and
-  otherwise joined with a shuffle, where adaptive execution splits skewed
-  keys (one clinic can hold a large share of appointments).
+  dimensions grow with the data, so :func:`strata.operators.joins.lookup`
+  leaves them to adaptive execution, which broadcasts a side only after
+  measuring it and otherwise keeps a shuffle join whose skewed partitions it
+  splits (one clinic can hold a large share of appointments).
 * Reports aggregate with partial (map-side) aggregation before the shuffle,
   so a hot specialty or clinic costs one row per task in the exchange.
 """
@@ -176,8 +176,10 @@ def fato_consulta(s_consulta: DataFrame, s_agenda: DataFrame, s_faturamento: Dat
                   d_paciente: DataFrame, d_medico: DataFrame, d_clinica: DataFrame,
                   d_forma: DataFrame, d_tempo: DataFrame) -> DataFrame:
     """One row per appointment with dimension keys, amounts, wait and cancellation flag."""
-    enriched = appointment_enrich(s_consulta, s_agenda, s_faturamento)
-    keyed = dense_keys(enriched, "consulta_sk", ["id"])
+    # Number the appointments on the plain table (a cheap scan to repeat for
+    # the key ranges), then enrich; booking and bill joins never add rows.
+    keyed = appointment_enrich(dense_keys(s_consulta, "consulta_sk", ["id"]), s_agenda,
+                               s_faturamento)
 
     fact = lookup(keyed, "paciente_id", _sk(d_paciente, "paciente_sk", "id", "paciente_sk"),
                   "_paciente_sk_key")

@@ -109,7 +109,10 @@ def _spread(df: DataFrame, copies: int, input_rows: int, rows_per_task: int) ->
     """Round-robin the input over enough partitions that each task emits at
     most about ``rows_per_task`` copies."""
     wanted = math.ceil(input_rows * copies / rows_per_task)
-    return df.repartition(wanted) if wanted > 1 else df
+    if wanted <= 1:
+        return df
+    # Use at least every core of the cluster once the output needs spreading.
+    return df.repartition(max(wanted, df.sparkSession.sparkContext.defaultParallelism))
 
 
 def replicate_patients(pat: DataFrame, n: int = PATIENT_COPIES,
