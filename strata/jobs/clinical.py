@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from strata.functions.dates import DEFAULT_AS_OF
 from strata.operators import quality
 from strata.plans import clinical
-from strata.sources.tables import Warehouse, path_exists, read_table, source_path
+from strata.sources.csv import read_csv_text
+from strata.sources.tables import Warehouse, path_exists, read_table
 
 CLINICAL_INPUTS = ["patients", "encounters", "conditions"]
 
@@ -95,21 +96,23 @@ def clinical_quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse,
                   as_of: _dt.date = DEFAULT_AS_OF,
-                  inputs: list[str] = CLINICAL_INPUTS) -> DataFrame:
+                  inputs: list[str] = CLINICAL_INPUTS, fmt: str = "parquet") -> DataFrame:
     """Copy each raw extract to ``bronze_<name>`` with ``execution_date``.
 
-    A missing or empty input is skipped and reported; a failure on one input
-    is reported as skipped and does not stop the others. Bronze tables are
-    replaced on every run.
+    Inputs are ``<name>.parquet`` or, with ``fmt="csv"``, header CSV files
+    ``<name>.csv`` read as text with common null tokens mapped to NULL.
+    Column names are trimmed and lower-cased. A missing or empty input is
+    skipped and reported; a failure on one input is reported as skipped and
+    does not stop the others. Bronze tables are replaced on every run.
     """
     status = []
     for name in inputs:
         try:
-            path = source_path(source_dir, name)
+            path = f"{source_dir.rstrip('/')}/{name}.{fmt}"
             if not path_exists(spark, path):
                 status.append((name, "skipped", 0))
                 continue
-            raw = spark.read.parquet(path)
+            raw = read_csv_text(spark, path) if fmt == "csv" else spark.read.parquet(path)
             if raw.isEmpty():
                 status.append((name, "skipped", 0))
                 continue
@@ -129,13 +132,13 @@ def clinical_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_clinical_layers(spark: SparkSession, source_dir: str, warehouse: Warehouse,
-                        as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+                        as_of: _dt.date = DEFAULT_AS_OF, fmt: str = "parquet") -> DataFrame:
     """Raw extracts -> bronze -> quality gate -> silver -> gold, one table per step.
 
     Raises :class:`strata.operators.quality.QualityGateError` (after bronze,
     before any silver write) when a rule fails.
     """
-    status = ingest_bronze(spark, source_dir, warehouse, as_of).collect()
+    status = ingest_bronze(spark, source_dir, warehouse, as_of, fmt=fmt).collect()
     skipped = [r["table_name"] for r in status if r["status"] != "loaded"]
     if skipped:
         raise quality.QualityGateError(f"inputs missing or empty: {', '.join(skipped)}")

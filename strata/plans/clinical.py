@@ -36,12 +36,14 @@ SILVER_ENCOUNTER_COLUMNS = [
 
 def silver_patients(patients: DataFrame) -> DataFrame:
     """Full name, vital status, coverage gap and zero-filled income; name parts dropped."""
-    gap = coverage_minus_expenses("healthcare_coverage", "healthcare_expenses")
+    expenses = F.col("healthcare_expenses").try_cast("double")
+    coverage = F.col("healthcare_coverage").try_cast("double")
+    gap = coverage_minus_expenses(coverage, expenses)
     return patients.select(
         "id", "birthdate", "gender", "race", "ethnicity", "deathdate",
-        F.col("healthcare_expenses").cast("double").alias("healthcare_expenses"),
-        F.col("healthcare_coverage").cast("double").alias("healthcare_coverage"),
-        F.coalesce(F.col("income").cast("double"), F.lit(0.0)).alias("income"),
+        expenses.alias("healthcare_expenses"),
+        coverage.alias("healthcare_coverage"),
+        F.coalesce(F.col("income").try_cast("double"), F.lit(0.0)).alias("income"),
         full_name("first", "middle", "last").alias("full_name"),
         vital_status("deathdate").alias("death"),
         gap.alias("coverage_minus_expenses"),
@@ -57,9 +59,9 @@ def silver_encounters(encounters: DataFrame) -> DataFrame:
               .where(F.col("id").isNotNull() & F.col("patient").isNotNull())
               .select("id", start.alias("start"), stop.alias("stop"), "patient",
                       "encounterclass", "description",
-                      F.col("base_encounter_cost").cast("double").alias("base_encounter_cost"),
-                      F.col("total_claim_cost").cast("double").alias("total_claim_cost"),
-                      F.col("payer_coverage").cast("double").alias("payer_coverage"),
+                      F.col("base_encounter_cost").try_cast("double").alias("base_encounter_cost"),
+                      F.col("total_claim_cost").try_cast("double").alias("total_claim_cost"),
+                      F.col("payer_coverage").try_cast("double").alias("payer_coverage"),
                       "reasondescription"))
     return parsed.withColumn("duration_hours", duration_hours("start", "stop"))
 

@@ -159,3 +159,24 @@ def test_layers_run_rerun_is_stable(spark, sf0001):
     second = {r["table_name"]: r["row_count"] for r in jobs.clinical_layers_run(spark, sf0001).collect()}
     assert first == second and len(first) == 9
     assert first["silver_encounters"] == jobs.silver_encounters(spark, sf0001).count()
+
+
+def test_bronze_from_csv_maps_null_tokens(spark, tmp_path):
+    src = tmp_path / "csv"
+    src.mkdir()
+    # Made-up extract with upper-case, padded headers and common null tokens.
+    (src / "patients.csv").write_text(
+        " ID ,BIRTHDATE,First,income\n"
+        "p1,2000-01-01,\"Ana, Maria\",10.5\n"
+        "p2,NA,,N/A\n"
+        "p3,null,Bo,\n")
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    status = jobs.ingest_bronze(spark, str(src), wh, inputs=["patients", "encounters"], fmt="csv")
+    got = {r["table_name"]: (r["status"], r["rows_loaded"]) for r in status.collect()}
+    assert got == {"patients": ("loaded", 3), "encounters": ("skipped", 0)}
+    bronze = wh.read("bronze_patients")
+    assert bronze.columns == ["id", "birthdate", "first", "income", "execution_date"]
+    rows = {r["id"]: r for r in bronze.collect()}
+    assert rows["p1"]["first"] == "Ana, Maria" and rows["p1"]["income"] == "10.5"
+    assert rows["p2"]["birthdate"] is None and rows["p2"]["income"] is None
+    assert rows["p3"]["birthdate"] is None and rows["p3"]["income"] is None
