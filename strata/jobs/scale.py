@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from strata.plans import clinical, layout, scale
 from strata.sources import csv as csv_io
 from strata.sources import storage
+from strata.session import measured_broadcasts
 from strata.sources.tables import Warehouse, input_version, read_table, source_path
 
 LAYOUT_BUCKETS = 16
@@ -84,7 +85,8 @@ def _replicated_table(spark: SparkSession, source_dir: str, name: str,
     db, wh = _database(spark, source_dir)
     table = f"{db}.{name}"
     storage.create_empty_like(template, table, wh.path(name))
-    copies.select(*template.columns).write.insertInto(table)
+    with measured_broadcasts(spark):
+        copies.select(*template.columns).write.insertInto(table)
     return spark.table(table)
 
 
@@ -224,8 +226,7 @@ def trigram_index(spark: SparkSession, source_dir: str) -> DataFrame:
     name = f"encounter_description_trigrams_{version}"
     if not wh.exists(f"{name}/_SUCCESS"):
         _, enc = _silver(spark, source_dir)
-        layout.build_trigram_index(enc, "description").write.mode("overwrite") \
-            .parquet(wh.path(name))
+        wh.write(layout.build_trigram_index(enc, "description"), name)
     return wh.read(name)
 
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.session import measured_broadcasts
 from strata.plans.scale import DEFAULT_CLASS, DEFAULT_DESCRIPTION, filter_equality, filter_like
 
 
@@ -29,8 +30,9 @@ from strata.plans.scale import DEFAULT_CLASS, DEFAULT_DESCRIPTION, filter_equali
 
 def write_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str) -> DataFrame:
     """Store ``df`` as catalog table ``table`` at ``path``, bucketed and sorted by ``key``."""
-    (df.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
-     .option("path", path).saveAsTable(table))
+    with measured_broadcasts(df.sparkSession):
+        (df.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
+         .option("path", path).saveAsTable(table))
     return df.sparkSession.table(table)
 
 
@@ -62,7 +64,8 @@ def write_clustered(df: DataFrame, path: str, partition_col: str = "encountercla
     """
     laid_out = (df.repartitionByRange(partition_col, sort_col)
                 .sortWithinPartitions(partition_col, sort_col))
-    laid_out.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    with measured_broadcasts(df.sparkSession):
+        laid_out.write.mode("overwrite").partitionBy(partition_col).parquet(path)
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 

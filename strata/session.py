@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -72,3 +73,36 @@ def shared_dir(spark: SparkSession) -> str:
     base = os.environ.get("TMPDIR", tempfile.gettempdir())
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="strata-", dir=base))
     return sc.getCheckpointDir().rstrip("/")
+
+
+# Runtime broadcast bound used while the library executes its own writes.
+MEASURED_BROADCAST_BYTES = "64MB"
+
+
+@contextmanager
+def measured_broadcasts(spark: SparkSession):
+    """Broadcast join sides only after adaptive execution has measured them.
+
+    Spark's static planner broadcasts a side whose estimated size (from file
+    sizes) is under ``spark.sql.autoBroadcastJoinThreshold``; for highly
+    compressible data, such as replicated tables, that estimate can be a
+    small fraction of the decoded size and the broadcast runs executors out
+    of memory. Inside this block static broadcasts are off and adaptive
+    execution broadcasts only sides whose shuffle output it has measured
+    below the adaptive threshold. The caller's settings are restored after.
+    """
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    old = {k: spark.conf.get(k, None) for k in keys}
+    adaptive = old[keys[1]]
+    if adaptive is None or adaptive.strip() in ("", "-1"):
+        adaptive = MEASURED_BROADCAST_BYTES
+    spark.conf.set(keys[0], "-1")
+    spark.conf.set(keys[1], adaptive)
+    try:
+        yield spark
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

@@ -13,7 +13,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.session import shared_dir
+from strata.session import measured_broadcasts, shared_dir
 
 
 def source_path(source_dir: str, name: str) -> str:
@@ -84,7 +84,8 @@ class Warehouse:
         writer = df.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        with measured_broadcasts(self.spark):
+            writer.parquet(self.path(name))
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
