@@ -196,15 +196,21 @@ def empty_table_like(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bucketed_join_layout(spark: SparkSession, source_dir: str,
                          buckets: int = LAYOUT_BUCKETS) -> DataFrame:
-    """Store both tables bucketed on the patient key and count pairs without an exchange."""
+    """Store both tables bucketed on the patient key and count pairs without an exchange.
+
+    Encounters of hot patients (more rows than an average bucket) are kept
+    in a side table so no bucket, and no task, holds a hot patient's rows.
+    """
     pat, enc = _silver(spark, source_dir)
     db, wh = _database(spark, source_dir)
     layout.write_bucketed(pat, f"{db}.silver_patients", "id", buckets,
                           wh.path("silver_patients_bucketed"))
-    layout.write_bucketed(enc, f"{db}.silver_encounters", "patient", buckets,
-                          wh.path("silver_encounters_bucketed"))
+    layout.write_bucketed_split(enc, f"{db}.silver_encounters", "patient", buckets,
+                                wh.path("silver_encounters_bucketed"),
+                                f"{db}.silver_encounters_hot", wh.path("silver_encounters_hot"))
     return layout.bucketed_pair_count(spark, f"{db}.silver_patients", "id",
-                                      f"{db}.silver_encounters", "patient")
+                                      f"{db}.silver_encounters", "patient",
+                                      f"{db}.silver_encounters_hot")
 
 
 def clustered_filter_layout(spark: SparkSession, source_dir: str) -> DataFrame:

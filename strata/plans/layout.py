@@ -36,33 +36,75 @@ def write_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str)
     return df.sparkSession.table(table)
 
 
+def hot_keys(df: DataFrame, key: str, buckets: int) -> list:
+    """Keys with more rows than an average bucket holds.
+
+    Fewer than ``buckets`` keys can exceed that share of the rows, so the
+    list brought to the driver is bounded by the bucket count. Counting is a
+    partially aggregated ``groupBy``, so a hot key is one row per task in the
+    exchange.
+    """
+    limit = max(1, df.count() // buckets)
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
+    return [r[0] for r in counts.where(F.col("count") > limit).select(key).collect()]
+
+
+def write_bucketed_split(df: DataFrame, table: str, key: str, buckets: int, path: str,
+                         hot_table: str, hot_path: str) -> list:
+    """Bucket ``df`` by ``key``, keeping hot keys out of the buckets.
+
+    A bucket holds every row of its keys, so a key owning a third of the
+    table would make its bucket a third of the table and its task as large.
+    Rows of hot keys go to ``hot_table`` instead (plain files spread over
+    all tasks); the rest is bucketed. Returns the hot keys.
+    """
+    hot = hot_keys(df, key, buckets)
+    is_hot = F.col(key).isin(*hot) if hot else F.lit(False)
+    write_bucketed(df.where(~F.coalesce(is_hot, F.lit(False))), table, key, buckets, path)
+    with measured_broadcasts(df.sparkSession):
+        (df.where(F.coalesce(is_hot, F.lit(False))).write.mode("overwrite").format("parquet")
+         .option("path", hot_path).saveAsTable(hot_table))
+    return hot
+
+
 def bucketed_pair_count(spark: SparkSession, left_table: str, left_key: str,
-                        right_table: str, right_key: str) -> DataFrame:
+                        right_table: str, right_key: str,
+                        right_hot_table: str | None = None) -> DataFrame:
     """Pair count over two tables bucketed on their keys with the same bucket count.
 
     Each side is counted per key first; both aggregates keep the bucket
-    partitioning, so the plan has no exchange.
+    partitioning, so that join has no exchange. Rows of hot keys kept apart
+    by :func:`write_bucketed_split` are counted per key with a partial
+    aggregate and matched against the left rows of those keys.
     """
-    left = spark.table(left_table).where(F.col(left_key).isNotNull())
-    right = spark.table(right_table).where(F.col(right_key).isNotNull())
-    lc = left.groupBy(left_key).agg(F.count(F.lit(1)).alias("_nl"))
-    rc = right.groupBy(right_key).agg(F.count(F.lit(1)).alias("_nr"))
-    joined = lc.join(rc, lc[left_key] == rc[right_key])
-    return joined.agg(F.coalesce(F.sum(F.col("_nl") * F.col("_nr")), F.lit(0))
-                      .cast("bigint").alias("pair_count"))
+    def per_key(df: DataFrame, key: str, name: str) -> DataFrame:
+        return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
+
+    lc = per_key(spark.table(left_table), left_key, "_nl")
+    rc = per_key(spark.table(right_table), right_key, "_nr")
+    pairs = lc.join(rc, lc[left_key] == rc[right_key]).select((F.col("_nl") * F.col("_nr"))
+                                                               .alias("_pairs"))
+    if right_hot_table is not None:
+        hot = per_key(spark.table(right_hot_table), right_key, "_nr")
+        hot_pairs = lc.join(hot, lc[left_key] == hot[right_key]) \
+            .select((F.col("_nl") * F.col("_nr")).alias("_pairs"))
+        pairs = pairs.unionByName(hot_pairs)
+    return pairs.agg(F.coalesce(F.sum("_pairs"), F.lit(0)).cast("bigint").alias("pair_count"))
 
 
 # ---------------------------------------------------------------- clustering
 
 def write_clustered(df: DataFrame, path: str, partition_col: str = "encounterclass",
-                    sort_col: str = "description") -> DataFrame:
+                    sort_col: str = "description", tie_col: str = "id") -> DataFrame:
     """Write one folder per ``partition_col`` value, files sorted by ``sort_col``.
 
-    Rows are range-partitioned on (partition_col, sort_col) first, so each
-    output file covers a narrow range of descriptions inside one class.
-    Returns the stored table with the original column order.
+    Rows are range-partitioned on (partition_col, sort_col, tie_col) first,
+    so each output file covers a narrow range of descriptions inside one
+    class; the tie-breaking column lets a very common description spread
+    over several tasks instead of landing in one. Returns the stored table
+    with the original column order.
     """
-    laid_out = (df.repartitionByRange(partition_col, sort_col)
+    laid_out = (df.repartitionByRange(partition_col, sort_col, tie_col)
                 .sortWithinPartitions(partition_col, sort_col))
     with measured_broadcasts(df.sparkSession):
         laid_out.write.mode("overwrite").partitionBy(partition_col).parquet(path)
@@ -110,5 +152,5 @@ def trigram_search(df: DataFrame, text_col: str, id_col: str, index: DataFrame,
     return df.join(candidates, df[text_col] == candidates["text"], "left_semi").select(id_col)
 
 
-__all__ = ["write_bucketed", "bucketed_pair_count", "write_clustered", "clustered_filter",
+__all__ = ["write_bucketed", "write_bucketed_split", "hot_keys", "bucketed_pair_count", "write_clustered", "clustered_filter",
            "build_trigram_index", "trigram_search", "trigrams", "query_trigrams", "filter_like"]

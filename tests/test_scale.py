@@ -116,13 +116,23 @@ def test_trigram_index_reused_until_input_changes(spark, sf0001):
 
 
 def test_bucketed_join_has_no_exchange(spark, sf0001):
-    jobs.bucketed_join_layout(spark, sf0001)
+    total = jobs.bucketed_join_layout(spark, sf0001).first()[0]
+    assert total == jobs.inner_join_count(spark, sf0001).first()[0]
     db, _ = jobs._database(spark, sf0001)
-    plan = layout.bucketed_pair_count(spark, f"{db}.silver_patients", "id",
+    main = layout.bucketed_pair_count(spark, f"{db}.silver_patients", "id",
                                       f"{db}.silver_encounters", "patient")
-    text = plan._jdf.queryExecution().executedPlan().toString()
+    text = main._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in text
-    assert plan.first()[0] == jobs.inner_join_count(spark, sf0001).first()[0]
+    # The hot patient's encounters are kept out of the buckets.
+    hot = spark.table(f"{db}.silver_encounters_hot")
+    assert hot.count() > 0 and hot.select("patient").distinct().count() <= 16
+
+
+def test_hot_keys_are_bounded(spark):
+    # Made-up keys: one key holds half the rows.
+    df = spark.range(0, 10_000).select(
+        F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("k"))
+    assert layout.hot_keys(df, "k", 16) == ["hot"]
 
 
 def test_bulk_csv_round_trip(spark, tmp_path):
