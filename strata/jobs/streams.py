@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from strata.sources.tables import Warehouse, source_path
 from strata.streaming import cdc, logs
-from strata.streaming.topics import (CHANGE_TOPIC_SCHEMA, LOG_TOPIC_SCHEMA, drain,
-                                     read_latest, read_topic_files, start_delta_sink,
+from strata.streaming.topics import (CHANGE_TOPIC_SCHEMA, LOG_TOPIC_SCHEMA, compact_deltas,
+                                     drain, read_latest, read_topic_files, start_delta_sink,
                                      start_file_sink)
 
 
@@ -125,7 +125,7 @@ def run_publish(spark: SparkSession, topic: str, out: str,
 
 
 def run_alerts_per_minute(spark: SparkSession, topic: str, out: str,
-                          max_files: int | None = None) -> DataFrame:
+                          max_files: int | None = None, compact_after: int = 50) -> DataFrame:
     """Per-api, per-minute counts kept in the streaming state store.
 
     No watermark: late messages still count. The state holds one row per api
@@ -134,7 +134,9 @@ def run_alerts_per_minute(spark: SparkSession, topic: str, out: str,
     """
     counts = logs.alerts_per_minute(logs.decode_logs(_logs(spark, topic, max_files)))
     drain(start_delta_sink(counts, f"{out}/updates", f"{out}/_chk_counts"))
-    return read_latest(spark, f"{out}/updates", ["api", "window_start"], counts.schema)
+    keys = ["api", "window_start"]
+    compact_deltas(spark, f"{out}/updates", keys, counts.schema, compact_after)
+    return read_latest(spark, f"{out}/updates", keys, counts.schema)
 
 
 # ---------------------------------------------------------------- change capture
@@ -154,7 +156,7 @@ def run_cdc_audit(spark: SparkSession, topic: str, out: str,
 
 
 def run_current_state(spark: SparkSession, topic: str, out: str,
-                      max_files: int | None = None) -> DataFrame:
+                      max_files: int | None = None, compact_after: int = 50) -> DataFrame:
     """Keep the latest change per flight-event id in the streaming state store.
 
     The stateful aggregation keeps, per id, the change with the greatest lsn
@@ -165,6 +167,7 @@ def run_current_state(spark: SparkSession, topic: str, out: str,
     changes = cdc.unwrap_changes(_changes(spark, topic, max_files))
     latest = cdc.latest_per_id(cdc.change_rows(changes))
     drain(start_delta_sink(latest, f"{out}/updates", f"{out}/_chk_state"))
+    compact_deltas(spark, f"{out}/updates", ["id"], latest.schema, compact_after)
     return cdc.current_state(read_latest(spark, f"{out}/updates", ["id"], latest.schema))
 
 

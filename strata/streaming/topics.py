@@ -87,21 +87,56 @@ def start_delta_sink(df: DataFrame, path: str, checkpoint: str):
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def _committed(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, str]]:
+    """(id, folder) of committed ``<prefix>=<id>`` folders under ``path``, by id."""
+    out = []
+    for name in list_children(spark, path):
+        if name.startswith(prefix + "=") and path_exists(spark, f"{path}/{name}/_SUCCESS"):
+            out.append((int(name.split("=", 1)[1]), f"{path}/{name}"))
+    return sorted(out)
+
+
 def read_latest(spark: SparkSession, path: str, keys: list[str], schema) -> DataFrame:
-    """Per key, the row of the highest committed batch written by :func:`start_delta_sink`."""
-    batches = [f"{path}/{n}" for n in list_children(spark, path)
-               if n.startswith("batch=") and path_exists(spark, f"{path}/{n}/_SUCCESS")]
-    if not batches:
+    """Per key, its newest row among the committed delta folders of
+    :func:`start_delta_sink`, starting from the newest compacted base if any.
+
+    A base written by :func:`compact_deltas` at batch ``b`` holds the newest
+    row of every key up to batch ``b``, so only deltas after ``b`` are read.
+    """
+    bases = _committed(spark, path, "base")
+    since = bases[-1][0] if bases else -1
+    folders = ([bases[-1][1]] if bases else []) + \
+        [f for b, f in _committed(spark, path, "batch") if b > since]
+    if not folders:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).option("basePath", path).parquet(*batches) \
-        .withColumn("_batch", F.col("_metadata.file_path"))
-    # File paths differ only in the zero-padded batch folder, so they sort
-    # like the batch ids.
+    rows = spark.read.schema(schema).option("basePath", path).parquet(*folders)
+    rank = F.regexp_extract(F.col("_metadata.file_path"), r"/(?:batch|base)=(\d+)/", 1) \
+        .cast("bigint")
     values = [c for c in schema.fieldNames() if c not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
+    latest = rows.withColumn("_rank", rank).groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col("_rank")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def compact_deltas(spark: SparkSession, path: str, keys: list[str], schema,
+                   min_deltas: int = 50) -> bool:
+    """Write the newest row per key as ``base=<last batch>`` once at least
+    ``min_deltas`` deltas have accumulated since the previous base.
+
+    Later reads start from that base, so their cost stops growing with the
+    number of batches. Earlier folders are left in place for the owner's
+    retention policy. Returns whether a base was written.
+    """
+    bases = _committed(spark, path, "base")
+    since = bases[-1][0] if bases else -1
+    newer = [b for b, _ in _committed(spark, path, "batch") if b > since]
+    if len(newer) < min_deltas:
+        return False
+    latest = read_latest(spark, path, keys, schema)
+    latest.write.mode("overwrite").parquet(f"{path}/base={newer[-1]:012d}")
+    return True
+
+
 def drain(*queries) -> None:
     """Wait until every query has processed all data available at its start."""
     for q in queries:

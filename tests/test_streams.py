@@ -142,8 +142,15 @@ def test_current_state_independent_of_batching(spark, sf001, tmp_path):
     topic = tmp_path / "topic"
     topic.mkdir()
     _publish(pieces, topic)
-    state = jobs.run_current_state(spark, str(topic), str(tmp_path / "out"), max_files=1)
-    assert_same_rows(state, duck(sf001).sql(sql.FLIGHT_EVENTS_CURRENT_STATE_SQL).fetchall())
+    expected = duck(sf001).sql(sql.FLIGHT_EVENTS_CURRENT_STATE_SQL).fetchall()
+    state = jobs.run_current_state(spark, str(topic), str(tmp_path / "out"), max_files=1,
+                                   compact_after=2)
+    assert_same_rows(state, expected)
+    folders = sorted(p.name for p in (tmp_path / "out" / "updates").iterdir())
+    assert any(f.startswith("base=") for f in folders)
+    # Reading again from the compacted base gives the same table.
+    again = jobs.run_current_state(spark, str(topic), str(tmp_path / "out"), compact_after=2)
+    assert_same_rows(again, expected)
 
 
 def test_cdc_skips_tombstones_and_empty_payloads(spark):
