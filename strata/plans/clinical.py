@@ -16,7 +16,7 @@ splits into several tasks, while the patients side holds one row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import (coverage_minus_expenses, duration_hours, extract_parenthetical,
@@ -97,6 +97,34 @@ def gold_obt_encounters(silver_enc: DataFrame, silver_pat: DataFrame) -> DataFra
     )
 
 
+# Money columns are summed as decimals, so a sum is exact whatever order the
+# tasks add in, and converted to double once at the end.
+MONEY = "decimal(24,6)"
+
+
+def money_sum(col: str) -> Column:
+    """Exact sum of a money column (NULLs ignored) as a double."""
+    return F.sum(F.col(col).try_cast(MONEY)).cast("double")
+
+
+def money_mean(col: str) -> Column:
+    """Exact sum divided by the number of non-NULL values; NULL when there is none."""
+    return F.try_divide(money_sum(col), F.count(col).cast("double"))
+
+
+def mean_duration_hours(start: str = "start", stop: str = "stop") -> Column:
+    """Mean of stop - start in hours over rows where both are known.
+
+    Summed in whole microseconds (exact, as a decimal so it cannot
+    overflow), then divided once, so the result does not depend on the order
+    in which tasks add up.
+    """
+    micros = (F.unix_micros(F.col(stop)) - F.unix_micros(F.col(start))).cast("decimal(38,0)")
+    total = F.sum(micros).cast("double")
+    return F.try_divide(F.try_divide(total, F.count(micros).cast("double")),
+                        F.lit(3_600_000_000.0))
+
+
 def gold_patient_summary(silver_pat: DataFrame, silver_enc: DataFrame) -> DataFrame:
     """Every patient with encounter count, total claim cost and mean duration.
 
@@ -106,8 +134,8 @@ def gold_patient_summary(silver_pat: DataFrame, silver_enc: DataFrame) -> DataFr
     """
     per_patient = silver_enc.groupBy(F.col("patient").alias("_pid")).agg(
         F.count(F.lit(1)).alias("total_encounters"),
-        F.sum("total_claim_cost").alias("total_claim_cost"),
-        F.avg("duration_hours").alias("avg_encounter_duration_hours"),
+        money_sum("total_claim_cost").alias("total_claim_cost"),
+        mean_duration_hours().alias("avg_encounter_duration_hours"),
     )
     joined = silver_pat.join(per_patient, silver_pat["id"] == per_patient["_pid"], "left")
     out = joined.select(
@@ -123,9 +151,9 @@ def gold_encounter_summary(silver_enc: DataFrame) -> DataFrame:
     return (silver_enc.where(F.col("encounterclass").isNotNull())
             .groupBy("encounterclass")
             .agg(F.count(F.lit(1)).alias("total_encounters"),
-                 F.avg("total_claim_cost").alias("avg_claim_cost"),
-                 F.coalesce(F.sum("total_claim_cost"), F.lit(0.0)).alias("sum_claim_cost"),
-                 F.avg("duration_hours").alias("avg_encounter_duration_hours")))
+                 money_mean("total_claim_cost").alias("avg_claim_cost"),
+                 F.coalesce(money_sum("total_claim_cost"), F.lit(0.0)).alias("sum_claim_cost"),
+                 mean_duration_hours().alias("avg_encounter_duration_hours")))
 
 
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:

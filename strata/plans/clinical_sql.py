@@ -69,7 +69,10 @@ FROM se LEFT JOIN sp ON sp.id = se.patient
 GOLD_PATIENT_SUMMARY_SQL = f"""
 WITH sp AS ({SILVER_PATIENTS_SQL}), se AS ({SILVER_ENCOUNTERS_SQL}),
 agg AS (
-  SELECT patient, COUNT(*) AS n, SUM(total_claim_cost) AS cost, AVG(duration_hours) AS dur
+  SELECT patient, COUNT(*) AS n,
+         CAST(SUM(CAST(total_claim_cost AS DECIMAL(24,6))) AS DOUBLE) AS cost,
+         CAST(SUM(epoch_us(stop) - epoch_us(start)) AS DOUBLE)
+             / COUNT(epoch_us(stop) - epoch_us(start)) / 3600000000.0 AS dur
   FROM se GROUP BY patient
 )
 SELECT sp.id AS patient_id, birthdate, gender, race, ethnicity, deathdate,
@@ -85,9 +88,13 @@ FROM sp LEFT JOIN agg ON agg.patient = sp.id
 GOLD_ENCOUNTER_SUMMARY_SQL = f"""
 WITH se AS ({SILVER_ENCOUNTERS_SQL})
 SELECT encounterclass, CAST(COUNT(*) AS BIGINT) AS total_encounters,
-       AVG(total_claim_cost) AS avg_claim_cost,
-       COALESCE(SUM(total_claim_cost), 0.0) AS sum_claim_cost,
-       AVG(duration_hours) AS avg_encounter_duration_hours
+       CAST(SUM(CAST(total_claim_cost AS DECIMAL(24,6))) AS DOUBLE)
+           / NULLIF(COUNT(total_claim_cost), 0) AS avg_claim_cost,
+       COALESCE(CAST(SUM(CAST(total_claim_cost AS DECIMAL(24,6))) AS DOUBLE), 0.0)
+           AS sum_claim_cost,
+       CAST(SUM(epoch_us(stop) - epoch_us(start)) AS DOUBLE)
+           / NULLIF(COUNT(epoch_us(stop) - epoch_us(start)), 0) / 3600000000.0
+           AS avg_encounter_duration_hours
 FROM se WHERE encounterclass IS NOT NULL GROUP BY encounterclass
 """
 
