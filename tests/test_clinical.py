@@ -95,9 +95,10 @@ def test_encounter_summary_nulls(spark):
     cols = ("id string, start timestamp, stop timestamp, patient string, encounterclass string, "
             "description string, base_encounter_cost double, total_claim_cost double, "
             "payer_coverage double, reasondescription string, duration_hours double")
-    rows = [("1", None, None, "p", None, "d", 1.0, 5.0, 1.0, None, 1.0),
-            ("2", None, None, "p", "home", "d", 1.0, None, 1.0, None, None),
-            ("3", None, None, "p", "home", "d", 1.0, None, 1.0, None, 2.0)]
+    t0 = dt.datetime(2020, 1, 1, 10, 0)
+    rows = [("1", t0, t0 + dt.timedelta(hours=1), "p", None, "d", 1.0, 5.0, 1.0, None, 1.0),
+            ("2", t0, None, "p", "home", "d", 1.0, None, 1.0, None, None),
+            ("3", t0, t0 + dt.timedelta(hours=2), "p", "home", "d", 1.0, None, 1.0, None, 2.0)]
     out = clinical.gold_encounter_summary(spark.createDataFrame(rows, cols)).collect()
     assert len(out) == 1
     r = out[0]
