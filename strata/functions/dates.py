@@ -34,15 +34,20 @@ def as_of_date(as_of) -> Column:
     return F.lit(as_of).cast("date")
 
 
+ISO_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+
+
 def parse_iso_timestamp(c) -> Column:
     """Parse ISO date-time text to a timestamp; any other text gives NULL.
 
     The shape is checked first, so forms that a plain cast would also accept
     (a space instead of 'T', a bare date) are rejected; impossible dates such
-    as 2019-02-30 fail the ``try_cast``.
+    as 2019-02-30 fail the ``try_cast``. Text without a zone is read as UTC
+    whatever the session time zone.
     """
     text = _col(c)
-    return F.when(text.rlike(ISO_DATETIME), text.try_cast("timestamp"))
+    zoned = F.when(text.rlike(ISO_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))
 
 
 def duration_hours(start, stop) -> Column:
