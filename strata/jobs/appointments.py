@@ -183,6 +183,11 @@ def revenue_detail_star(spark: SparkSession, source_dir: str) -> DataFrame:
                                  dims["dim_clinica"], dims["dim_tempo"])
 
 
+def revenue_by_payment_method(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, dims, fact = _star(spark, source_dir)
+    return A.revenue_by_payment_method(fact, dims["dim_forma_pagamento"], dims["dim_tempo"])
+
+
 def wait_time_quantiles_by_specialty(spark: SparkSession, source_dir: str) -> DataFrame:
     _, dims, fact = _star(spark, source_dir)
     return A.wait_time_quantiles(fact, dims["dim_medico"])

@@ -244,6 +244,24 @@ def revenue_detail_star(fact: DataFrame, d_medico: DataFrame, d_paciente: DataFr
     return _sorted(_revenue(joined, cols), cols)
 
 
+def revenue_by_payment_method(fact: DataFrame, d_forma: DataFrame, d_tempo: DataFrame) -> DataFrame:
+    """Billed revenue and bills by normalised payment method and visit year from
+    the star schema, cancelled appointments excluded.
+
+    Appointments without a bill (no payment method) form the NULL group, so
+    the groups of a year add up to that year's billed revenue.
+    """
+    f = fact.where(~F.col("cancelamento_flag"))
+    joined = (f.join(d_forma, "forma_pagamento_sk", "left")
+              .join(F.broadcast(d_tempo.select(F.col("tempo_sk").alias("tempo_consulta_sk"),
+                                               "ano")), "tempo_consulta_sk"))
+    cols = ["forma_pagamento", "ano"]
+    grouped = joined.groupBy(*cols).agg(
+        F.count("valor_pago").alias("bills"),
+        F.sum("valor_pago").cast("decimal(20,2)").alias("total_faturado"))
+    return _sorted(grouped, cols)
+
+
 def revenue_by_year_normalized(s_consulta: DataFrame, s_medico: DataFrame,
                                s_faturamento: DataFrame) -> DataFrame:
     """Revenue by specialty and visit year from the cleaned tables; NULL status excluded."""

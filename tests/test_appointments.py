@@ -33,13 +33,14 @@ ORACLE = [
     ("revenue_by_year_star", sql.REVENUE_BY_YEAR_STAR_SQL),
     ("revenue_detail_star", sql.REVENUE_DETAIL_STAR_SQL),
     ("revenue_by_year_normalized", sql.REVENUE_BY_YEAR_NORMALIZED_SQL),
+    ("revenue_by_payment_method", sql.REVENUE_BY_PAYMENT_METHOD_SQL),
     ("revenue_detail_normalized", sql.REVENUE_DETAIL_NORMALIZED_SQL),
     ("revenue_report_materialize", sql.REVENUE_REPORT_MATERIALIZE_SQL),
     ("appointments_star_build", sql.APPOINTMENTS_STAR_BUILD_SQL),
     ("appointments_constraint_violations", sql.APPOINTMENTS_CONSTRAINT_VIOLATIONS_SQL),
 ]
-SORTED = {"revenue_by_year_star", "revenue_detail_star", "revenue_by_year_normalized",
-          "revenue_detail_normalized", "revenue_report_materialize"}
+SORTED = {"revenue_by_year_star", "revenue_by_payment_method", "revenue_detail_star",
+          "revenue_by_year_normalized", "revenue_detail_normalized", "revenue_report_materialize"}
 
 
 @pytest.mark.parametrize("name,query", ORACLE, ids=[n for n, _ in ORACLE])
@@ -148,3 +149,15 @@ def test_star_reports_keep_unbilled_and_null_status(spark):
     assert [tuple(r) for r in norm] == [("Cardio", 2025, Decimal("100.00"))]
     detail = appointments.revenue_detail_star(fact, dims[1], dims[0], dims[2], d_t).collect()
     assert len(detail) == 1 and detail[0]["total_faturado"] == Decimal("150.00")
+
+
+def test_payment_method_totals_add_up_per_year(spark, sf001):
+    _, dims, fact = jobs._star(spark, sf001)
+    by_method = jobs.revenue_by_payment_method(spark, sf001)
+    by_year = {r["ano"]: r["total"] for r in by_method.groupBy("ano").agg(
+        F.sum("total_faturado").alias("total")).collect()}
+    cal = dims["dim_tempo"].select(F.col("tempo_sk").alias("tempo_consulta_sk"), "ano")
+    direct = {r["ano"]: r["total"] for r in fact.where(~F.col("cancelamento_flag"))
+              .join(cal, "tempo_consulta_sk").groupBy("ano")
+              .agg(F.sum("valor_pago").alias("total")).collect()}
+    assert by_year == direct
