@@ -23,18 +23,30 @@ NULL_TOKENS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan", "n/a", "#N/A", "No
 NULL_MARK = r"\N"
 
 
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Header CSV with all columns as text, names trimmed and lower-cased,
-    null tokens mapped to NULL. Quoted line breaks need ``multiline``, which
-    stops Spark from splitting a file across tasks, so it is opt-in."""
-    raw = (spark.read.option("header", True).option("escape", '"')
-           .option("multiLine", multiline).option("inferSchema", False).csv(path))
+def read_csv_text(spark: SparkSession, path: str, multiline: bool = False,
+                  infer_types: bool = False) -> DataFrame:
+    """Header CSV with names trimmed and lower-cased and null tokens mapped to NULL.
+
+    Columns are text unless ``infer_types`` is set; inference reads the data
+    an extra time and guesses per file, so casting by name afterwards
+    (:func:`cast_by_name`) is the steadier choice for production loads.
+    Quoted line breaks need ``multiline``, which stops Spark from splitting
+    a file across tasks, so it is opt-in.
+    """
+    reader = (spark.read.option("header", True).option("escape", '"')
+              .option("multiLine", multiline))
+    if infer_types:
+        reader = reader.option("inferSchema", True).option("nullValue", "")
+        raw = reader.csv(path)
+    else:
+        raw = reader.option("inferSchema", False).csv(path)
     names = [c.strip().lower() for c in raw.columns]
     if len(set(names)) != len(names):
         raise ValueError(f"column names collide after normalising: {raw.columns}")
     renamed = raw.toDF(*names)
+    text_cols = {f.name for f in renamed.schema.fields if isinstance(f.dataType, T.StringType)}
     return renamed.select(*[F.when(F.col(c).isin(*NULL_TOKENS), F.lit(None)).otherwise(F.col(c))
-                            .alias(c) for c in names])
+                            .alias(c) if c in text_cols else F.col(c) for c in names])
 
 
 def cast_by_name(df: DataFrame, types: dict[str, str]) -> DataFrame:

@@ -181,3 +181,15 @@ def test_bronze_from_csv_maps_null_tokens(spark, tmp_path):
     assert rows["p1"]["first"] == "Ana, Maria" and rows["p1"]["income"] == "10.5"
     assert rows["p2"]["birthdate"] is None and rows["p2"]["income"] is None
     assert rows["p3"]["birthdate"] is None and rows["p3"]["income"] is None
+
+
+def test_csv_reader_infers_types_on_request(spark, tmp_path):
+    from strata.sources.csv import cast_by_name, read_csv_text
+    path = tmp_path / "e.csv"
+    # Made-up extract for the test.
+    path.write_text("ID,Cost,Note\n1,2.5,NA\n2,,ok\n")
+    inferred = read_csv_text(spark, str(path), infer_types=True)
+    assert dict(inferred.dtypes) == {"id": "int", "cost": "double", "note": "string"}
+    assert [tuple(r) for r in inferred.orderBy("id").collect()] == [(1, 2.5, None), (2, None, "ok")]
+    typed = cast_by_name(read_csv_text(spark, str(path)), {"id": "bigint", "cost": "double"})
+    assert [tuple(r) for r in typed.orderBy("id").collect()] == [(1, 2.5, None), (2, None, "ok")]
