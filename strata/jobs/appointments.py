@@ -152,7 +152,7 @@ def _star(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF
     """Silver tables plus the stored dimensions and fact for the current input.
 
     The star schema is written once per version of the six input tables (a
-    fingerprint of their files and the reference date) and read back by
+    fingerprint of their files and the as-of date) and read back by
     every report; a changed input gets a new folder. The fact is written
     last, so its commit marker means the whole star is complete.
     """
