@@ -161,3 +161,16 @@ def test_payment_method_totals_add_up_per_year(spark, sf001):
               .join(cal, "tempo_consulta_sk").groupBy("ano")
               .agg(F.sum("valor_pago").alias("total")).collect()}
     assert by_year == direct
+
+
+def test_star_build_rerun_gives_identical_tables(spark, sf0001, tmp_path):
+    from strata.sources.tables import Warehouse
+    wh = Warehouse(spark, str(tmp_path / "star"))
+    first = {r[0]: r[1] for r in jobs.run_star_build(spark, sf0001, wh).collect()}
+    fact1 = sorted(tuple(r) for r in wh.read("gold_fato_consulta").collect())
+    dim1 = sorted(tuple(r) for r in wh.read("gold_dim_paciente").collect())
+    second = {r[0]: r[1] for r in jobs.run_star_build(spark, sf0001, wh).collect()}
+    assert first == second and len(first) == 12
+    assert sorted(tuple(r) for r in wh.read("gold_fato_consulta").collect()) == fact1
+    assert sorted(tuple(r) for r in wh.read("gold_dim_paciente").collect()) == dim1
+    assert [r[0] for r in sorted(fact1)] == list(range(1, len(fact1) + 1))
