@@ -11,9 +11,12 @@ from strata.functions.dates import DEFAULT_AS_OF
 from strata.functions.domain import ALLOWED_FORMA_PAGAMENTO, ALLOWED_SEXO, ALLOWED_STATUS
 from strata.operators import constraints as C
 from strata.plans import appointments as A
+from strata.session import run_concurrently
 from strata.sources.tables import Warehouse, input_version, read_table, source_path
 
 TABLES = ["paciente", "medico", "clinica", "consulta", "agenda", "faturamento"]
+# Load order: every table's foreign keys point to an earlier level.
+LOAD_LEVELS = [["paciente", "medico", "clinica"], ["consulta"], ["agenda", "faturamento"]]
 
 # Declared constraints of the appointment database.
 SPECS = [
@@ -162,7 +165,7 @@ def _star(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF
                      .path(f"{version}_{as_of.isoformat()}"))
     dim_names = ["dim_paciente", "dim_medico", "dim_clinica", "dim_forma_pagamento", "dim_tempo"]
     if not star.exists("fato_consulta/_SUCCESS"):
-        dims = {name: star.write(df, name) for name, df in s.dims().items()}
+        dims = star.write_all(s.dims())
         star.write(s.fact(dims), "fato_consulta")
     return s, {name: star.read(name) for name in dim_names}, star.read("fato_consulta")
 
@@ -215,20 +218,22 @@ def revenue_report_materialize(spark: SparkSession, source_dir: str) -> DataFram
 
 def run_star_build(spark: SparkSession, source_dir: str, warehouse: Warehouse,
                    as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Write six silver tables, five dimensions, then the fact; report row counts."""
+    """Write six silver tables, five dimensions, then the fact; report row counts.
+
+    Tables of one step do not depend on each other and are written
+    concurrently; every dimension is written before the fact.
+    """
     s = _Silver(spark, source_dir, as_of)
-    written: dict[str, DataFrame] = {}
-    for name in TABLES:
-        written[f"silver_{name}"] = warehouse.write(getattr(s, name), f"silver_{name}")
+    written = warehouse.write_all({f"silver_{name}": getattr(s, name) for name in TABLES})
     stored = _Silver.__new__(_Silver)
     for name in TABLES:
         setattr(stored, name, written[f"silver_{name}"])
-    dims = {}
-    for name, df in stored.dims().items():
-        dims[name] = warehouse.write(df, f"gold_{name}")
-        written[f"gold_{name}"] = dims[name]
-    written["gold_fato_consulta"] = warehouse.write(stored.fact(dims), "gold_fato_consulta")
-    rows = [(name, df.count()) for name, df in written.items()]
+    dims = warehouse.write_all({f"gold_{name}": df for name, df in stored.dims().items()})
+    written.update(dims)
+    written["gold_fato_consulta"] = warehouse.write(
+        stored.fact({name[len("gold_"):]: df for name, df in dims.items()}), "gold_fato_consulta")
+    counts = run_concurrently({name: df.count for name, df in written.items()})
+    rows = [(name, counts[name]) for name in written]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
@@ -271,18 +276,17 @@ def load_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> D
     """
     raw = _raw(spark, source_dir)
     loaded: dict[str, DataFrame] = {}
-    report = []
-    for name in TABLES:
+    report: dict[str, tuple] = {}
+
+    def load(name: str) -> tuple[str, int, int]:
         spec = SPEC_BY_NAME[name]
         typed = raw[name].select(*[F.col(c).cast(t).alias(c) for c, t in DECLARED_TYPES[name]])
-        local = C.table_violations(typed, spec, include_foreign_keys=False)
-        fk = [C.foreign_key_violations(typed, spec, col,
-                                       loaded[parent].select(
-                                           F.col(SPEC_BY_NAME[parent].primary_key).alias("key")))
-              for col, parent in spec.foreign_keys.items()]
-        violations = local
-        for part in fk:
-            violations = violations.unionByName(part)
+        violations = C.table_violations(typed, spec, include_foreign_keys=False)
+        for col, parent in spec.foreign_keys.items():
+            parent_keys = loaded[parent].select(
+                F.col(SPEC_BY_NAME[parent].primary_key).alias("key"))
+            violations = violations.unionByName(
+                C.foreign_key_violations(typed, spec, col, parent_keys))
         quarantine = warehouse.write(violations, f"quarantine_{name}")
         bad_ids = quarantine.select(F.col("row_id").alias("_bad")).distinct()
         key = F.col(spec.primary_key).cast("bigint")
@@ -290,8 +294,12 @@ def load_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> D
         good = typed.where(key.isNotNull()).join(bad_ids, key == F.col("_bad"), "left_anti")
         loaded[name] = warehouse.write(good, f"bronze_{name}")
         n_loaded = loaded[name].count()
-        report.append((name, n_loaded, typed.count() - n_loaded))
-    return spark.createDataFrame(report,
+        return (name, n_loaded, typed.count() - n_loaded)
+
+    # Parents before children; tables of one level load concurrently.
+    for level in LOAD_LEVELS:
+        report.update(run_concurrently({name: (lambda name=name: load(name)) for name in level}))
+    return spark.createDataFrame([report[name] for name in TABLES],
                                  "table_name string, rows_loaded bigint, rows_quarantined bigint")
 
 

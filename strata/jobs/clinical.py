@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import DEFAULT_AS_OF
 from strata.operators import quality
 from strata.plans import clinical
+from strata.session import run_concurrently
 from strata.sources.csv import read_csv_text
 from strata.sources.tables import Warehouse, path_exists, read_table
 
@@ -105,23 +106,23 @@ def ingest_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse,
     skipped and reported; a failure on one input is reported as skipped and
     does not stop the others. Bronze tables are replaced on every run.
     """
-    status = []
-    for name in inputs:
+    def load(name: str) -> tuple[str, str, int]:
         try:
             path = f"{source_dir.rstrip('/')}/{name}.{fmt}"
             if not path_exists(spark, path):
-                status.append((name, "skipped", 0))
-                continue
+                return (name, "skipped", 0)
             raw = read_csv_text(spark, path) if fmt == "csv" else spark.read.parquet(path)
             if raw.isEmpty():
-                status.append((name, "skipped", 0))
-                continue
+                return (name, "skipped", 0)
             renamed = raw.toDF(*[c.strip().lower() for c in raw.columns])
             stamped = renamed.withColumn("execution_date", F.lit(as_of.isoformat()))
-            written = warehouse.write(stamped, f"bronze_{name}")
-            status.append((name, "loaded", written.count()))
+            return (name, "loaded", warehouse.write(stamped, f"bronze_{name}").count())
         except Exception as exc:  # one bad input must not stop the others
-            status.append((name, f"skipped: {type(exc).__name__}", 0))
+            return (name, f"skipped: {type(exc).__name__}", 0)
+
+    # Inputs are independent, so they load concurrently.
+    done = run_concurrently({name: (lambda name=name: load(name)) for name in inputs})
+    status = [done[name] for name in inputs]
     return spark.createDataFrame(status, "table_name string, status string, rows_loaded bigint") \
         .withColumn("status", F.when(F.col("status").startswith("skipped"), F.lit("skipped"))
                     .otherwise(F.col("status")))
@@ -147,19 +148,19 @@ def run_clinical_layers(spark: SparkSession, source_dir: str, warehouse: Warehou
     quality.enforce(quality_results(bronze), ["stage", "table_name", "rule"])
 
     written = {f"bronze_{r['table_name']}": r["rows_loaded"] for r in status}
-    s_pat = warehouse.write(clinical.silver_patients(bronze["patients"]), "silver_patients")
-    s_enc = warehouse.write(clinical.silver_encounters(bronze["encounters"]), "silver_encounters")
-    s_con = warehouse.write(clinical.silver_conditions(bronze["conditions"]), "silver_conditions")
-    gold = {
+    silver = warehouse.write_all({
+        "silver_patients": clinical.silver_patients(bronze["patients"]),
+        "silver_encounters": clinical.silver_encounters(bronze["encounters"]),
+        "silver_conditions": clinical.silver_conditions(bronze["conditions"]),
+    })
+    s_pat, s_enc = silver["silver_patients"], silver["silver_encounters"]
+    gold = warehouse.write_all({
         "gold_obt_encounters": clinical.gold_obt_encounters(s_enc, s_pat),
         "gold_patient_summary": clinical.gold_patient_summary(s_pat, s_enc),
         "gold_encounter_summary": clinical.gold_encounter_summary(s_enc),
-    }
-    for name, table in (("silver_patients", s_pat), ("silver_encounters", s_enc),
-                        ("silver_conditions", s_con)):
-        written[name] = table.count()
-    for name, df in gold.items():
-        written[name] = warehouse.write(df, name).count()
+    })
+    tables = {**silver, **gold}
+    written.update(run_concurrently({name: df.count for name, df in tables.items()}))
     return spark.createDataFrame(sorted(written.items()), "table_name string, row_count bigint")
 
 

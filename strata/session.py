@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -83,6 +85,10 @@ def shared_dir(spark: SparkSession) -> str:
 MEASURED_BROADCAST_BYTES = "64MB"
 
 
+_broadcast_lock = threading.Lock()
+_broadcast_depth: dict[int, tuple[int, dict]] = {}
+
+
 @contextmanager
 def measured_broadcasts(spark: SparkSession):
     """Broadcast join sides only after adaptive execution has measured them.
@@ -93,20 +99,47 @@ def measured_broadcasts(spark: SparkSession):
     small fraction of the decoded size and the broadcast runs executors out
     of memory. Inside this block static broadcasts are off and adaptive
     execution broadcasts only sides whose shuffle output it has measured
-    below the adaptive threshold. The caller's settings are restored after.
+    below the adaptive threshold. The caller's settings are restored when
+    the outermost block ends, so nested and concurrent blocks (writes from
+    several threads) are safe.
     """
     keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
-    old = {k: spark.conf.get(k, None) for k in keys}
-    adaptive = old[keys[1]]
-    if adaptive is None or adaptive.strip() in ("", "-1"):
-        adaptive = MEASURED_BROADCAST_BYTES
-    spark.conf.set(keys[0], "-1")
-    spark.conf.set(keys[1], adaptive)
+    sid = id(spark)
+    with _broadcast_lock:
+        depth, saved = _broadcast_depth.get(sid, (0, {}))
+        if depth == 0:
+            saved = {k: spark.conf.get(k, None) for k in keys}
+            adaptive = saved[keys[1]]
+            if adaptive is None or adaptive.strip() in ("", "-1"):
+                adaptive = MEASURED_BROADCAST_BYTES
+            spark.conf.set(keys[0], "-1")
+            spark.conf.set(keys[1], adaptive)
+        _broadcast_depth[sid] = (depth + 1, saved)
     try:
         yield spark
     finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
+        with _broadcast_lock:
+            depth, saved = _broadcast_depth[sid]
+            if depth == 1:
+                del _broadcast_depth[sid]
+                for k, v in saved.items():
+                    if v is None:
+                        spark.conf.unset(k)
+                    else:
+                        spark.conf.set(k, v)
             else:
-                spark.conf.set(k, v)
+                _broadcast_depth[sid] = (depth - 1, saved)
+
+
+def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:
+    """Run independent driver-side actions (table writes, counts) at once.
+
+    Each task is a zero-argument callable that submits Spark jobs; running
+    them from separate threads lets the scheduler overlap their stages. The
+    first failure is raised after all tasks finished.
+    """
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+    return {name: f.result() for name, f in futures.items()}

@@ -13,7 +13,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.session import measured_broadcasts, shared_dir
+from strata.session import measured_broadcasts, run_concurrently, shared_dir
 
 
 def source_path(source_dir: str, name: str) -> str:
@@ -90,3 +90,8 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
+
+    def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write independent tables concurrently; return each read back."""
+        return run_concurrently({name: (lambda df=df, name=name: self.write(df, name))
+                                 for name, df in tables.items()})
