@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", nargs="?")
     parser.add_argument("source_dir", nargs="?")
-    parser.add_argument("--output", help="write the result as Parquet here")
+    parser.add_argument("--output", help="write the result as Parquet to this new folder")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     jobs = available_jobs()
@@ -53,6 +53,6 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     result = jobs[args.job](spark, args.source_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(20, truncate=False)

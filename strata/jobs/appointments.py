@@ -164,7 +164,7 @@ def _star(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF
     star = Warehouse(spark, Warehouse.for_source(spark, source_dir, area="star")
                      .path(f"{version}_{as_of.isoformat()}"))
     dim_names = ["dim_paciente", "dim_medico", "dim_clinica", "dim_forma_pagamento", "dim_tempo"]
-    if not star.exists("fato_consulta/_SUCCESS"):
+    if not star.exists("fato_consulta"):
         dims = star.write_all(s.dims())
         star.write(s.fact(dims), "fato_consulta")
     return s, {name: star.read(name) for name in dim_names}, star.read("fato_consulta")

@@ -84,7 +84,7 @@ def _replicated_table(spark: SparkSession, source_dir: str, name: str,
     """Create ``name`` empty with the input's columns, then insert the copies."""
     db, wh = _database(spark, source_dir)
     table = f"{db}.{name}"
-    storage.create_empty_like(template, table, wh.path(name))
+    storage.create_empty_like(template, table, wh.fresh_path(name))
     with measured_broadcasts(spark):
         copies.select(*template.columns).write.insertInto(table)
     return spark.table(table)
@@ -153,7 +153,7 @@ def csv_bulk_export(spark: SparkSession, source_dir: str) -> DataFrame:
     consulta = read_table(spark, source_dir, "consulta").select(
         "id", "paciente_id", "medico_id", "clinica_id", "data_consulta", "valor", "status")
     wh = Warehouse.for_source(spark, source_dir)
-    csv_io.write_bulk_csv(consulta, wh.path("consulta_csv"))
+    csv_io.write_bulk_csv(consulta, wh.fresh_path("consulta_csv"))
     return csv_io.bulk_csv_lines(consulta)
 
 
@@ -178,7 +178,7 @@ def insert_select(spark: SparkSession, source_dir: str) -> DataFrame:
     _, enc = _silver(spark, source_dir)
     db, wh = _database(spark, source_dir)
     table = f"{db}.encounters_insert_target"
-    storage.create_empty_like(enc, table, wh.path("encounters_insert_target"))
+    storage.create_empty_like(enc, table, wh.fresh_path("encounters_insert_target"))
     query = enc.where(F.col("duration_hours") < 0).select(
         "patient", "id", "start", "stop", "duration_hours")
     return storage.insert_select(spark, table, query,
@@ -189,7 +189,7 @@ def empty_table_like(spark: SparkSession, source_dir: str) -> DataFrame:
     pat, _ = _silver(spark, source_dir)
     db, wh = _database(spark, source_dir)
     return storage.create_empty_like(pat, f"{db}.silver_patients_empty",
-                                     wh.path("silver_patients_empty"))
+                                     wh.fresh_path("silver_patients_empty"))
 
 
 # ---------------------------------------------------------------- layouts
@@ -204,10 +204,10 @@ def bucketed_join_layout(spark: SparkSession, source_dir: str,
     pat, enc = _silver(spark, source_dir)
     db, wh = _database(spark, source_dir)
     layout.write_bucketed(pat, f"{db}.silver_patients", "id", buckets,
-                          wh.path("silver_patients_bucketed"))
+                          wh.fresh_path("silver_patients_bucketed"))
     layout.write_bucketed_split(enc, f"{db}.silver_encounters", "patient", buckets,
-                                wh.path("silver_encounters_bucketed"),
-                                f"{db}.silver_encounters_hot", wh.path("silver_encounters_hot"))
+                                wh.fresh_path("silver_encounters_bucketed"),
+                                f"{db}.silver_encounters_hot", wh.fresh_path("silver_encounters_hot"))
     return layout.bucketed_pair_count(spark, f"{db}.silver_patients", "id",
                                       f"{db}.silver_encounters", "patient",
                                       f"{db}.silver_encounters_hot")
@@ -216,7 +216,7 @@ def bucketed_join_layout(spark: SparkSession, source_dir: str,
 def clustered_filter_layout(spark: SparkSession, source_dir: str) -> DataFrame:
     _, enc = _silver(spark, source_dir)
     wh = Warehouse.for_source(spark, source_dir)
-    stored = layout.write_clustered(enc, wh.path("silver_encounters_clustered"))
+    stored = layout.write_clustered(enc, wh.fresh_path("silver_encounters_clustered"))
     return layout.clustered_filter(stored)
 
 
@@ -230,7 +230,7 @@ def trigram_index(spark: SparkSession, source_dir: str) -> DataFrame:
     version = input_version(spark, [source_path(source_dir, "encounters")])
     wh = Warehouse.for_source(spark, source_dir, area="index")
     name = f"encounter_description_trigrams_{version}"
-    if not wh.exists(f"{name}/_SUCCESS"):
+    if not wh.exists(name):
         _, enc = _silver(spark, source_dir)
         wh.write(layout.build_trigram_index(enc, "description"), name)
     return wh.read(name)

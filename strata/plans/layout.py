@@ -107,7 +107,7 @@ def write_clustered(df: DataFrame, path: str, partition_col: str = "encountercla
     laid_out = (df.repartitionByRange(partition_col, sort_col, tie_col)
                 .sortWithinPartitions(partition_col, sort_col))
     with measured_broadcasts(df.sparkSession):
-        laid_out.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        laid_out.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 

@@ -80,7 +80,7 @@ def bulk_csv_lines(df: DataFrame) -> DataFrame:
 def write_bulk_csv(df: DataFrame, path: str) -> DataFrame:
     """Write the bulk-load CSV files into folder ``path``; return the lines written."""
     lines = bulk_csv_lines(df)
-    lines.write.mode("overwrite").option("lineSep", "\n").text(path)
+    lines.write.mode("errorifexists").option("lineSep", "\n").text(path)
     return df.sparkSession.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 

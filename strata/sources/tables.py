@@ -10,6 +10,8 @@ which also cuts the lineage of the plan that produced them.
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,7 +62,14 @@ def input_version(spark: SparkSession, paths: list[str]) -> str:
 
 
 class Warehouse:
-    """A folder of Parquet tables written by the jobs."""
+    """A folder of Parquet tables written by the jobs.
+
+    Every write of a table goes to a new version folder
+    (``<table>/version-<time>-<id>``) and readers take the newest committed
+    version, so re-running a job replaces what readers see without deleting
+    anything an earlier run wrote; old versions are left to the owner's
+    retention policy.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -73,23 +82,41 @@ class Warehouse:
         return cls(spark, f"{shared_dir(spark)}/{area}/{tag}")
 
     def path(self, name: str) -> str:
+        """The folder that holds every version of table ``name``."""
         return f"{self.root}/{name}"
 
+    def fresh_path(self, name: str) -> str:
+        """A new, unused version folder for table ``name``."""
+        stamp = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        return f"{self.path(name)}/version-{stamp}"
+
+    def latest(self, name: str) -> str | None:
+        """The newest committed version folder of ``name``, if any."""
+        versions = [v for v in list_children(self.spark, self.path(name))
+                    if v.startswith("version-")]
+        for v in sorted(versions, reverse=True):
+            if path_exists(self.spark, f"{self.path(name)}/{v}/_SUCCESS"):
+                return f"{self.path(name)}/{v}"
+        return None
+
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
+        return self.latest(name) is not None
 
-    def write(self, df: DataFrame, name: str, mode: str = "overwrite",
-              partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as table ``name`` and return the table read back."""
-        writer = df.write.mode(mode)
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as a new version of table ``name`` and return it read back."""
+        path = self.fresh_path(name)
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         with measured_broadcasts(self.spark):
-            writer.parquet(self.path(name))
-        return self.read(name)
+            writer.parquet(path)
+        return self.spark.read.parquet(path)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        latest = self.latest(name)
+        if latest is None:
+            raise FileNotFoundError(f"no committed version of table {name} in {self.root}")
+        return self.spark.read.parquet(latest)
 
     def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Write independent tables concurrently; return each read back."""

@@ -13,6 +13,8 @@ batch simply overwrites with the same content.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,18 +83,27 @@ def start_delta_sink(df: DataFrame, path: str, checkpoint: str):
     keys it changed, so its cost follows the batch, not the table.
     """
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        batch_df.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
+        # A batch replayed after a failure writes a new attempt folder; any
+        # committed attempt of a batch holds the same rows.
+        batch_df.write.mode("errorifexists").parquet(
+            f"{path}/batch={batch_id:012d}/attempt-{uuid.uuid4().hex[:12]}")
 
     return (df.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def _committed(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, str]]:
-    """(id, folder) of committed ``<prefix>=<id>`` folders under ``path``, by id."""
+    """(id, attempt folder) of ``<prefix>=<id>`` folders under ``path`` that
+    hold a committed attempt, by id."""
     out = []
     for name in list_children(spark, path):
-        if name.startswith(prefix + "=") and path_exists(spark, f"{path}/{name}/_SUCCESS"):
-            out.append((int(name.split("=", 1)[1]), f"{path}/{name}"))
+        if not name.startswith(prefix + "="):
+            continue
+        folder = f"{path}/{name}"
+        for attempt in list_children(spark, folder):
+            if path_exists(spark, f"{folder}/{attempt}/_SUCCESS"):
+                out.append((int(name.split("=", 1)[1]), f"{folder}/{attempt}"))
+                break
     return sorted(out)
 
 
@@ -109,7 +120,7 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], schema) -> Data
         [f for b, f in _committed(spark, path, "batch") if b > since]
     if not folders:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).option("basePath", path).parquet(*folders)
+    rows = spark.read.schema(schema).parquet(*folders)
     rank = F.regexp_extract(F.col("_metadata.file_path"), r"/(?:batch|base)=(\d+)/", 1) \
         .cast("bigint")
     values = [c for c in schema.fieldNames() if c not in keys]
@@ -133,7 +144,8 @@ def compact_deltas(spark: SparkSession, path: str, keys: list[str], schema,
     if len(newer) < min_deltas:
         return False
     latest = read_latest(spark, path, keys, schema)
-    latest.write.mode("overwrite").parquet(f"{path}/base={newer[-1]:012d}")
+    latest.write.mode("errorifexists").parquet(
+        f"{path}/base={newer[-1]:012d}/attempt-{uuid.uuid4().hex[:12]}")
     return True
 
 
