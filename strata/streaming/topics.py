@@ -7,8 +7,8 @@ columns (``read_topic_files``). Both give the same columns.
 
 Sinks are checkpointed: Spark's file sink records every committed batch in
 its own log, so a restarted query neither loses nor repeats rows; delta
-sinks (``start_delta_sink``) write one folder per batch id, which a replayed
-batch simply overwrites with the same content.
+sinks (``start_delta_sink``) write one folder per batch id, where a batch
+replayed after a failure adds a new attempt with the same rows.
 """
 
 from __future__ import annotations
