@@ -99,16 +99,22 @@ def silver_faturamento(faturamento: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- dimensions
 
+def _by_id(df: DataFrame) -> list[str]:
+    """Key order: id first; the other columns only break ties between repeated
+    ids, so keys stay the same on every run even then."""
+    return ["id"] + [c for c in df.columns if c != "id"]
+
+
 def dim_paciente(s_paciente: DataFrame) -> DataFrame:
-    return dense_keys(s_paciente, "paciente_sk", ["id"])
+    return dense_keys(s_paciente, "paciente_sk", _by_id(s_paciente))
 
 
 def dim_medico(s_medico: DataFrame) -> DataFrame:
-    return dense_keys(s_medico, "medico_sk", ["id"])
+    return dense_keys(s_medico, "medico_sk", _by_id(s_medico))
 
 
 def dim_clinica(s_clinica: DataFrame) -> DataFrame:
-    return dense_keys(s_clinica, "clinica_sk", ["id"])
+    return dense_keys(s_clinica, "clinica_sk", _by_id(s_clinica))
 
 
 def dim_forma_pagamento(s_faturamento: DataFrame) -> DataFrame:
@@ -178,8 +184,8 @@ def fato_consulta(s_consulta: DataFrame, s_agenda: DataFrame, s_faturamento: Dat
     """One row per appointment with dimension keys, amounts, wait and cancellation flag."""
     # Number the appointments on the plain table (a cheap scan to repeat for
     # the key ranges), then enrich; booking and bill joins never add rows.
-    keyed = appointment_enrich(dense_keys(s_consulta, "consulta_sk", ["id"]), s_agenda,
-                               s_faturamento)
+    keyed = appointment_enrich(dense_keys(s_consulta, "consulta_sk", _by_id(s_consulta)),
+                               s_agenda, s_faturamento)
 
     fact = lookup(keyed, "paciente_id", _sk(d_paciente, "paciente_sk", "id", "paciente_sk"),
                   "_paciente_sk_key")
