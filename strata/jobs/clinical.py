@@ -54,6 +54,10 @@ def gold_encounter_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return clinical.gold_encounter_summary(silver_encounters(spark, source_dir))
 
 
+def gold_condition_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clinical.gold_condition_summary(silver_conditions(spark, source_dir))
+
+
 def clinical_table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return clinical.table_profile({n: read_table(spark, source_dir, n) for n in CLINICAL_INPUTS})
 

@@ -156,6 +156,20 @@ def gold_encounter_summary(silver_enc: DataFrame) -> DataFrame:
                  mean_duration_hours().alias("avg_encounter_duration_hours")))
 
 
+def gold_condition_summary(silver_cond: DataFrame) -> DataFrame:
+    """Per condition type and condition name: recorded conditions, distinct
+    patients and conditions still ongoing (no stop date).
+
+    The distinct count aggregates (condition, patient) pairs first, so a
+    patient with many records of one condition is one row per task in the
+    exchange. NULL type or name form their own groups.
+    """
+    return (silver_cond.groupBy("condition_type", "condition")
+            .agg(F.count(F.lit(1)).alias("conditions"),
+                 F.countDistinct("patient").alias("patients"),
+                 F.count_if(F.col("stop").isNull()).alias("ongoing")))
+
+
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Row and column counts per table, one row per table, in one job."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count"))

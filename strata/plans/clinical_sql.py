@@ -98,6 +98,14 @@ SELECT encounterclass, CAST(COUNT(*) AS BIGINT) AS total_encounters,
 FROM se WHERE encounterclass IS NOT NULL GROUP BY encounterclass
 """
 
+GOLD_CONDITION_SUMMARY_SQL = f"""
+WITH sc AS ({SILVER_CONDITIONS_SQL})
+SELECT condition_type, condition, CAST(COUNT(*) AS BIGINT) AS conditions,
+       CAST(COUNT(DISTINCT patient) AS BIGINT) AS patients,
+       CAST(COUNT(*) FILTER (WHERE stop IS NULL) AS BIGINT) AS ongoing
+FROM sc GROUP BY condition_type, condition
+"""
+
 CLINICAL_TABLE_PROFILE_SQL = """
 SELECT 'patients' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count,
        (SELECT CAST(COUNT(*) AS INTEGER) FROM (DESCRIBE patients)) AS column_count FROM patients

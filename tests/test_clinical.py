@@ -21,6 +21,7 @@ ORACLE = [
     ("gold_patient_summary", clinical_sql.GOLD_PATIENT_SUMMARY_SQL),
     ("gold_encounter_summary", clinical_sql.GOLD_ENCOUNTER_SUMMARY_SQL),
     ("clinical_table_profile", clinical_sql.CLINICAL_TABLE_PROFILE_SQL),
+    ("gold_condition_summary", clinical_sql.GOLD_CONDITION_SUMMARY_SQL),
     ("clinical_quality_gate", clinical_sql.CLINICAL_QUALITY_GATE_SQL),
 ]
 
