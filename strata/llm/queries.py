@@ -12,6 +12,7 @@ from strata.llm.decontamination import find_benchmark, hit_words
 from strata.llm.exact_dedup import duplicate_groups
 from strata.llm.labelled import held_out
 from strata.llm.language_model import LanguageModel, score_texts
+from strata.llm.ngram_join import similar_documents
 from strata.llm.quality import score_quality, train_quality
 from strata.llm.secret_rules import BASE_RULES
 from strata.llm.secrets import find_secrets, joined_spans
@@ -105,3 +106,8 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = LanguageModel(docs.where(~held_out(fold=1)).select(text_of().alias("text")))
     return score_texts(docs, model).select("doc_id", held_out(fold=1).alias("held_out"), "n_tokens", "n_known",
                                            "train_tokens", "base_score", "score")
+
+
+def ngram_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: size of its shingle set and the smallest id among the documents linked with it."""
+    return similar_documents(read(spark, sf_dir, "documents")).drop("text_key")
