@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.pitman_yor import DISCOUNT, SEED, STRENGTH, fit_contexts, seat
-from strata.llm.tables import stored, text_of
+from strata.llm.tables import most_frequent, stored, text_of
 
 # The most frequent words, which context restaurants know, and the contexts among them.
 FREQUENT_WORDS, CONTEXTS = 32_768, 16
@@ -78,17 +78,6 @@ def count_words(texts: DataFrame) -> DataFrame:
             .groupBy("key", "word").agg(F.sum("n").alias("n")))
 
 
-def most_frequent(words: DataFrame, limit: int) -> Column:
-    """Condition for the words that reach the lowest power of two which at most ``limit`` words reach."""
-    power = F.floor(F.log2("n")).cast("int")
-    least = 63
-    for row in words.groupBy(power.alias("power")).count().orderBy(F.desc("power")).collect():
-        if (limit := limit - row["count"]) < 0:
-            break
-        least = row["power"]
-    return power >= least
-
-
 class LanguageModel:
     """Words with their counts and tables, and the frequent words' chances by context."""
 

@@ -3,10 +3,10 @@
 Documents with the same set of shingles form one class at once. The others are
 found through their PartEnum signatures (``part_enum``): two similar sets share
 at least one. In every group of sets with a common signature each set is first
-compared with the group's smallest one, which joins large groups of copies with
-few comparisons. Afterwards only sets of one group that are still in different
-components are compared, all of them, so no link that would join two components
-is missed. Comparisons are exact, on the sets themselves.
+compared with the smallest one, which joins most copies with few comparisons.
+Afterwards only sets of one group that are still in different components are
+compared, all of them, so no link that would join two components is missed:
+pair by pair in small groups, and tile by tile in large ones. Comparisons are exact, on the sets themselves.
 
 Defined cases: null texts and texts without words have no shingles and are
 linked with nothing; a text of fewer words than a shingle is one shingle; equal
@@ -24,8 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.part_enum import DENOMINATOR, NUMERATOR, WordHashes, shingle_set, signatures
-from strata.llm.tables import flag_marked, mark_keys, stored, text_of
+from strata.llm.part_enum import DENOMINATOR, NUMERATOR, Commonness, WordHashes, part_contents, shingle_set, signatures
+from strata.llm.tables import flag_marked, mark_keys, most_frequent, stored, text_of
+
+# Shingles whose parts a task counts together, and the contents that are known as common.
+CONTENTS_AT_ONCE = 4_000_000
+COMMON_CONTENTS = 500_000
+# Groups of more sets are compared inside tasks, on tiles of so many elements, instead of pair by pair.
+LARGE_GROUP = 32
+TILE_ELEMENTS = 1_000_000
 
 
 def _node(elements: np.ndarray) -> int | None:
@@ -37,28 +44,53 @@ def _node(elements: np.ndarray) -> int | None:
 
 
 def shingle_rows(docs: DataFrame) -> DataFrame:
-    """(id, text_key, n_shingles, node) per document of (id, text)."""
+    """(id, text_key, n_shingles, node) per document of (id, text), and in further rows (content, n)
+    of the parts' contents that several sets of one task share."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes, seen, contents, waiting = WordHashes(), set(), [], 0
         for batch in batches:
             sets = [shingle_set(t.as_py(), hashes) for t in batch.column("text")]
+            nodes = [_node(s) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("text_key"), pa.array(map(len, sets), pa.int64()),
-                 pa.array(map(_node, sets), pa.int64())], ["id", "text_key", "n_shingles", "node"])
+                [batch.column("id"), batch.column("text_key"), pa.array(map(len, sets), pa.int64()), pa.array(nodes, pa.int64()),
+                 pa.nulls(len(sets), pa.int64()), pa.nulls(len(sets), pa.int64())], names)
+            for elements, node in zip(sets, nodes):
+                if node not in seen:
+                    seen.add(node)
+                    contents += [found for _, found, _, _ in part_contents(elements)]
+                    waiting += len(elements)
+            if waiting > CONTENTS_AT_ONCE:
+                yield shared(contents, batch)
+                seen, contents, waiting = set(), [], 0
+        if contents:
+            yield shared(contents, batch)
 
+    def shared(contents: list[np.ndarray], like: pa.RecordBatch) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(contents), return_counts=True)
+        found, n = found[n > 1].view(np.int64), n[n > 1]
+        none = [pa.nulls(len(n), like.column("id").type), *[pa.nulls(len(n), pa.int64())] * 3]
+        return pa.RecordBatch.from_arrays([*none, pa.array(found), pa.array(n)], names)
+
+    names = ["id", "text_key", "n_shingles", "node", "content", "n"]
     kind = docs.schema["id"].dataType.simpleString()
     return docs.select("id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
-        count, f"id {kind}, text_key long, n_shingles long, node long")
+        count, f"id {kind}, text_key long, n_shingles long, node long, content long, n long")
+
 
+def shared_signatures(texts: DataFrame, contents: DataFrame) -> DataFrame:
+    """Distinct (signature, node) of all signatures that several different sets have.
+
+    ``contents`` has the counts (content, n) that order the signatures; only
+    the ``COMMON_CONTENTS`` most common ones are broadcast.
+    """
+    common = contents.where(most_frequent(contents, COMMON_CONTENTS)).toArrow()
+    shared = texts.sparkSession.sparkContext.broadcast((common["content"].to_numpy(), common["n"].to_numpy()))
 
-def shared_signatures(texts: DataFrame) -> DataFrame:
-    """Distinct (signature, node) of all signatures that several different sets have."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes, commonness = WordHashes(), Commonness(*shared.value)
         for batch in batches:
             sets = [s for t in batch.column(0) if len(s := shingle_set(t.as_py(), hashes))]
-            # 48 bits suffice: a chance match costs one comparison, and short rows shuffle faster.
-            found = [signatures(s) & np.uint64(2**48 - 1) for s in sets]
+            found = [signatures(s, commonness) for s in sets]
             if found:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(found).view(np.int64)),
@@ -123,36 +155,99 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame
     return sets if repeated.isEmpty() else stored(sets.dropDuplicates(["node"]), "element-sets")
 
 
+def _star(groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each set with the smallest one of each of its groups."""
+    centre = groups.groupBy("signature").agg(F.min("node").alias("a"))
+    return groups.join(centre, "signature").where("a < node").select("a", F.col("node").alias("b")).distinct()
+
+
+def _open_groups(groups: DataFrame, labels: DataFrame) -> DataFrame:
+    """(signature, node, label) of the groups whose sets are in several components."""
+    placed = groups.join(labels, "node", "left").select("signature", "node", F.coalesce("label", "node").alias("label"))
+    several = (placed.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+               .where("low < high").select("signature"))
+    return placed.join(several, "signature", "left_semi")
+
+
+def _apart(placed: DataFrame) -> DataFrame:
+    """Every pair of sets that share a group but not a component."""
+    met = placed.select("signature", "label").distinct()
+    met = (met.withColumnRenamed("label", "label_a").join(met.withColumnRenamed("label", "label_b"), "signature")
+           .where("label_a < label_b"))
+    side = lambda name: placed.select("signature", F.col("node").alias(name), F.col("label").alias(f"label_{name}"))
+    return (met.join(side("a"), ["signature", "label_a"]).join(side("b"), ["signature", "label_b"])
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
+def _tiles(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets of large groups, dealt so that every two that share a group share a tile, too.
+
+    Groups with common members form a block. A block of more than
+    ``TILE_ELEMENTS`` elements is cut into parts, and each two parts make a tile.
+    """
+    centre = placed.groupBy("signature").agg(F.min("node").alias("a"))
+    blocks = connected_components(placed.join(centre, "signature").select("a", F.col("node").alias("b")))
+    members = (sets.join(blocks.withColumnRenamed("label", "block"), "node")
+               .join(placed.select("node", "label").distinct(), "node"))
+    parts = members.groupBy("block").agg(F.ceil(F.sum(F.size("elements")) / TILE_ELEMENTS).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    return (members.join(parts, "block").withColumn("part", part)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .select("block", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"),
+                    "node", "label", "elements"))
+
+
+def _links_in_tile(tile: pa.Table) -> pa.Table:
+    """Links (a, b) that join the components in a tile: enough to connect them, not all there are."""
+    node, label = tile["node"].to_numpy(), tile["label"].to_numpy()
+    lists = tile["elements"].combine_chunks()
+    sizes = np.diff(lists.offsets.to_numpy())
+    owner = np.repeat(np.arange(len(node)), sizes)
+    element = np.unique(lists.flatten().to_numpy(), return_inverse=True)[1]
+    holders = owner[np.argsort(element, kind="stable")]
+    bounds = np.concatenate([[0], np.cumsum(np.bincount(element))])
+    group = np.unique(label, return_inverse=True)[1]
+    first = np.cumsum(sizes) - sizes
+    links = []
+    for i in range(len(node)):
+        own = element[first[i]:first[i] + sizes[i]]
+        lengths = bounds[own + 1] - bounds[own]
+        at = np.arange(lengths.sum()) + np.repeat(bounds[own] - np.cumsum(lengths) + lengths, lengths)
+        common = np.bincount(holders[at], minlength=len(node))
+        similar = DENOMINATOR * common >= NUMERATOR * (sizes + sizes[i] - common)
+        for k in np.flatnonzero(similar & (group != group[i])):
+            if group[k] != group[i]:
+                links.append((min(node[i], node[k]), max(node[i], node[k])))
+                group[group == group[k]] = group[i]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``text_key``, ``n_shingles`` and ``component_id``, the smallest linked id."""
     docs = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-    rows = stored(shingle_rows(docs), "shingle-rows")
+    counted = stored(shingle_rows(docs), "shingle-rows")
+    rows = counted.where("content is null")
+    contents = stored(counted.where("content is not null").groupBy("content").agg(F.sum("n").alias("n")), "contents")
     nodes = stored(rows.where("node is not null").groupBy("node")
                    .agg(F.min("id").alias("first_id"),
                         F.min(F.struct("id", F.xxhash64("id", "text_key").alias("row_key"))).alias("first")), "shingle-sets")
-    groups = stored(shared_signatures(docs), "shared-signatures")
+    groups = stored(shared_signatures(docs, contents), "shared-signatures")
 
-    smallest = groups.groupBy("signature").agg(F.min("node").alias("a"))
-    near = stored(groups.join(smallest, "signature").where("a < node").select("a", F.col("node").alias("b")).distinct(),
-                  "pairs")
     sets = _sets_of(docs, groups.select("node"), nodes)
+    near = stored(_star(groups), "pairs")
     links = stored(similar_pairs(near, sets), "similar")
     labels = connected_components(links)
 
-    placed = groups.join(labels, "node", "left").select("signature", "node", F.coalesce("label", "node").alias("label"))
-    open_groups = (placed.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-                   .where("low < high").select("signature"))
-    placed = stored(placed.join(open_groups, "signature", "left_semi"), "open-groups")
-    labels_met = placed.select("signature", "label").distinct()
-    met = (labels_met.withColumnRenamed("label", "label_a").join(labels_met.withColumnRenamed("label", "label_b"), "signature")
-           .where("label_a < label_b"))
-    side = lambda name: placed.select("signature", F.col("node").alias(name), F.col("label").alias(f"label_{name}"))
-    apart = (met.join(side("a"), ["signature", "label_a"]).join(side("b"), ["signature", "label_b"])
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-             .join(near, ["a", "b"], "left_anti"))
-    more = stored(similar_pairs(apart, sets), "similar")
-    if not more.isEmpty():
-        labels = connected_components(links.unionAll(more))
+    placed = stored(_open_groups(groups, labels), "open-groups")
+    large = placed.groupBy("signature").count().where(F.col("count") > LARGE_GROUP).select("signature")
+    few = _apart(placed.join(large, "signature", "left_anti")).join(near, ["a", "b"], "left_anti")
+    many = stored(placed.join(large, "signature", "left_semi"), "large-groups")
+    links = links.unionAll(stored(similar_pairs(few, sets), "similar"))
+    if not many.isEmpty():
+        tiles = _tiles(many, sets).groupBy("block", "i", "j")
+        links = links.unionAll(stored(tiles.applyInArrow(_links_in_tile, "a long, b long"), "similar"))
+    labels = connected_components(links)
 
     named = nodes.join(labels, "node", "left").select("node", "first_id", F.coalesce("label", "node").alias("label"))
     names = stored(named.join(named.groupBy("label").agg(F.min("first_id").alias("component_id")), "label")

@@ -72,6 +72,17 @@ def shared_keys(df: DataFrame, key: str, flag: str) -> DataFrame:
     return mark_keys(repeated, key, **{flag: F.lit(True)})
 
 
+def most_frequent(counts: DataFrame, limit: int) -> Column:
+    """Condition for the rows whose count ``n`` reaches the lowest power of two that at most ``limit`` rows reach."""
+    power = F.floor(F.log2("n")).cast("int")
+    least = 63
+    for row in counts.groupBy(power.alias("power")).count().orderBy(F.desc("power")).collect():
+        if (limit := limit - row["count"]) < 0:
+            break
+        least = row["power"]
+    return power >= least
+
+
 _worker_state: dict[str, Any] = {}
 
 
