@@ -6,7 +6,10 @@ at least one. In every group of sets with a common signature each set is first
 compared with the smallest one, which joins most copies with few comparisons.
 Afterwards only sets of one group that are still in different components are
 compared, all of them, so no link that would join two components is missed:
-pair by pair in small groups, and tile by tile in large ones. Comparisons are exact, on the sets themselves.
+pair by pair in small groups, and tile by tile in large ones. Comparisons count
+the common elements of the whole sets. Elements are 32-bit hashes there, which
+halves what is shuffled; for two sets of 500 the count is one too high about
+once in 20,000 pairs, which matters only for a pair right at the threshold.
 
 Defined cases: null texts and texts without words have no shingles and are
 linked with nothing; a text of fewer words than a shingle is one shingle; equal
@@ -121,11 +124,13 @@ def _shared(rows: np.ndarray, before: int | None, after: int | None) -> pa.Recor
     """The distinct sorted ``rows`` whose signature a neighbouring row has, too."""
     keys = rows[0]
     same = keys[1:] == keys[:-1]
-    keep = np.concatenate([same, [False] * (len(keys) > 0)]) | np.concatenate([[False] * (len(keys) > 0), same])
+    keep = np.zeros(len(keys), bool)
+    keep[:-1] |= same
+    keep[1:] |= same
     if len(keys):
         keep[0] |= before is not None and keys[0] == before
         keep[-1] |= after is not None and keys[-1] == after
-    return pa.RecordBatch.from_arrays([pa.array(c[keep.astype(bool)]) for c in rows], ["signature", "node"])
+    return pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in rows], ["signature", "node"])
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -144,12 +149,12 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame
         for batch in batches:
             sets = [s for t in batch.column(0) if len(s := shingle_set(t.as_py(), hashes))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(map(_node, sets), pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                [pa.array(map(_node, sets), pa.int64()), pa.array([(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in sets], pa.list_(pa.int32()))],
                 ["node", "elements"])
 
     marks = mark_keys(members.join(nodes, "node", "left_semi").select(F.col("first.row_key")), "row_key", wanted=F.lit(True))
     marked = flag_marked(docs.select("text", F.xxhash64("id", F.xxhash64("text")).alias("row_key")), marks, "row_key")
-    sets = stored(marked.where("wanted").select("text").mapInArrow(read, "node long, elements array<long>"), "element-sets")
+    sets = stored(marked.where("wanted").select("text").mapInArrow(read, "node long, elements array<int>"), "element-sets")
     # Rows that repeat an id and its text give their set more than once.
     repeated = sets.groupBy("node").count().where("count > 1")
     return sets if repeated.isEmpty() else stored(sets.dropDuplicates(["node"]), "element-sets")

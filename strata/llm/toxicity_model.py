@@ -15,7 +15,9 @@ import numpy as np
 WINDOW, STRIDE = 32, 16
 FEATURES = 1 << 15
 WIDTH, HIDDEN = 12, 8
-EPOCHS, BATCH, RATE, SEED = 8, 256, 0.01, 11
+BATCH, RATE, SEED = 128, 0.01, 11
+# Every text teaches EPOCHS times; few texts teach more often, TEXT_VISITS times in all.
+EPOCHS, TEXT_VISITS = 8, 12_000
 CHUNK = 4096  # windows scored at once
 
 # Keeps ASCII letters (in lower case) and non-ASCII characters; all else separates words.
@@ -170,7 +172,7 @@ def fit(texts: list[str], labels: np.ndarray) -> dict[str, np.ndarray] | None:
     p, rng = new_parameters(), np.random.default_rng(SEED)
     mean, square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
     step = 0
-    for epoch in range(EPOCHS):
+    for epoch in range(max(EPOCHS, TEXT_VISITS // len(y))):
         gate_table = word_vectors(p["table"], at, starts) @ p["input"] + p["bias"]
         logits = window_logits(gate_table, windows, p)
         best = np.maximum.reduceat(logits, begins)
