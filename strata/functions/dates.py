@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # ISO-8601 date-time text accepted by the clinical extracts:
 # yyyy-MM-ddTHH:mm:ss, an optional fraction and an optional zone (Z or an
 # offset such as +01:00 / +0100 / +01). Text without a zone is UTC.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)?\z"
 
 # Upper bounds (inclusive) and labels of the age bands.
 AGE_BANDS = [(12, "0-12"), (17, "13-17"), (25, "18-25"), (35, "26-35"),
@@ -34,7 +34,7 @@ def as_of_date(as_of) -> Column:
     return F.lit(as_of).cast("date")
 
 
-ISO_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+ISO_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)\z"
 
 
 def parse_iso_timestamp(c) -> Column:

@@ -90,3 +90,15 @@ def extract_parenthetical(c) -> Column:
     an empty match.
     """
     return F.get(F.regexp_extract_all(_col(c), F.lit(r"(?s)\((.*?)\)"), 1), 0)
+
+
+def is_json_object(value: str) -> Column:
+    """Whether the text column ``value`` is exactly one JSON object, with any JSON white space around it.
+
+    ``try_parse_json`` reads the first JSON value and ignores what follows it;
+    wrapping the text in [ ] and counting elements rejects trailing content.
+    """
+    bare = F.btrim(F.col(value), F.lit(" \t\r\n"))
+    single = F.json_array_length(F.concat(F.lit("["), F.col(value), F.lit("]"))) == F.lit(1)
+    return F.coalesce(F.try_parse_json(value).isNotNull() & bare.startswith("{") & bare.endswith("}") & single,
+                      F.lit(False))

@@ -272,29 +272,36 @@ def load_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> D
 
     A row is quarantined when it breaks a non-foreign-key rule, or when a
     non-null foreign key names no row *loaded* into the parent's bronze
-    table, so a quarantined parent takes its children with it.
+    table, so a quarantined parent takes its children with it. ``quarantine_<name>``
+    keeps the whole row as it came, with the list of rules it breaks.
     """
     raw = _raw(spark, source_dir)
     loaded: dict[str, DataFrame] = {}
     report: dict[str, tuple] = {}
 
     def load(name: str) -> tuple[str, int, int]:
-        spec = SPEC_BY_NAME[name]
-        typed = raw[name].select(*[F.col(c).cast(t).alias(c) for c, t in DECLARED_TYPES[name]])
+        spec, types = SPEC_BY_NAME[name], DECLARED_TYPES[name]
+        # A value outside its declared type, such as an amount with too many digits, becomes null here.
+        typed = raw[name].select(*[F.col(c).try_cast(t).alias(c) for c, t in types], F.struct("*").alias("_raw"))
         violations = C.table_violations(typed, spec, include_foreign_keys=False)
         for col, parent in spec.foreign_keys.items():
             parent_keys = loaded[parent].select(
                 F.col(SPEC_BY_NAME[parent].primary_key).alias("key"))
             violations = violations.unionByName(
                 C.foreign_key_violations(typed, spec, col, parent_keys))
-        quarantine = warehouse.write(violations, f"quarantine_{name}")
-        bad_ids = quarantine.select(F.col("row_id").alias("_bad")).distinct()
+        rules = (warehouse.write(violations, f"violations_{name}").groupBy("row_id")
+                 .agg(F.collect_set(F.concat_ws(".", "column_name", "rule")).alias("_rules")))
+        misfits = F.filter(F.array(*[F.when(F.col(f"_raw.{c}").isNotNull() & F.col(c).isNull(), F.lit(f"{c}.type"))
+                                     for c, _ in types]), lambda rule: rule.isNotNull())
+        none = F.array().cast("array<string>")
         key = F.col(spec.primary_key).cast("bigint")
+        checked = (typed.join(rules, key.eqNullSafe(F.col("row_id")), "left")
+                   .withColumn("broken_rules", F.array_sort(F.array_union(F.coalesce("_rules", none), misfits))))
         # Rows with a NULL primary key are always quarantined.
-        good = typed.where(key.isNotNull()).join(bad_ids, key == F.col("_bad"), "left_anti")
-        loaded[name] = warehouse.write(good, f"bronze_{name}")
-        n_loaded = loaded[name].count()
-        return (name, n_loaded, typed.count() - n_loaded)
+        good = key.isNotNull() & (F.size("broken_rules") == 0)
+        loaded[name] = warehouse.write(checked.where(good).select(*[c for c, _ in types]), f"bronze_{name}")
+        quarantine = warehouse.write(checked.where(~good).select("_raw.*", "broken_rules"), f"quarantine_{name}")
+        return (name, loaded[name].count(), quarantine.count())
 
     # Parents before children; tables of one level load concurrently.
     for level in LOAD_LEVELS:

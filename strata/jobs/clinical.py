@@ -101,14 +101,16 @@ def clinical_quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse,
                   as_of: _dt.date = DEFAULT_AS_OF,
-                  inputs: list[str] = CLINICAL_INPUTS, fmt: str = "parquet") -> DataFrame:
+                  inputs: list[str] = CLINICAL_INPUTS, fmt: str = "parquet",
+                  raise_errors: bool = False) -> DataFrame:
     """Copy each raw extract to ``bronze_<name>`` with ``execution_date``.
 
     Inputs are ``<name>.parquet`` or, with ``fmt="csv"``, header CSV files
     ``<name>.csv`` read as text with common null tokens mapped to NULL.
     Column names are trimmed and lower-cased. A missing or empty input is
     skipped and reported; a failure on one input is reported as skipped and
-    does not stop the others. Bronze tables are replaced on every run.
+    does not stop the others, unless ``raise_errors`` is set. Bronze tables are
+    replaced on every run.
     """
     def load(name: str) -> tuple[str, str, int]:
         try:
@@ -122,6 +124,8 @@ def ingest_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse,
             stamped = renamed.withColumn("execution_date", F.lit(as_of.isoformat()))
             return (name, "loaded", warehouse.write(stamped, f"bronze_{name}").count())
         except Exception as exc:  # one bad input must not stop the others
+            if raise_errors:
+                raise
             return (name, f"skipped: {type(exc).__name__}", 0)
 
     # Inputs are independent, so they load concurrently.
@@ -143,7 +147,7 @@ def run_clinical_layers(spark: SparkSession, source_dir: str, warehouse: Warehou
     Raises :class:`strata.operators.quality.QualityGateError` (after bronze,
     before any silver write) when a rule fails.
     """
-    status = ingest_bronze(spark, source_dir, warehouse, as_of, fmt=fmt).collect()
+    status = ingest_bronze(spark, source_dir, warehouse, as_of, fmt=fmt, raise_errors=True).collect()
     skipped = [r["table_name"] for r in status if r["status"] != "loaded"]
     if skipped:
         raise quality.QualityGateError(f"inputs missing or empty: {', '.join(skipped)}")

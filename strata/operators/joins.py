@@ -1,34 +1,12 @@
-"""Join building blocks: size-checked broadcast, key lookups, reconciliation.
-
-Broadcasting copies a whole side to every executor, so it is only safe for
-a side whose size is bounded. ``fits_broadcast`` proves the bound with a
-``limit(n + 1).count()`` probe, which stops reading as soon as the side is
-known to be too large; beyond the bound the join stays a shuffle join, where
-adaptive execution may still switch to a broadcast once it has measured the
-real shuffle size, or split skewed partitions.
-"""
+"""Join building blocks: key lookups and reconciliation."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default bound for broadcasting a lookup side, in rows.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its size is proven small, else ``df`` unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
 
-def lookup(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str,
-           max_broadcast_rows: int | None = None) -> DataFrame:
+def lookup(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str) -> DataFrame:
     """Left-join surrogate keys of ``dim`` onto ``fact`` by natural key.
 
     ``dim`` holds the natural key column ``dim_key`` and one or more
@@ -39,16 +17,12 @@ def lookup(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str,
     The de-duplicated side is a shuffle output, so adaptive execution sees
     its real size before the join runs and broadcasts it only when it is
     under the broadcast threshold; otherwise the join stays sort-merge.
-    Passing ``max_broadcast_rows`` adds an explicit row-count probe and a
-    broadcast hint when the side is proven to be at most that many rows.
     """
     values = [c for c in dim.columns if c != dim_key]
     one_per_key = (dim.where(F.col(dim_key).isNotNull())
                    .groupBy(dim_key).agg(*[F.max(c).alias(c) for c in values]))
-    side = (maybe_broadcast(one_per_key, max_broadcast_rows) if max_broadcast_rows
-            else one_per_key)
-    joined = fact.join(side, fact[fact_key] == side[dim_key], "left")
-    return joined.drop(side[dim_key])
+    joined = fact.join(one_per_key, fact[fact_key] == one_per_key[dim_key], "left")
+    return joined.drop(one_per_key[dim_key])
 
 
 def reconcile(left: DataFrame, right: DataFrame, left_key: str, right_key: str,

@@ -2,89 +2,48 @@
 
 A global ``row_number()`` window has no partition key, so Spark moves every
 row into a single task; ``monotonically_increasing_id`` is parallel but
-leaves gaps. ``dense_keys`` instead
-
-1. picks range boundaries of the (numeric) leading order column with
-   ``approxQuantile`` - only the boundaries reach the driver;
-2. maps every row to a range with a balanced tree of comparisons (a pure
-   Column expression, no UDF);
-3. counts rows per range (a map-side combined aggregate with one row per
-   range) and turns the counts into running offsets;
-4. numbers rows with ``row_number()`` inside each range, partitioned by the
-   range, and adds the range's offset.
-
-The ranges are a function of the key alone, not of the input partitioning,
-and the offsets are exact counts, so the keys equal those of a global
-``row_number()`` over the same order for any partitioning and any choice of
-boundaries; the boundaries only decide how evenly the work is spread.
-
-A table proven small by a ``limit(n + 1).count()`` probe (at most
-``single_range_rows`` rows) skips the boundary and offset jobs and is
-numbered as one range: one task handles at most that many rows.
+leaves gaps. ``dense_keys`` sorts the rows over ranges of the whole order
+(``repartitionByRange`` samples the rows, so ranges hold about equally many),
+writes them with their position in the range, counts each range, and adds the
+rows of all earlier ranges to each position.
+
+The keys are those of a global ``row_number()`` over the same order, whatever
+the ranges are. Their number follows ``spark.sql.shuffle.partitions`` at every
+table size. The rows are written between the two steps, because a range must
+not change after it was counted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_RANGES = 1024
-SINGLE_RANGE_ROWS = 1_000_000
-
-
-def _range_of(key: Column, bounds: list) -> Column:
-    """Index of the range a key falls in: number of boundaries <= key.
+from strata.session import shared_dir
+from strata.sources.tables import Warehouse
 
-    Built as a balanced binary tree of ``when`` expressions, so each row
-    costs about log2(len(bounds)) comparisons. NULL keys go to range 0,
-    which sorts them first, as ``asc`` ordering does.
-    """
-    def build(lo: int, hi: int) -> Column:
-        # Answer lies in [lo, hi]; bounds[lo:hi] are the candidates.
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < F.lit(bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return F.when(key.isNull(), F.lit(0)).otherwise(build(0, len(bounds)))
+# monotonically_increasing_id keeps the row's number within its partition in the low bits.
+POSITION_BITS = 33
 
 
-def dense_keys(df: DataFrame, key_name: str, order_cols: list[str],
-               ranges: int | None = None,
-               single_range_rows: int = SINGLE_RANGE_ROWS) -> DataFrame:
-    """Prepend ``key_name`` numbering the rows 1..N in ``order_cols`` order.
+def dense_keys(df: DataFrame, key_name: str, order_cols: list[str]) -> DataFrame:
+    """Prepend ``key_name`` numbering the rows 1..N in ``order_cols`` order, nulls first.
 
-    ``order_cols[0]`` must be numeric; further columns only break ties.
-    Re-runs over the same rows give the same keys.
+    Later columns break ties and also split a value of the first one that many
+    rows share. Re-runs over the same rows give the same keys.
     """
     spark = df.sparkSession
-    lead = order_cols[0]
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    if ranges is None and df.limit(single_range_rows + 1).count() <= single_range_rows:
-        key = F.row_number().over(Window.orderBy(*order)).cast("bigint").alias(key_name)
-        return df.select(key, *[F.col(c) for c in df.columns])
-    if ranges is None:
-        # Several ranges per shuffle partition, so hash placement of range ids
-        # evens out across tasks.
-        ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranges = max(1, min(MAX_RANGES, ranges))
-
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = sorted(set(df.approxQuantile(lead, probs, 0.001))) if probs else []
-    bounds = [b for b in bounds if b is not None]
-
-    ranged = df.withColumn("_range", _range_of(F.col(lead).cast("double"), bounds))
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per range (at most MAX_RANGES rows), so this window and the
-    # broadcast below are bounded whatever the table size.
-    offsets = counts.select(
-        "_range",
-        (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    offsets = offsets.select("_range", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-
-    numbered = ranged.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
-    out = numbered.join(F.broadcast(offsets), "_range")
-    key = (F.col("_offset") + F.col("_rn")).cast("bigint").alias(key_name)
-    return out.select(key, *[F.col(c) for c in df.columns])
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+              .withColumn("_position", F.monotonically_increasing_id()))
+    ranged = Warehouse(spark, f"{shared_dir(spark)}/key-ranges").write(ranged, key_name)
+
+    in_range = F.shiftright("_position", POSITION_BITS).alias("_range")
+    counts = ranged.groupBy(in_range).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per range, so this window and the broadcast are small at any table size.
+    earlier = F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_range", F.coalesce(earlier, F.lit(0)).alias("_offset"))
+    numbered = ranged.withColumn("_range", in_range).join(F.broadcast(offsets), "_range")
+    position = F.col("_position").bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
+    return numbered.select((F.col("_offset") + position + 1).cast("bigint").alias(key_name),
+                           *[F.col(c) for c in df.columns])

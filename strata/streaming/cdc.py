@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import cdc_operation_label, format_epoch_micros
+from strata.functions.text import is_json_object
 
 IMAGE_FIELDS = [("id", "bigint"), ("voo_id", "bigint"), ("timestamp", "bigint"),
                 ("evento", "string"), ("observacoes", "string")]
@@ -39,12 +40,10 @@ def _image(payload: Column, name: str) -> Column:
 
 def unwrap_changes(messages: DataFrame) -> DataFrame:
     """One row per usable change message: op, images, source fields and lsn."""
-    text = F.trim(F.col("value"))
-    single = F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]"))) == F.lit(1)
     parsed = messages.where(F.col("value").isNotNull()).withColumn("_v", F.try_parse_json("value"))
     v = F.col("_v")
     payload = F.variant_get(v, "$.payload", "variant")
-    usable = (_is_object(v) & text.startswith("{") & text.endswith("}") & single
+    usable = (is_json_object("value")
               & _is_object(payload) & ~_is_empty_object(payload))
     source = F.variant_get(payload, "$.source", "variant")
     return (parsed.where(F.coalesce(usable, F.lit(False)))
@@ -134,12 +133,10 @@ def images_with_load_defaults(messages: DataFrame, loaded_at) -> DataFrame:
     explicit JSON null is rejected, as a NOT NULL column rejects an explicit
     NULL even when it has a default. ``outcome`` is 'loaded' or 'rejected'.
     """
-    text = F.trim(F.col("value"))
-    single = F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]"))) == F.lit(1)
     parsed = messages.where(F.col("value").isNotNull()).withColumn("_v", F.try_parse_json("value"))
     payload = F.variant_get(F.col("_v"), "$.payload", "variant")
     after = F.variant_get(payload, "$.after", "variant")
-    usable = (_is_object(F.col("_v")) & text.startswith("{") & text.endswith("}") & single
+    usable = (is_json_object("value")
               & F.try_variant_get(payload, "$.op", "string").isin(*UPSERT_OPS)
               & _is_object(after) & ~_is_empty_object(after))
     stamp = F.variant_get(after, "$.timestamp", "variant")

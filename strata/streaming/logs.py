@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.text import is_json_object
+
 ALERT_STATUS = "ERRO"
 LATENCY_LIMIT_MS = 2000
 ALERT, OK = "ALERTA", "OK"
@@ -28,12 +30,7 @@ def with_decoded(messages: DataFrame) -> DataFrame:
     v = F.try_parse_json("value")
     parsed = messages.withColumn("_v", v)
     pv = F.col("_v")
-    text = F.trim(F.col("value"))
-    # try_parse_json reads the first JSON value and ignores what follows it;
-    # wrapping the text in [ ] and counting elements rejects trailing content.
-    single = F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]"))) == F.lit(1)
-    valid = (pv.isNotNull()
-             & text.startswith("{") & text.endswith("}") & single
+    valid = (is_json_object("value")
              & (F.schema_of_variant(F.variant_get(pv, "$.api", "variant")) == F.lit("STRING"))
              & (F.schema_of_variant(F.variant_get(pv, "$.status", "variant")) == F.lit("STRING"))
              & (F.schema_of_variant(F.variant_get(pv, "$.tempo_resposta_ms", "variant"))

@@ -13,6 +13,7 @@ from strata.functions import age_band_by_calendar, age_band_by_days, title_case,
 from strata.jobs import appointments as jobs
 from strata.operators.keys import dense_keys
 from strata.plans import appointments, appointments_sql as sql
+from strata.sources.tables import Warehouse
 
 ORACLE = [
     ("silver_paciente", sql.SILVER_PACIENTE_SQL),
@@ -30,8 +31,6 @@ ORACLE = [
     ("distinct_payment_methods", sql.DISTINCT_VALUES_SQL),
     ("appointment_enrich", sql.APPOINTMENT_ENRICH_SQL),
     ("fato_consulta", sql.FATO_CONSULTA_SQL),
-    ("revenue_by_year_star", sql.REVENUE_BY_YEAR_STAR_SQL),
-    ("revenue_detail_star", sql.REVENUE_DETAIL_STAR_SQL),
     ("revenue_by_year_normalized", sql.REVENUE_BY_YEAR_NORMALIZED_SQL),
     ("revenue_by_payment_method", sql.REVENUE_BY_PAYMENT_METHOD_SQL),
     ("revenue_detail_normalized", sql.REVENUE_DETAIL_NORMALIZED_SQL),
@@ -67,8 +66,11 @@ def test_bronze_load_cascades_quarantine(spark, sf001):
     raw = {t: spark.read.parquet(f"{sf001}/{t}.parquet").count() for t in jobs.TABLES}
     for t in jobs.TABLES:
         assert report[t]["rows_loaded"] + report[t]["rows_quarantined"] == raw[t]
+        kept = Warehouse.for_source(spark, sf001).read(f"quarantine_{t}")
+        assert kept.where("size(broken_rules) = 0").isEmpty()
+        source = spark.read.parquet(f"{sf001}/{t}.parquet")
+        assert kept.drop("broken_rules").exceptAll(source).isEmpty()
     # Children only reference loaded parents.
-    from strata.sources.tables import Warehouse
     wh = Warehouse.for_source(spark, sf001)
     consulta, paciente = wh.read("bronze_consulta"), wh.read("bronze_paciente")
     orphans = consulta.where("paciente_id is not null").join(
@@ -99,9 +101,28 @@ def test_dense_keys_independent_of_partitioning(spark):
     base = spark.range(0, 5000).select((F.col("id") * 7919 % 100003).alias("id"),
                                        (F.col("id") % 3).alias("v"))
     one = dense_keys(base.coalesce(1), "sk", ["id"]).orderBy("id").collect()
-    many = dense_keys(base.repartition(7), "sk", ["id"], ranges=13).orderBy("id").collect()
+    many = dense_keys(base.repartition(7), "sk", ["id"]).orderBy("id").collect()
     assert [r["sk"] for r in one] == list(range(1, 5001))
     assert [tuple(r) for r in one] == [tuple(r) for r in many]
+    repeated = spark.createDataFrame([(None, 2), (7, 1), (7, 3), (None, 1)], "id long, v long")
+    assert [tuple(r) for r in dense_keys(repeated, "sk", ["id", "v"]).orderBy("sk").collect()] == [
+        (1, None, 1), (2, None, 2), (3, 7, 1), (4, 7, 3)]
+
+
+def test_star_reports_on_hand_made_rows(spark):
+    fact = spark.createDataFrame(
+        [(1, 1, 1, 1, False, 10.0), (1, 1, 1, 1, False, 5.5), (2, 1, 1, 2, False, None), (1, 1, 1, 1, True, 99.0)],
+        "medico_sk long, paciente_sk long, clinica_sk long, tempo_consulta_sk long, cancelamento_flag boolean, "
+        "valor_pago double").withColumn("valor_pago", F.col("valor_pago").cast("decimal(10,2)"))
+    medico = spark.createDataFrame([(1, "Cardio"), (2, "Derma")], "medico_sk long, especialidade string")
+    tempo = spark.createDataFrame([(1, 2024, 3), (2, 2025, 1)], "tempo_sk long, ano int, mes int")
+    paciente = spark.createDataFrame([(1, "0-12")], "paciente_sk long, faixa_etaria string")
+    clinica = spark.createDataFrame([(1, "Sul")], "clinica_sk long, regiao string")
+    number = lambda rows: [tuple(float(v) if v is not None and k == len(r) - 1 else v for k, v in enumerate(r)) for r in rows]
+    assert number(appointments.revenue_by_year_star(fact, medico, tempo).collect()) == [
+        ("Cardio", 2024, 15.5), ("Derma", 2025, None)]
+    assert number(appointments.revenue_detail_star(fact, medico, paciente, clinica, tempo).collect()) == [
+        ("Cardio", "0-12", "Sul", 2024, 3, 15.5), ("Derma", "0-12", "Sul", 2025, 1, None)]
 
 
 def test_lookup_keeps_highest_key_and_grain(spark):

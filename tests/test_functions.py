@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from strata.functions import (cancellation_flag, cdc_operation_label, format_epoch_micros,
                               lower_trim, prefix_key, state_region, unicode_trim, upper_trim,
                               wait_minutes, weekday_pt)
+from strata.functions.dates import parse_iso_timestamp
+from strata.functions.text import is_json_object
 
 
 def test_state_region(spark):
@@ -53,3 +55,11 @@ def test_wait_minutes_and_operation_labels(spark):
     rows = df.select(wait_minutes("booked", "visit"), cdc_operation_label("op")).collect()
     assert [tuple(r) for r in rows] == [(2880, "CREATE (Inserção)"), (-2880, "Desconhecida"),
                                         (None, "Desconhecida")]
+
+
+def test_json_objects_and_timestamps_with_white_space_around(spark):
+    texts = ['{"a": 1}', '\n\t{"a": 1}\r\n', '{"a": 1} {"b": 2}', "[1]", "{", None]
+    df = spark.createDataFrame([(t,) for t in texts], "value string")
+    assert [r[0] for r in df.select(is_json_object("value")).collect()] == [True, True, False, False, False, False]
+    stamps = spark.createDataFrame([("2024-01-02T03:04:05Z",), ("2024-01-02T03:04:05Z\n",)], "t string")
+    assert [r[0] is None for r in stamps.select(parse_iso_timestamp("t")).collect()] == [False, True]
