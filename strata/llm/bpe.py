@@ -26,87 +26,80 @@ from pyspark.sql import functions as F
 from strata.llm.tables import once_per_worker, text_of
 from strata.llm.token_counts import CACHE_CHARS, CACHE_ENTRIES, SPLIT_PATTERN
 
-
-class RankQueue:
-    """Positions in buckets by rank, smallest rank first.
-
-    Three levels of 64-bit words say which buckets, and which words of the
-    level below, are not empty: enough for 262,144 ranks.
-    """
-
-    def __init__(self):
-        self.top = 0
-        self.middle: dict[int, int] = {}
-        self.low: dict[int, int] = {}
-        self.buckets: dict[int, list[int]] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is not None:
-            bucket.append(position)
-            return
-        self.buckets[rank] = [position]
-        word, block = rank >> 6, rank >> 12
-        self.low[word] = self.low.get(word, 0) | 1 << (rank & 63)
-        self.middle[block] = self.middle.get(block, 0) | 1 << (word & 63)
-        self.top |= 1 << block
-
-    def lowest(self) -> int:
-        """The smallest rank that has positions, or one past the largest possible."""
-        if not self.top:
-            return 1 << 18
-        block = (self.top & -self.top).bit_length() - 1
-        bits = self.middle[block]
-        word = block << 6 | (bits & -bits).bit_length() - 1
-        bits = self.low[word]
-        return word << 6 | (bits & -bits).bit_length() - 1
-
-    def pop(self) -> tuple[int, list[int]] | None:
-        """The smallest rank and the positions that wait for it."""
-        if not self.top:
-            return None
-        rank = self.lowest()
-        word, block = rank >> 6, rank >> 12
-        bits = self.low[word]
-        self.low[word] = bits & (bits - 1)
-        if not self.low[word]:
-            self.middle[block] &= ~(1 << (word & 63))
-            if not self.middle[block]:
-                self.top &= ~(1 << block)
-        return rank, self.buckets.pop(rank)
+# Ranks that share one bitmap of the lower level.
+BLOCK_BITS = 9
+BLOCK = 1 << BLOCK_BITS
 
 
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
-    """Token ids of one pre-token: always merge the pair of lowest rank, leftmost first."""
+    """Token ids of one pre-token: always merge the pair of lowest rank, leftmost first.
+
+    A part starts at i and ends at ``end[i]``, where the next one starts;
+    ``before`` has the start of the part on its left, and ``pair`` the rank at
+    which it merges with the one on its right. ``buckets`` holds the positions
+    that wait by rank, ``low`` a bitmap of the filled ranks in each block of
+    ``BLOCK``, and ``top`` one of the blocks that are not empty.
+    """
     if piece in ranks:
         return (ranks[piece],)
     n = len(piece)
-    parts: list[bytes | None] = [piece[i:i + 1] for i in range(n)]
-    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    queue, rank_of = RankQueue(), ranks.get
-    for i in range(n - 1):
-        if (rank := rank_of(piece[i:i + 2])) is not None:
-            queue.push(rank, i)
-    while (lowest := queue.pop()) is not None:
-        rank, positions = lowest
-        positions.sort()
+    rank_of = ranks.get
+    end, before = list(range(1, n + 1)), list(range(-1, n))
+    pair = [rank_of(piece[i:i + 2]) for i in range(n - 1)] + [None]
+    waiting = [(rank, i) for i, rank in enumerate(pair) if rank is not None]
+    buckets: dict[int, list[int]] = {}
+    low: dict[int, int] = {}
+    top = 0
+    while True:
+        for rank, i in waiting:
+            if rank in buckets:
+                buckets[rank].append(i)
+            else:
+                buckets[rank] = [i]
+                block = rank >> BLOCK_BITS
+                if top >> block & 1:
+                    low[block] |= 1 << (rank & BLOCK - 1)
+                else:
+                    low[block] = 1 << (rank & BLOCK - 1)
+                    top |= 1 << block
+        if not top:
+            break
+        block = (top & -top).bit_length() - 1
+        bits = low[block]
+        rank = block << BLOCK_BITS | (bits & -bits).bit_length() - 1
+        low[block] = bits = bits & bits - 1
+        if not bits:
+            top &= top - 1
+        positions = buckets.pop(rank)
+        if len(positions) > 1:
+            positions.sort()
+        waiting = []
         for k, i in enumerate(positions):
-            if queue.lowest() < rank:  # a merge has made a better pair: the rest of this bucket waits
-                for later in positions[k:]:
-                    queue.push(rank, later)
+            if pair[i] != rank:
+                continue  # stale: one of the two parts has been merged since
+            j = end[i]
+            end[i] = stop = end[j]
+            pair[j] = new = None
+            best = rank
+            if stop < n:
+                before[stop] = i
+                if (new := rank_of(piece[i:end[stop]])) is not None:
+                    waiting.append((new, i))
+                    best = new
+            pair[i] = new
+            if (h := before[i]) >= 0:
+                pair[h] = new = rank_of(piece[h:stop])
+                if new is not None:
+                    waiting.append((new, h))
+                    best = min(best, new)
+            if best < rank:  # a better pair has come up: the rest of this bucket waits
+                waiting += [(rank, later) for later in positions[k + 1:]]
                 break
-            left, j = parts[i], after[i]
-            if left is None or j >= n or rank_of(left + parts[j]) != rank:
-                continue  # stale: one of the two has been merged since
-            parts[i], parts[j] = left + parts[j], None
-            after[i] = j = after[j]
-            if j < n:
-                before[j] = i
-                if (next_rank := rank_of(parts[i] + parts[j])) is not None:
-                    queue.push(next_rank, i)
-            if (h := before[i]) >= 0 and (next_rank := rank_of(parts[h] + parts[i])) is not None:
-                queue.push(next_rank, h)
-    return tuple(ranks[p] for p in parts if p is not None)
+    ids, i = [], 0
+    while i < n:
+        ids.append(ranks[piece[i:end[i]]])
+        i = end[i]
+    return tuple(ids)
 
 
 class Encoder(dict):
