@@ -15,7 +15,6 @@ passage, come last, and fuller parts before others.
 from __future__ import annotations
 
 import numpy as np
-import xxhash
 
 SHINGLE_WORDS = 5
 # Two sets are linked when DENOMINATOR * |intersection| >= NUMERATOR * |union|.
@@ -30,31 +29,44 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(29)
 
 
-class WordHashes(dict):
-    """64-bit hashes by word; emptied when it holds ``most`` words."""
+class WordHashes:
+    """64-bit hashes of all words of a text at once.
 
-    def __init__(self, most: int = 400_000):
-        super().__init__()
-        self.most = most
+    A word's hash is the sum of a random number per byte times a power of
+    ``MIX``, counted from the word's start. White space counts as 0.
+    """
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.most:
-            self.clear()
-        found = self[word] = xxhash.xxh3_64_intdigest(word)
-        return found
+    def __init__(self):
+        self.of_byte = np.random.default_rng(17).integers(1, 2**64 - 1, 256, np.uint64)
+        self.of_byte[[9, 10, 11, 12, 13, 32]] = 0
+        self.powers = self.inverses = np.ones(1, np.uint64)
+
+    def __call__(self, text: str) -> np.ndarray:
+        data = np.frombuffer(text.encode().lower(), np.uint8)
+        if len(data) > len(self.powers):
+            size = 1 << len(data).bit_length()
+            self.powers, self.inverses = (np.multiply.accumulate(np.where(np.arange(size) == 0, np.uint64(1), base))
+                                          for base in (MIX, np.uint64(pow(int(MIX), -1, 2**64))))
+        values = self.of_byte[data]
+        inside = values != 0
+        starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
+        if not len(starts):
+            return np.empty(0, np.uint64)
+        return _mixed(np.add.reduceat(values * self.powers[:len(data)], starts) * self.inverses[starts])
 
 
 def shingle_set(text: str, hashes: WordHashes) -> np.ndarray:
     """Sorted distinct hashes of the text's shingles; a shorter text is one shingle, no words give none."""
-    words = text.encode().lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    each = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    width = min(SHINGLE_WORDS, len(words))
-    joined = np.full(len(words) - width + 1, width, np.uint64)
+    each = hashes(text)
+    if not len(each):
+        return each
+    width = min(SHINGLE_WORDS, len(each))
+    joined = np.full(len(each) - width + 1, width, np.uint64)
     for i in range(width):
-        joined = _mixed(joined + each[i:len(each) - width + 1 + i])
-    return np.unique(joined)
+        joined = joined * MIX + each[i:len(each) - width + 1 + i]
+    joined = _mixed(joined)
+    joined.sort()
+    return joined[np.concatenate([[True], joined[1:] != joined[:-1]])]
 
 
 def most_differences(size: int, largest: int) -> int:
