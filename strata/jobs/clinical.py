@@ -136,8 +136,9 @@ def ingest_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse,
                     .otherwise(F.col("status")))
 
 
-def clinical_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ingest_bronze(spark, source_dir, Warehouse.for_source(spark, source_dir))
+def clinical_bronze_ingest(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF,
+                           fmt: str = "parquet") -> DataFrame:
+    return ingest_bronze(spark, source_dir, Warehouse.for_source(spark, source_dir), as_of, fmt=fmt)
 
 
 def run_clinical_layers(spark: SparkSession, source_dir: str, warehouse: Warehouse,
@@ -172,5 +173,6 @@ def run_clinical_layers(spark: SparkSession, source_dir: str, warehouse: Warehou
     return spark.createDataFrame(sorted(written.items()), "table_name string, row_count bigint")
 
 
-def clinical_layers_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_clinical_layers(spark, source_dir, Warehouse.for_source(spark, source_dir))
+def clinical_layers_run(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF,
+                        fmt: str = "parquet") -> DataFrame:
+    return run_clinical_layers(spark, source_dir, Warehouse.for_source(spark, source_dir), as_of, fmt)

@@ -21,7 +21,8 @@ from strata.sources import storage
 from strata.session import measured_broadcasts
 from strata.sources.tables import Warehouse, input_version, read_table, source_path
 
-LAYOUT_BUCKETS = 16
+# Rows of the larger table that one bucket of the join layout is meant to hold.
+ROWS_PER_BUCKET = 1_000_000
 
 
 def _silver(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -40,12 +41,13 @@ def _database(spark: SparkSession, source_dir: str) -> tuple[str, Warehouse]:
 
 # ---------------------------------------------------------------- filters and set operations
 
-def filter_equality(spark: SparkSession, source_dir: str) -> DataFrame:
-    return scale.filter_equality(_silver(spark, source_dir)[1])
+def filter_equality(spark: SparkSession, source_dir: str, description: str = scale.DEFAULT_DESCRIPTION,
+                    encounterclass: str = scale.DEFAULT_CLASS) -> DataFrame:
+    return scale.filter_equality(_silver(spark, source_dir)[1], description, encounterclass)
 
 
-def filter_like(spark: SparkSession, source_dir: str) -> DataFrame:
-    return scale.filter_like(_silver(spark, source_dir)[1])
+def filter_like(spark: SparkSession, source_dir: str, text: str = scale.DEFAULT_TEXT) -> DataFrame:
+    return scale.filter_like(_silver(spark, source_dir)[1], text)
 
 
 def union_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -195,29 +197,35 @@ def empty_table_like(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- layouts
 
 def bucketed_join_layout(spark: SparkSession, source_dir: str,
-                         buckets: int = LAYOUT_BUCKETS) -> DataFrame:
+                         rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Store both tables bucketed on the patient key and count pairs without an exchange.
 
-    Encounters of hot patients (more rows than an average bucket) are kept
-    in a side table so no bucket, and no task, holds a hot patient's rows.
+    The number of buckets follows from the number of encounters. Encounters of
+    hot patients (more rows than an average bucket) are kept in a table of
+    their own, so no bucket, and no task, holds a hot patient's rows. The view
+    ``silver_encounters`` has the rows of both tables.
     """
     pat, enc = _silver(spark, source_dir)
     db, wh = _database(spark, source_dir)
+    buckets = enc.count() // rows_per_bucket + 1
     layout.write_bucketed(pat, f"{db}.silver_patients", "id", buckets,
                           wh.fresh_path("silver_patients_bucketed"))
-    layout.write_bucketed_split(enc, f"{db}.silver_encounters", "patient", buckets,
+    layout.write_bucketed_split(enc, f"{db}.silver_encounters_bucketed", "patient", buckets,
                                 wh.fresh_path("silver_encounters_bucketed"),
                                 f"{db}.silver_encounters_hot", wh.fresh_path("silver_encounters_hot"))
+    spark.sql(f"CREATE OR REPLACE VIEW {db}.silver_encounters AS SELECT * FROM {db}.silver_encounters_bucketed "
+              f"UNION ALL SELECT * FROM {db}.silver_encounters_hot")
     return layout.bucketed_pair_count(spark, f"{db}.silver_patients", "id",
-                                      f"{db}.silver_encounters", "patient",
+                                      f"{db}.silver_encounters_bucketed", "patient",
                                       f"{db}.silver_encounters_hot")
 
 
-def clustered_filter_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+def clustered_filter_layout(spark: SparkSession, source_dir: str, description: str = scale.DEFAULT_DESCRIPTION,
+                            encounterclass: str = scale.DEFAULT_CLASS) -> DataFrame:
     _, enc = _silver(spark, source_dir)
     wh = Warehouse.for_source(spark, source_dir)
     stored = layout.write_clustered(enc, wh.fresh_path("silver_encounters_clustered"))
-    return layout.clustered_filter(stored)
+    return layout.clustered_filter(stored, description, encounterclass)
 
 
 def trigram_index(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,9 +6,8 @@ returns exactly the rows of the plain query.
 
 * Bucketing by the join key on both sides lets Spark join (or aggregate
   and join) the stored tables without an exchange on either side.
-* Clustering writes one folder per ``encounterclass`` (partition pruning)
-  and sorts each file by description, so Parquet row-group statistics let
-  an equality filter skip most of the data.
+* Clustering sorts the table by class and description over all files, so
+  Parquet statistics let an equality filter skip most of the data.
 * The trigram index maps every three-character piece of each *distinct*
   description to that description. A substring search of length >= 3 reads
   only the index rows of its own trigrams (the index is sorted by trigram,
@@ -94,21 +93,20 @@ def bucketed_pair_count(spark: SparkSession, left_table: str, left_key: str,
 
 # ---------------------------------------------------------------- clustering
 
-def write_clustered(df: DataFrame, path: str, partition_col: str = "encounterclass",
+def write_clustered(df: DataFrame, path: str, class_col: str = "encounterclass",
                     sort_col: str = "description", tie_col: str = "id") -> DataFrame:
-    """Write one folder per ``partition_col`` value, files sorted by ``sort_col``.
+    """Write the table in order of class and ``sort_col``, and return it read back.
 
-    Rows are range-partitioned on (partition_col, sort_col, tie_col) first,
-    so each output file covers a narrow range of descriptions inside one
-    class; the tie-breaking column lets a very common description spread
-    over several tasks instead of landing in one. Returns the stored table
-    with the original column order.
+    Each file covers a narrow range of both; the tie-breaking column lets a
+    very common description spread over several tasks. The class stays an
+    ordinary column: as a folder name, an empty text would come back as null
+    and ``01`` as a number.
     """
-    laid_out = (df.repartitionByRange(partition_col, sort_col, tie_col)
-                .sortWithinPartitions(partition_col, sort_col))
+    laid_out = (df.repartitionByRange(class_col, sort_col, tie_col)
+                .sortWithinPartitions(class_col, sort_col))
     with measured_broadcasts(df.sparkSession):
-        laid_out.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+        laid_out.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def clustered_filter(stored: DataFrame, description: str = DEFAULT_DESCRIPTION,
@@ -127,10 +125,13 @@ def trigrams(text_col) -> "F.Column":
 
 
 def build_trigram_index(df: DataFrame, text_col: str) -> DataFrame:
-    """One row per (trigram, distinct text), range-partitioned and sorted by trigram."""
+    """One row per (trigram, distinct text), in that order over all files.
+
+    The text takes part in the ranges, so a trigram that most texts hold spreads over several tasks.
+    """
     texts = df.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull()).distinct()
     index = texts.select(F.explode(trigrams("text")).alias("trigram"), "text")
-    return index.repartitionByRange("trigram").sortWithinPartitions("trigram", "text")
+    return index.repartitionByRange("trigram", "text").sortWithinPartitions("trigram", "text")
 
 
 def query_trigrams(text: str) -> list[str]:

@@ -112,16 +112,26 @@ def test_trigram_index_reused_until_input_changes(spark, sf0001):
 
 
 def test_bucketed_join_has_no_exchange(spark, sf0001):
-    total = jobs.bucketed_join_layout(spark, sf0001).first()[0]
+    total = jobs.bucketed_join_layout(spark, sf0001, rows_per_bucket=70).first()[0]
     assert total == jobs.inner_join_count(spark, sf0001).first()[0]
     db, _ = jobs._database(spark, sf0001)
     main = layout.bucketed_pair_count(spark, f"{db}.silver_patients", "id",
-                                      f"{db}.silver_encounters", "patient")
+                                      f"{db}.silver_encounters_bucketed", "patient")
     text = main._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in text
     # The hot patient's encounters are kept out of the buckets.
     hot = spark.table(f"{db}.silver_encounters_hot")
     assert hot.count() > 0 and hot.select("patient").distinct().count() <= 16
+    stored, plain = spark.table(f"{db}.silver_encounters"), jobs._silver(spark, sf0001)[1]
+    assert stored.exceptAll(plain).isEmpty() and plain.exceptAll(stored).isEmpty()
+
+
+def test_clustered_table_keeps_class_values(spark, tmp_path):
+    rows = [("a", "", "x"), ("b", "01", "x"), ("c", "1", "x"), ("d", None, None)]
+    df = spark.createDataFrame(rows, "id string, encounterclass string, description string")
+    stored = layout.write_clustered(df, str(tmp_path / "clustered"))
+    assert sorted(tuple(r) for r in stored.collect()) == rows
+    assert [r.id for r in layout.clustered_filter(stored, "x", "01").select("id").collect()] == ["b"]
 
 
 def test_hot_keys_are_bounded(spark):
