@@ -19,6 +19,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,11 @@ from pyspark.sql import functions as F
 from strata.llm.tables import once_per_worker, text_of
 from strata.llm.token_counts import SPLIT_PATTERN
 
-# Characters of texts that are split together, and of pre-tokens that a worker remembers.
-CHARS_AT_ONCE = 6_000_000
-REMEMBERED_CHARS = 6_000_000
+# Characters of texts that are encoded together, and of pre-tokens that a worker remembers.
+CHARS_AT_ONCE = 2_000_000
+REMEMBERED_CHARS = 3_000_000
+# Texts that are decoded together.
+DECODED_AT_ONCE = 500
 # Ranks that share one bitmap of the lower level.
 BLOCK_BITS = 9
 BLOCK = 1 << BLOCK_BITS
@@ -189,7 +192,8 @@ def _portions(texts: pa.Array) -> Iterator[list[str]]:
         if chars >= CHARS_AT_ONCE:
             yield portion
             portion, chars = [], 0
-    yield portion
+    if portion:
+        yield portion
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
@@ -198,8 +202,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text") -> Da
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            ids = [of_text for portion in _portions(texts) for of_text in encoder().encode(portion)]
+        for portion in chain.from_iterable(map(_portions, batches)):
+            ids = encoder().encode(portion)
             offsets = np.cumsum([0, *map(len, ids)]) // 4
             yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
@@ -213,6 +217,8 @@ def decode_ids(docs: DataFrame, ranks_path: str, ids_col: str = "token_ids") ->
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in batches:
-            yield pa.array([encoder().decode(of_text.values.to_numpy().tolist()) for of_text in ids], pa.binary())
+            for start in range(0, len(ids), DECODED_AT_ONCE):
+                yield pa.array([encoder().decode(of_text.values.to_numpy().tolist())
+                                for of_text in ids.slice(start, DECODED_AT_ONCE)], pa.binary())
 
     return docs.withColumn("decoded", decoded(F.coalesce(ids_col, F.array().cast("array<int>"))))
