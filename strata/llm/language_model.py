@@ -1,17 +1,21 @@
 """Language-model scores of texts under a hierarchical Pitman-Yor model.
 
 Tokens are lower-case words, then one end per text. A token's context is the
-last very frequent word before it, which tells the language and often the
-grammar. Each context has a restaurant (``pitman_yor``) of the frequent words
-and of one more dish that stands for all rare ones; those have a restaurant of
-their own. Words that training did not meet are one further, unknown word. A
-text's score sums the averaged predictive log probabilities of its tokens;
-``perplexity`` gives it per token.
-
-Words are counted over all training texts, and the table of words grows with
-them. Only tables of bounded size are broadcast: the frequent words with their
-contexts and the ``HEAD_WORDS`` after them. What else a text holds is shuffled
-to meet the rest of the table.
+word before it, or the end for a text's first word. Each context has a
+restaurant (``pitman_yor``) of the words that followed it, and all share one
+parent restaurant, which knows every word and one further, unknown word. A
+text's score sums the log probabilities of its tokens under the seating
+averaged over the sweeps; ``perplexity`` gives it per token.
+
+Pairs of words are counted over all training texts, and restaurants are seated
+pair by pair, so a frequent context is spread over many tasks. A pair that came
+once always has one table; only the others take part in the sweeps.
+
+The probability after a context is that of the parent restaurant times the
+context's share for new tables, and more if the pair was seen. So a text's
+score is a sum of one entry per word and one per seen pair. The most common
+entries are broadcast, ``HEAD_ENTRIES`` at most; what else a text holds is
+shuffled to meet the rest of them.
 
 Defined cases: a null text counts as empty and consists of the end alone; with
 no training texts every word is unknown; repeated rows score alike.
@@ -19,173 +23,179 @@ no training texts every word is unknown; repeated rows score alike.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.pitman_yor import DISCOUNT, SEED, STRENGTH, fit_contexts, seat
+from strata.llm.part_enum import MIX, WordHashes
+from strata.llm.pitman_yor import BURN_IN, DISCOUNT, SEED, STRENGTH, SWEEPS, seat
 from strata.llm.tables import most_frequent, stored, text_of
 
-# The most frequent words, which context restaurants know, and the contexts among them.
-FREQUENT_WORDS, CONTEXTS = 32_768, 16
-# Rare words that are broadcast with the model.
-HEAD_WORDS = 200_000
-# Distinct words that a task gathers before it passes their counts on.
-WORDS_AT_ONCE = 500_000
-END = b""
+# Entries of words and pairs that are broadcast.
+HEAD_ENTRIES = 400_000
+# Tokens whose pairs a task counts together.
+TOKENS_AT_ONCE = 4_000_000
+END = np.zeros(1, np.uint64)
 
 
-def tokens_of(text: str) -> list[bytes]:
-    return text.encode().lower().split() + [END]
+def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of pairs of hashed words."""
+    return (before + np.uint64(1)) * MIX + words
 
 
-def word_key(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word) >> 1
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """(before, word, n) over the column ``text``: summed in each task before the shuffle."""
+    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
+        words = np.concatenate(parts)
+        before = np.roll(words, 1)  # the last word is an end
+        _, at, n = np.unique(pair_keys(before, words), return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(before[at].view(np.int64)), pa.array(words[at].view(np.int64)), pa.array(n)],
+                                          ["before", "word", "n"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, parts, waiting = WordHashes(), [], 0
+        for batch in batches:
+            for text in batch.column(0):
+                parts += [hashes(text.as_py()), END]
+                waiting += len(parts[-2]) + 1
+                if waiting > TOKENS_AT_ONCE:
+                    yield counted(parts)
+                    parts, waiting = [], 0
+        if parts:
+            yield counted(parts)
 
-def contexts_of(numbers: np.ndarray) -> np.ndarray:
-    """Context of each token: 1 + the number of the last word before it below CONTEXTS - 1, or 0."""
-    places = np.where((numbers >= 0) & (numbers < CONTEXTS - 1), np.arange(1, len(numbers) + 1), 0)
-    last = np.concatenate([[0], np.maximum.accumulate(places)[:-1]])
-    return np.where(last > 0, numbers[last - 1] + 1, 0)
+    return (texts.select("text").mapInArrow(count, "before long, word long, n long")
+            .groupBy("before", "word").agg(F.sum("n").alias("n")))
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """(key, word, n) over the column ``text``: summed in each task before the shuffle."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array(map(word_key, counts), pa.int64()), pa.array(counts.keys(), pa.binary()),
-                 pa.array(counts.values(), pa.int64())], ["key", "word", "n"])
+def _with_words(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """``pairs`` with the context's weight for new tables (``opening``) and the word's ``chance`` in the parent restaurant."""
+    return (pairs.join(words.select(F.col("key").alias("before"), "opening"), "before")
+            .join(words.select(F.col("key").alias("word"), "chance"), "word"))
 
-        counts: Counter[bytes] = Counter()
+
+def _seated(pairs: DataFrame, words: DataFrame, sweep: int, times: int = 1) -> DataFrame:
+    """(before, word, n, tables) of ``pairs``, seated anew; the mean of several ``times``."""
+    def seats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch.column(0):
-                counts.update(tokens_of(text.as_py()))
-                if len(counts) > WORDS_AT_ONCE:
-                    yield counted()
-                    counts.clear()
-        yield counted()
+            before, word, n, weight = (c.to_numpy() for c in batch.columns)
+            rng = np.random.default_rng([SEED, sweep, int((before ^ word).sum() & 0xFFFFFFFF)])
+            tables = sum(seat(n, weight, rng) for _ in range(times)) / times
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(tables)], ["before", "word", "n", "tables"])
+
+    return (_with_words(pairs, words).select("before", "word", "n", F.col("opening") * F.col("chance"))
+            .mapInArrow(seats, "before long, word long, n long, tables double"))
+
 
-    return (texts.select("text").mapInArrow(count, "key long, word binary, n long")
-            .groupBy("key", "word").agg(F.sum("n").alias("n")))
+def _parent_seated(words: DataFrame, weight: float, sweep: int) -> DataFrame:
+    """``words`` with the tables of the parent restaurant (``own``) seated anew."""
+    def seats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rng = np.random.default_rng([SEED, sweep, int(batch["key"].to_numpy().sum() & 0xFFFFFFFF)])
+            own = seat(batch["customers"].to_numpy(), weight, rng)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own)], [*batch.schema.names, "own"])
+
+    words = words.drop("own")
+    return words.mapInArrow(seats, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in words.schema) + ", own double")
 
 
 class LanguageModel:
-    """Words with their counts and tables, and the frequent words' chances by context."""
+    """Counts and tables of all words and pairs, and the ``entries`` that scores are made of."""
 
     def __init__(self, texts: DataFrame):
         """``texts`` has the non-null column ``text``."""
-        words = stored(count_words(texts), "word-counts")
+        pairs = stored(count_pairs(texts), "word-pairs")
+        once, several = pairs.where("n = 1"), pairs.where("n > 1")
+        words = stored(
+            pairs.groupBy(F.col("word").alias("key"))
+            .agg(F.sum("n").alias("n"), F.count("*").cast("double").alias("customers"), F.count_if(F.col("n") == 1).alias("once_after"))
+            .join(pairs.groupBy(F.col("before").alias("key"))
+                  .agg(F.count("*").cast("double").alias("tables"), F.count_if(F.col("n") == 1).alias("once_before")), "key")
+            .withColumns({"own": F.lit(1.0), "total": F.lit(0.0)}), "words")
         self.n_tokens, self.n_words = (x or 0 for x in words.agg(F.sum("n"), F.count("*")).first())
-        is_frequent = most_frequent(words, FREQUENT_WORDS)
-        top = words.where(is_frequent).toArrow().to_pylist()
-        top.sort(key=lambda row: (row["word"] == END, -row["n"], row["word"]))  # the end is no context
-        self.frequent = [row["word"] for row in top]
-        self.frequent_n = np.array([row["n"] for row in top], np.int64)
-        self.chances = fit_contexts(self._count_contexts(texts))
-        rare = words.where(~is_frequent)
-        self.rare_tokens = self.n_tokens - int(self.frequent_n.sum())
-        self.rare_words = self.n_words - len(top)
-        self.rare_tables = self.rare_words  # at least one each; the sweep below seats the others
-        opening = self._opening()
-
-        def seats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                key, n = (c.to_numpy() for c in batch.columns)
-                rng = np.random.default_rng([SEED, int(key.sum() & 0xFFFFFFFF)])
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(seat(n, opening, rng))], ["key", "n", "tables"])
-
-        self.rare = stored(rare.select("key", "n").mapInArrow(seats, "key long, n long, tables double"), "word-tables")
-        self.rare_tables = self.rare.agg(F.sum("tables")).first()[0] or 0.0
-
-    def _count_contexts(self, texts: DataFrame) -> np.ndarray:
-        """How often each frequent word, or any rare one (last column), follows each context."""
-        size = len(self.frequent) + 1
-        shared = texts.sparkSession.sparkContext.broadcast(self.frequent)
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            number = dict(zip(shared.value, range(size)))
-            total = np.zeros(CONTEXTS * size, np.int64)
+        kept = SWEEPS - BURN_IN
+        self.unknown_chance = 0.0
+        for sweep in range(SWEEPS):
+            customers, own = (x or 0.0 for x in words.agg(F.sum("customers"), F.sum("own")).first())
+            weight = (STRENGTH + DISCOUNT * own) / (self.n_words + 1)
+            words = words.withColumns({
+                "opening": STRENGTH + DISCOUNT * F.col("tables"),
+                "chance": (F.col("customers") - DISCOUNT * F.col("own") + weight) / (STRENGTH + customers)})
+            if sweep >= BURN_IN:
+                words = words.withColumn("total", F.col("total") + F.col("chance") / kept)
+                self.unknown_chance += weight / (STRENGTH + customers) / kept
+            if sweep < SWEEPS - 1:
+                words = stored(_parent_seated(self._with_tables(words, _seated(several, words, sweep)), weight, sweep), "words")
+        words = words.withColumn("chance", F.col("total"))
+        several = stored(_seated(several, words, SWEEPS, kept), "pair-tables")
+        words = self._with_tables(words, several).withColumn("opening", STRENGTH + DISCOUNT * F.col("tables"))
+        self.words = stored(words.select("key", "n", "opening", "chance", (F.col("opening") / (STRENGTH + F.col("n"))).alias("share")), "words")
+        tables = once.withColumn("tables", F.lit(1.0)).unionAll(several)
+        more = F.log10(1 + (F.col("n") - DISCOUNT * F.col("tables")) / (F.col("opening") * F.col("chance")))
+
+        def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                cells = [np.empty(0, np.int64)]
-                for text in batch.column(0):
-                    tokens = tokens_of(text.as_py())
-                    at = np.fromiter(map(number.get, tokens, repeat(size - 1)), np.int64, len(tokens))
-                    cells.append(contexts_of(at) * size + at)
-                total += np.bincount(np.concatenate(cells), minlength=len(total))
-            at = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["cell", "n"])
-
-        rows = (texts.select("text").mapInArrow(count, "cell long, n long")
-                .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
-        total = np.zeros(CONTEXTS * size, np.int64)
-        total[rows["cell"].to_numpy()] = rows["n"].to_numpy()
-        return total.reshape(CONTEXTS, size)
-
-    def _opening(self) -> float:
-        """Weight of a new table for one given word in the restaurant of rare words."""
-        return (STRENGTH + DISCOUNT * self.rare_tables) / (self.rare_words + 1)
+                before, word = (batch[c].to_numpy().view(np.uint64) for c in ("before", "word"))
+                yield pa.RecordBatch.from_arrays([pa.array(pair_keys(before, word).view(np.int64)), batch["n"], batch["score"]],
+                                                 ["key", "n", "score"])
+
+        of_pairs = (_with_words(tables, self.words).select("before", "word", "n", more.alias("score"))
+                    .mapInArrow(keyed, "key long, n long, score double"))
+        of_words = self.words.select("key", "n", F.log10(F.col("chance") * F.col("share")).alias("score"), F.lit(True).alias("is_word"))
+        self.entries = stored(of_words.unionAll(of_pairs.withColumn("is_word", F.lit(False))), "model-entries")
+
+    @staticmethod
+    def _with_tables(words: DataFrame, seated: DataFrame) -> DataFrame:
+        """``words`` with the tables in each word's own restaurant, and those that it has in all others (``customers``)."""
+        roles = F.explode(F.array(F.struct(F.col("before").alias("key"), F.col("tables").alias("here"), F.lit(0.0).alias("elsewhere")),
+                                  F.struct(F.col("word").alias("key"), F.lit(0.0).alias("here"), F.col("tables").alias("elsewhere"))))
+        sums = seated.select(roles.alias("role")).select("role.*").groupBy("key").agg(F.sum("here").alias("here"), F.sum("elsewhere").alias("elsewhere"))
+        plus = lambda once, more: F.col(once) + F.coalesce(F.col(more), F.lit(0.0))
+        return (words.join(sums, "key", "left")
+                .withColumns({"tables": plus("once_before", "here"), "customers": plus("once_after", "elsewhere")}).drop("here", "elsewhere"))
 
     def base(self, n):
         """Additively smoothed probability of a word that came ``n`` times."""
         return (n + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1))
 
-    def rare_chance(self, n, tables):
-        """Probability of a rare word among the rare ones; an unknown word has no customers."""
-        return (n - DISCOUNT * tables + self._opening()) / (self.rare_tokens + STRENGTH)
-
 
 def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` (log10 probabilities)."""
-    in_head = most_frequent(model.rare, HEAD_WORDS)
-    head = model.rare.where(in_head).toArrow()
-    n, tables = head["n"].to_numpy(), head["tables"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast({
-        "frequent": model.frequent, "by_context": np.log10(model.chances).astype(np.float32),
-        "rare": head["key"].to_numpy(), "base": np.log10(model.base(np.concatenate([model.frequent_n, n]))),
-        "rare_log": np.log10(model.rare_chance(n, tables))})
-
-    @F.pandas_udf("n_tokens long, base double, score double, rest array<long>")
+    base = F.when(F.col("is_word"), F.log10(model.base(F.col("n")))).otherwise(0.0)
+    entries = model.entries.withColumn("base", base)
+    in_head = most_frequent(model.entries, HEAD_ENTRIES)
+    head = entries.where(in_head).select("key", "base", "score").orderBy("key").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast([head[c].to_numpy() for c in head.column_names])
+
+    @F.pandas_udf("n_tokens long, base double, score double, rest_words long, rest array<long>")
     def look_up(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        m = shared.value
-        size = len(m["frequent"])
-        number = dict(zip(m["frequent"], range(size)))
-        rare = dict(zip(m["rare"].tolist(), range(size, size + len(m["rare"]))))
+        hashes = WordHashes()
+        keys, base, score = (np.append(x, x.dtype.type(0)) for x in shared.value)
         for texts in batches:
             found = []
             for text in texts:
-                tokens = tokens_of(text)
-                at = np.fromiter(map(number.get, tokens, repeat(-1)), np.int64, len(tokens))
-                contexts = contexts_of(at)
-                score = m["by_context"][contexts, at].sum(dtype=float)  # -1 is the column of rare words
-                keys = [word_key(tokens[i]) for i in np.flatnonzero(at < 0)]
-                others = np.fromiter(map(rare.get, keys, repeat(-1)), np.int64, len(keys))
-                known = others[others >= 0]
-                found.append((len(tokens), m["base"][at[at >= 0]].sum() + m["base"][known].sum(),
-                              score + m["rare_log"][known - size].sum(), [k for k, o in zip(keys, others.tolist()) if o < 0]))
-            yield pd.DataFrame(found, columns=["n_tokens", "base", "score", "rest"])
+                words = np.concatenate([hashes(text), END])
+                wanted = np.concatenate([words, pair_keys(np.roll(words, 1), words)]).view(np.int64)
+                at = np.searchsorted(keys[:-1], wanted)
+                known = (keys[at] == wanted) & (at < len(keys) - 1)
+                found.append((len(words), base[at[known]].sum(), score[at[known]].sum(),
+                              np.count_nonzero(~known[:len(words)]), wanted[~known]))
+            yield pd.DataFrame(found, columns=["n_tokens", "base", "score", "rest_words", "rest"])
 
     scored = stored(docs.select(F.col(id_col).alias("id"), look_up(text_of(text_col)).alias("found"))
                     .select("id", "found.*", F.monotonically_increasing_id().alias("row_no")), "text-scores")
-    rest = (scored.select("row_no", F.explode("rest").alias("key"))
-            .join(model.rare.where(~in_head), "key", "left"))
-    n, tables = F.coalesce("n", F.lit(0)), F.coalesce("tables", F.lit(0.0))
-    rest = rest.groupBy("row_no").agg(
-        F.count_if(F.col("n").isNull()).alias("unknown"), F.sum(F.log10(model.base(n))).alias("base_rest"),
-        F.sum(F.log10(model.rare_chance(n, tables))).alias("score_rest"))
-    plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0.0))
+    rest = (scored.select("row_no", F.explode("rest").alias("key")).join(entries.where(~in_head), "key")
+            .groupBy("row_no").agg(F.count_if("is_word").alias("met"), F.sum("base").alias("base_rest"), F.sum("score").alias("score_rest")))
+    unknown = F.col("rest_words") - F.coalesce("met", F.lit(0))
+    plus = lambda a, b, each: F.col(a) + F.coalesce(b, F.lit(0.0)) + unknown * float(np.log10(each))
     return scored.drop("rest").join(rest, "row_no", "left").select(
-        F.col("id").alias(id_col), "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"), plus("base", "base_rest").alias("base_score"),
-        plus("score", "score_rest").alias("score"))
+        F.col("id").alias(id_col), "n_tokens", (F.col("n_tokens") - unknown).alias("n_known"),
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"), plus("base", "base_rest", model.base(0)).alias("base_score"),
+        plus("score", "score_rest", model.unknown_chance).alias("score"))
 
 
 def perplexity(score: Column, n_tokens: Column) -> Column:

@@ -3,8 +3,8 @@
 Each context has a restaurant whose customers are the tokens that followed it,
 one kind per word; all share one parent restaurant, which gets a customer for
 every table of theirs. Gibbs sweeps seat the customers of one kind in one
-restaurant anew, given all other tables; predictive probabilities are averaged
-over the sweeps.
+restaurant anew, given all other tables; after ``BURN_IN`` sweeps the seating is
+averaged.
 """
 
 from __future__ import annotations
@@ -34,28 +34,3 @@ def seat(customers: np.ndarray, opening: np.ndarray | float, rng: np.random.Gene
         active, at, weight = active[seated], at[seated], weight[seated]
         tables[active] += 1
     return tables
-
-
-def predictive(customers: np.ndarray, tables: np.ndarray, parent: np.ndarray | float) -> np.ndarray:
-    """Probability of each word for the next customer of each restaurant (a row)."""
-    opening = STRENGTH + DISCOUNT * tables.sum(1, keepdims=True)
-    return (customers - DISCOUNT * tables + opening * parent) / (STRENGTH + customers.sum(1, keepdims=True))
-
-
-def fit_contexts(counts: np.ndarray) -> np.ndarray:
-    """Averaged probability of each word (column) after each context (row)."""
-    rng = np.random.default_rng(SEED)
-    words = counts.shape[1]
-    tables = np.minimum(counts, 1).astype(np.float64)
-    shared = tables.sum(0, keepdims=True)
-    shared_tables = np.minimum(shared, 1)
-    total = np.zeros(counts.shape)
-    for sweep in range(SWEEPS):
-        parent = predictive(shared, shared_tables, 1 / words)
-        if sweep >= BURN_IN:
-            total += predictive(counts, tables, parent)
-        opening = (STRENGTH + DISCOUNT * tables.sum(1, keepdims=True)) * parent
-        tables = seat(counts.ravel(), opening.ravel(), rng).reshape(counts.shape)
-        shared = tables.sum(0, keepdims=True)
-        shared_tables = seat(shared[0], (STRENGTH + DISCOUNT * shared_tables.sum()) / words, rng)[None]
-    return total / (SWEEPS - BURN_IN)
