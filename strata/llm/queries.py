@@ -16,7 +16,7 @@ from strata.llm.ngram_join import similar_documents
 from strata.llm.quality import score_quality, train_quality
 from strata.llm.secret_rules import BASE_RULES
 from strata.llm.secrets import find_secrets, joined_spans
-from strata.llm.sharding import assign_shards
+from strata.llm.sharding import write_shards
 from strata.llm.tables import text_of
 from strata.llm.token_counts import count_tokens
 from strata.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
@@ -71,8 +71,11 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def shard_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: the shard it belongs to, with the shard's bytes and documents."""
-    return assign_shards(read(spark, sf_dir, "documents"))
+    """Per document: the shard it was written to, with the shard's bytes and documents."""
+    written = (write_shards(read(spark, sf_dir, "documents"))
+               .select("doc_id", F.octet_length(text_of()).cast("long").alias("n_bytes"), "shard"))
+    sizes = written.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"), F.count("*").alias("shard_docs"))
+    return written.join(sizes, "shard").select("doc_id", "n_bytes", "shard", "shard_bytes", "shard_docs")
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,10 +4,13 @@ Documents start in one bucket. A bucket that holds more bytes than allowed is
 split on the next bit of the documents' hash, and only such buckets are, until
 every bucket fits. The directory maps hash prefixes to buckets; it is worked
 out sixteen bits at a time from the bytes under each prefix, so texts are not
-moved to plan the shards and the first directory has at most 65,536 rows.
+moved to plan the shards. The first directory has at most 65,536 rows and is
+broadcast to the documents, which then move once, to the files of their shard.
 
 The leading bits of the hash come from the id and the last ones from the row,
-so rows that share one id can still be spread over shards.
+so rows that share one id can still be spread over shards. Documents are read
+once to plan and again to move them; their rows must come in the same order, as
+those of stored tables do.
 
 Defined cases: a null text has no bytes; null ids hash like any other value; a
 single document above the limit gets a shard of its own; an empty table has no
@@ -47,26 +50,38 @@ def _directory(rows: DataFrame, done: int, max_bytes: int) -> DataFrame:
 
 def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
-    """One row per document: id, ``n_bytes``, ``shard`` (its hash prefix in bits), and the shard's size."""
+    """``docs`` with ``n_bytes``, ``shard`` (its hash prefix in bits), and the shard's ``shard_bytes`` and ``shard_docs``."""
     row_mask = (1 << ROW_BITS) - 1
     hashed = F.xxhash64("id").bitwiseAND(F.lit(~row_mask)).bitwiseOR(
         F.xxhash64("row_no").bitwiseAND(F.lit(row_mask)))
-    rows = stored(docs.select(F.col(id_col).alias("id"), F.octet_length(text_of(text_col)).cast("long").alias("bytes"),
-                              F.monotonically_increasing_id().alias("row_no"))
-                  .select("id", "bytes", hashed.alias("hash")), "shard-rows")
+    whole = (docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"),
+                         F.octet_length(text_of(text_col)).cast("long").alias("bytes"),
+                         F.monotonically_increasing_id().alias("row_no"))
+             .select("row", "bytes", hashed.alias("hash")))
+    rows = stored(whole.select("bytes", "hash"), "shard-rows")
     placed = []
     for done in range(0, 64, STEP_BITS):
-        rows = rows.withColumn("slot", F.call_function("shiftrightunsigned", "hash", F.lit(64 - done - STEP_BITS)))
+        slot = F.call_function("shiftrightunsigned", "hash", F.lit(64 - done - STEP_BITS))
+        rows, whole = rows.withColumn("slot", slot), whole.withColumn("slot", slot)
         directory = stored(_directory(rows, done, max_bytes), "shard-directory")
-        rows = rows.join(directory, "slot")
-        placed.append(rows.where("bucket is not null"))
-        if directory.where("bucket is null").isEmpty():
+        whole = whole.join(directory if done else F.broadcast(directory), "slot")
+        placed.append(whole.where("bucket is not null"))
+        too_large = directory.where("bucket is null")
+        if too_large.isEmpty():
             break
-        rows = rows.where("bucket is null").drop("bucket")
+        rows = rows.join(too_large, "slot", "left_semi")
+        whole = whole.where("bucket is null").drop("bucket")
     found = placed[0]
     for more in placed[1:]:
         found = found.unionByName(more)
     bits = F.lpad(F.bin("bucket.prefix"), F.col("bucket.depth"), F.lit("0"))
-    return found.select(F.col("id").alias(id_col), F.col("bytes").alias("n_bytes"), bits.alias("shard"),
+    return found.select("row.*", F.col("bytes").alias("n_bytes"), bits.alias("shard"),
                         F.col("bucket.shard_bytes").alias("shard_bytes"),
                         F.col("bucket.shard_docs").alias("shard_docs"))
+
+
+def write_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, id_col: str = "doc_id",
+                 text_col: str = "text") -> DataFrame:
+    """``docs`` with ``shard``, read from the files that each shard's documents were written to."""
+    placed = assign_shards(docs, max_bytes, id_col, text_col).drop("n_bytes", "shard_bytes", "shard_docs")
+    return stored(placed, "shards", by="shard").withColumn("shard", F.coalesce("shard", F.lit("")))

@@ -17,16 +17,22 @@ BITMAP_BITS = 32768
 MARK_BLOCKS = 256
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """Write ``df`` to a new folder of the shared directory and read it back.
 
+    With ``by``, the rows of each value of that text column are moved together
+    and get a folder of their own; an empty value reads as null.
+
     The written files cut the lineage, so a lost executor costs no earlier
     work, and each reader plans its own exchanges. Folders are never reused;
     old ones are left to the directory's retention policy.
     """
     path = f"{shared_dir(df.sparkSession)}/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    if by is None:
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
+    df.repartition(by).write.partitionBy(by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def text_of(name: str = "text") -> Column:
