@@ -7,9 +7,9 @@ compared with the smallest one, which joins most copies with few comparisons.
 Afterwards only sets of one group that are still in different components are
 compared, all of them, so no link that would join two components is missed:
 pair by pair in small groups, and tile by tile in large ones. Comparisons count
-the common elements of the whole sets. Elements are 32-bit hashes there, which
-halves what is shuffled; for two sets of 500 the count is one too high about
-once in 20,000 pairs, which matters only for a pair right at the threshold.
+the common elements of the whole sets. Pairs are first compared on 32-bit
+hashes, which halves what is shuffled. Some of these coincide by chance, so
+pairs near the threshold are decided on the 64-bit elements, as are all tiles.
 
 Defined cases: null texts and texts without words have no shingles and are
 linked with nothing; a text of fewer words than a shingle is one shingle; equal
@@ -19,7 +19,7 @@ when a component is named, unless it has no other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -133,28 +133,52 @@ def _shared(rows: np.ndarray, before: int | None, after: int | None) -> pa.Recor
     return pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in rows], ["signature", "node"])
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) whose sets in ``sets`` (node, elements) are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with ``union``, the size of their sets' union, and ``excess``, at least 0 if they are similar."""
     first = pairs.join(sets.select(F.col("node").alias("b"), F.col("elements").alias("of_b")), "b")
     both = first.join(sets.select(F.col("node").alias("a"), F.col("elements").alias("of_a")), "a")
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - common
-    return both.where(DENOMINATOR * common >= NUMERATOR * union).select("a", "b")
+    sizes = both.select("a", "b", F.size(F.array_intersect("of_a", "of_b")).cast("long").alias("common"),
+                        (F.size("of_a") + F.size("of_b")).cast("long").alias("both"))
+    union = F.col("both") - F.col("common")
+    return sizes.select("a", "b", union.alias("union"), (DENOMINATOR * F.col("common") - NUMERATOR * union).alias("excess"))
 
 
-def _sets_of(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """(node, elements) of the sets in ``nodes``, each read from the text of one of its members."""
+def similar_pairs(pairs: DataFrame, sets: DataFrame, whole_sets: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``pairs`` (a, b) whose sets are similar enough.
+
+    ``sets`` (node, elements) has 32-bit elements; ``whole_sets`` gives those of
+    64 bits for some nodes. About union^2 / 2^33 of the short elements coincide
+    by chance; the margin within which they do not decide is far above that.
+    """
+    margin = 3 + F.col("union") / 1000 + F.col("union") * F.col("union") / 2.0**31
+    near = F.abs("excess") <= (NUMERATOR + DENOMINATOR) * margin
+    found = stored(_compared(pairs, sets).select("a", "b", "excess", near.alias("near")).where("near or excess >= 0"), "compared")
+    sure, open_pairs = found.where("not near").select("a", "b"), found.where("near").select("a", "b")
+    if open_pairs.isEmpty():
+        return sure
+    nodes = open_pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return sure.unionAll(_compared(open_pairs, whole_sets(nodes)).where("excess >= 0").select("a", "b"))
+
+
+def _sets_of(docs: DataFrame, nodes: DataFrame, members: DataFrame, whole: bool = False) -> DataFrame:
+    """(node, elements) of the sets in ``nodes``, each read from the text of one of its members.
+
+    Elements have 64 bits if ``whole``, else the upper 32 of them.
+    """
+    kind = pa.int64() if whole else pa.int32()
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             sets = [s for t in batch.column(0) if len(s := shingle_set(t.as_py(), hashes))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(map(_node, sets), pa.int64()), pa.array([(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in sets], pa.list_(pa.int32()))],
+                [pa.array(map(_node, sets), pa.int64()), pa.array([s.view(np.int64) if whole else (s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in sets],
+                                                                   pa.list_(kind))],
                 ["node", "elements"])
 
     marks = mark_keys(members.join(nodes, "node", "left_semi").select(F.col("first.row_key")), "row_key", wanted=F.lit(True))
     marked = flag_marked(docs.select("text", F.xxhash64("id", F.xxhash64("text")).alias("row_key")), marks, "row_key")
-    sets = stored(marked.where("wanted").select("text").mapInArrow(read, "node long, elements array<int>"), "element-sets")
+    sets = stored(marked.where("wanted").select("text").mapInArrow(read, f"node long, elements array<{'long' if whole else 'int'}>"), "element-sets")
     # Rows that repeat an id and its text give their set more than once.
     repeated = sets.groupBy("node").count().where("count > 1")
     return sets if repeated.isEmpty() else stored(sets.dropDuplicates(["node"]), "element-sets")
@@ -240,17 +264,18 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     groups = stored(shared_signatures(docs, contents), "shared-signatures")
 
     sets = _sets_of(docs, groups.select("node"), nodes)
+    whole_sets = lambda some: _sets_of(docs, some, nodes, whole=True)
     near = stored(_star(groups), "pairs")
-    links = stored(similar_pairs(near, sets), "similar")
+    links = stored(similar_pairs(near, sets, whole_sets), "similar")
     labels = connected_components(links)
 
     placed = stored(_open_groups(groups, labels), "open-groups")
     large = placed.groupBy("signature").count().where(F.col("count") > LARGE_GROUP).select("signature")
     few = _apart(placed.join(large, "signature", "left_anti")).join(near, ["a", "b"], "left_anti")
     many = stored(placed.join(large, "signature", "left_semi"), "large-groups")
-    links = links.unionAll(stored(similar_pairs(few, sets), "similar"))
+    links = links.unionAll(stored(similar_pairs(few, sets, whole_sets), "similar"))
     if not many.isEmpty():
-        tiles = _tiles(many, sets).groupBy("block", "i", "j")
+        tiles = _tiles(many, whole_sets(many.select("node"))).groupBy("block", "i", "j")
         links = links.unionAll(stored(tiles.applyInArrow(_links_in_tile, "a long, b long"), "similar"))
     labels = connected_components(links)
 
