@@ -13,6 +13,7 @@ from strata.llm.exact_dedup import duplicate_groups
 from strata.llm.labelled import held_out
 from strata.llm.language_model import LanguageModel, score_texts
 from strata.llm.ngram_join import similar_documents
+from strata.llm.packing import pack_sequences
 from strata.llm.quality import score_quality, train_quality
 from strata.llm.secret_rules import BASE_RULES
 from strata.llm.secrets import find_secrets, joined_spans
@@ -20,9 +21,12 @@ from strata.llm.sharding import write_shards
 from strata.llm.tables import text_of
 from strata.llm.token_counts import count_tokens
 from strata.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
+from strata.llm.word_tokens import cut_pieces, encode_words
 
 # Longest text, in tokens, that fits the context a model is trained with.
 CONTEXT_TOKENS = 512
+# Tokens of a packed training sequence.
+SEQUENCE_TOKENS = 2048
 # Texts below this quality score are judged bad; low, so that doubtful texts stay.
 QUALITY_THRESHOLD = 0.3
 
@@ -114,3 +118,12 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ngram_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: size of its shingle set and the smallest id among the documents linked with it."""
     return similar_documents(read(spark, sf_dir, "documents")).drop("text_key")
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per piece of a document: its ids' checksum, and its place in a training sequence."""
+    docs = read(spark, sf_dir, "documents").select("doc_id", "text")
+    coded = encode_words(docs, tokenizer_file("word_bpe_49k.json")).drop("text")
+    pieces = cut_pieces(coded, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_sequences(pieces, SEQUENCE_TOKENS).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
