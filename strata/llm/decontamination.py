@@ -9,25 +9,28 @@ the occurrences give spans, which merge into the words to remove.
 Only words that some item has can be part of a phrase, so all others are
 separators, and stretches between separators that are too short for any phrase
 are left out of the index. Phrases are broadcast in blocks of bounded size and
-every block is searched in every document.
+every block is searched in every document; between blocks the findings are
+written, so that a worker holds one block at a time.
 
-Defined cases: null texts have no words; items without words match nothing;
-an item without an id marks words but is not named; phrases never reach from one document into the next; repeated rows give
-repeated results.
+Defined cases: null texts have no words; items without words match nothing; an
+item without an id marks words but is not named; phrases never reach from one
+document into the next; repeated rows give repeated results; a column ``found``
+of the documents is refused.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.fm_index import FMIndex
-from strata.llm.tables import text_of
+from strata.llm.tables import stored, text_of
 
 PHRASE_WORDS = 10
 # Words that a shard's index holds, at most, unless a single document has more.
@@ -109,10 +112,8 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, str]]]:
         yield [tuple(r) for r in rows.where(block == b).collect()]
 
 
-def find_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with the column ``found``: ``n_words``, the ``spans`` of words (begin, end) that
-    occur in the benchmark, and the ``items`` they come from."""
-
+def _search(shared: Broadcast) -> Callable[..., Column]:
+    """Function that adds a block's findings to the earlier ones of each text."""
     @F.pandas_udf("n_words long, spans array<struct<begin:int,end:int>>, items array<string>")
     def search(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
         phrases = Phrases(shared.value)
@@ -134,12 +135,24 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
                 "items": [sorted(i.union(old)) for (_, i), old in zip(hits, earlier["items"])]},
                 columns=["n_words", "spans", "items"])
 
+    return search
+
+
+def find_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with the column ``found``: ``n_words``, the ``spans`` of words (begin, end) that
+    occur in the benchmark, and the ``items`` they come from."""
+    if "found" in docs.columns:
+        raise ValueError("the documents already have a column found")
     found = docs.withColumn("found", F.struct(
         F.lit(0).cast("long").alias("n_words"), F.array().cast("array<struct<begin:int,end:int>>").alias("spans"),
         F.array().cast("array<string>").alias("items")))
+    shared = None
     for items in _blocks(benchmark):
+        if shared:
+            found = stored(found, "benchmark-findings")
+            shared.unpersist()
         shared = docs.sparkSession.sparkContext.broadcast(items)
-        found = found.withColumn("found", search(text_of(text_col), "found"))
+        found = found.withColumn("found", _search(shared)(text_of(text_col), "found"))
     return found
 
 
