@@ -95,8 +95,10 @@ _worker_state: dict[str, Any] = {}
 def once_per_worker(key: str, make: Callable[[], Any]) -> Any:
     """``make()`` the first time a Python worker asks for ``key``; later tasks of the worker reuse it.
 
-    ``key`` must name the content that the value is made from.
+    ``key`` must name the content that the value is made from. A worker outlives
+    the operators it runs, so it lets go of the last one's value when another asks.
     """
     if key not in _worker_state:
+        _worker_state.clear()
         _worker_state[key] = make()
     return _worker_state[key]

@@ -7,6 +7,7 @@ alike; the whole of a long text is read, window by window.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.labelled import training_texts
-from strata.llm.tables import text_of
+from strata.llm.tables import once_per_worker, text_of
 from strata.llm.toxicity_model import Scorer, fit
 
 THRESHOLD = 0.5
@@ -35,10 +36,11 @@ def score_toxicity(docs: DataFrame, model: dict[str, np.ndarray] | None, text_co
     if model is None:
         return docs.withColumn("score", F.lit(0.0))
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    key = f"toxicity-{uuid.uuid4().hex}"
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        scorer = Scorer(shared.value)
+        scorer = once_per_worker(key, lambda: Scorer(shared.value))
         for texts in batches:
             parts = [scorer.scores(texts[i:i + TEXTS_AT_ONCE].tolist()) for i in range(0, len(texts), TEXTS_AT_ONCE)]
             yield pd.Series(np.concatenate(parts) if parts else [], dtype=float)
