@@ -1,4 +1,8 @@
-"""Appointment jobs: each takes a session and the folder holding the export tables."""
+"""Appointment jobs: each takes a session and the folder holding the export tables.
+
+Jobs whose result has patients' age bands take ``as_of``, the day the ages are
+counted for; a scheduled run passes its own date.
+"""
 
 from __future__ import annotations
 
@@ -10,11 +14,14 @@ from pyspark.sql import functions as F
 from strata.functions.dates import DEFAULT_AS_OF
 from strata.functions.domain import ALLOWED_FORMA_PAGAMENTO, ALLOWED_SEXO, ALLOWED_STATUS
 from strata.operators import constraints as C
+from strata.operators.keys import Numbered
 from strata.plans import appointments as A
 from strata.session import run_concurrently
 from strata.sources.tables import Warehouse, input_version, read_table, source_path
 
 TABLES = ["paciente", "medico", "clinica", "consulta", "agenda", "faturamento"]
+# Raised when the stored star schema changes its form or rules, so that older copies are not reused.
+STAR_LAYOUT = 2
 # Load order: every table's foreign keys point to an earlier level.
 LOAD_LEVELS = [["paciente", "medico", "clinica"], ["consulta"], ["agenda", "faturamento"]]
 
@@ -73,23 +80,23 @@ class _Silver:
         self.consulta = A.silver_consulta(raw["consulta"])
         self.faturamento = A.silver_faturamento(raw["faturamento"])
 
-    def dims(self) -> dict[str, DataFrame]:
+    def dims(self) -> dict[str, DataFrame | Numbered]:
         return {
-            "dim_paciente": A.dim_paciente(self.paciente),
-            "dim_medico": A.dim_medico(self.medico),
-            "dim_clinica": A.dim_clinica(self.clinica),
-            "dim_forma_pagamento": A.dim_forma_pagamento(self.faturamento),
+            "dim_paciente": A.paciente_rows(self.paciente),
+            "dim_medico": A.medico_rows(self.medico),
+            "dim_clinica": A.clinica_rows(self.clinica),
+            "dim_forma_pagamento": A.forma_pagamento_rows(self.faturamento),
             "dim_tempo": A.dim_tempo(self.consulta, self.agenda),
         }
 
-    def fact(self, dims: dict[str, DataFrame]) -> DataFrame:
-        return A.fato_consulta(self.consulta, self.agenda, self.faturamento,
-                               dims["dim_paciente"], dims["dim_medico"], dims["dim_clinica"],
-                               dims["dim_forma_pagamento"], dims["dim_tempo"])
+    def fact(self, dims: dict[str, DataFrame]) -> Numbered:
+        return A.fato_rows(self.consulta, self.agenda, self.faturamento,
+                           dims["dim_paciente"], dims["dim_medico"], dims["dim_clinica"],
+                           dims["dim_forma_pagamento"], dims["dim_tempo"])
 
 
-def silver_paciente(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _Silver(spark, source_dir).paciente
+def silver_paciente(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return _Silver(spark, source_dir, as_of).paciente
 
 
 def silver_medico(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,8 +119,8 @@ def silver_faturamento(spark: SparkSession, source_dir: str) -> DataFrame:
     return _Silver(spark, source_dir).faturamento
 
 
-def dim_paciente(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.dim_paciente(_Silver(spark, source_dir).paciente)
+def dim_paciente(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return A.dim_paciente(_Silver(spark, source_dir, as_of).paciente)
 
 
 def dim_medico(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -155,14 +162,14 @@ def _star(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF
     """Silver tables plus the stored dimensions and fact for the current input.
 
     The star schema is written once per version of the six input tables (a
-    fingerprint of their files and the as-of date) and read back by
+    fingerprint of their files), as-of date and layout, and read back by
     every report; a changed input gets a new folder. The fact is written
     last, so its commit marker means the whole star is complete.
     """
     s = _Silver(spark, source_dir, as_of)
     version = input_version(spark, [source_path(source_dir, t) for t in TABLES])
     star = Warehouse(spark, Warehouse.for_source(spark, source_dir, area="star")
-                     .path(f"{version}_{as_of.isoformat()}"))
+                     .path(f"{version}_{as_of.isoformat()}_{STAR_LAYOUT}"))
     dim_names = ["dim_paciente", "dim_medico", "dim_clinica", "dim_forma_pagamento", "dim_tempo"]
     if not star.exists("fato_consulta"):
         dims = star.write_all(s.dims())
@@ -170,9 +177,9 @@ def _star(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF
     return s, {name: star.read(name) for name in dim_names}, star.read("fato_consulta")
 
 
-def fato_consulta(spark: SparkSession, source_dir: str) -> DataFrame:
+def fato_consulta(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The appointment fact of the stored star schema for the current input."""
-    return _star(spark, source_dir)[2]
+    return _star(spark, source_dir, as_of)[2]
 
 
 def revenue_by_year_star(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -180,8 +187,8 @@ def revenue_by_year_star(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.revenue_by_year_star(fact, dims["dim_medico"], dims["dim_tempo"])
 
 
-def revenue_detail_star(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, dims, fact = _star(spark, source_dir)
+def revenue_detail_star(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    _, dims, fact = _star(spark, source_dir, as_of)
     return A.revenue_detail_star(fact, dims["dim_medico"], dims["dim_paciente"],
                                  dims["dim_clinica"], dims["dim_tempo"])
 
@@ -201,10 +208,10 @@ def revenue_by_year_normalized(spark: SparkSession, source_dir: str) -> DataFram
     return A.revenue_by_year_normalized(s.consulta, s.medico, s.faturamento)
 
 
-def revenue_detail_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_detail_normalized(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     s = _Silver(spark, source_dir)
     return A.revenue_detail_normalized(s.consulta, s.medico, s.paciente, s.clinica,
-                                       s.faturamento)
+                                       s.faturamento, as_of)
 
 
 def revenue_report_materialize(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -237,8 +244,8 @@ def run_star_build(spark: SparkSession, source_dir: str, warehouse: Warehouse,
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def appointments_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_star_build(spark, source_dir, Warehouse.for_source(spark, source_dir))
+def appointments_star_build(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return run_star_build(spark, source_dir, Warehouse.for_source(spark, source_dir), as_of)
 
 
 # ---------------------------------------------------------------- constraints

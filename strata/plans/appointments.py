@@ -6,9 +6,10 @@ and faturamento (bill per appointment).
 
 Scale notes.
 
-* Dimension keys come from :func:`strata.operators.keys.dense_keys`, which
-  numbers rows in id order with range-partitioned windows instead of one
-  global window.
+* Dimension and fact keys number rows in id order over sorted ranges instead
+  of one global window (:mod:`strata.operators.keys`). The ``*_rows`` functions
+  describe a numbered table, which a warehouse writes once; the plain ones
+  return it with its keys.
 * The fact is built with equi-joins on the natural keys. The calendar is
   bounded by the date span (days, not rows), so it is broadcast; the other
   dimensions grow with the data, so :func:`strata.operators.joins.lookup`
@@ -31,7 +32,7 @@ from strata.functions import (age_band_by_calendar, age_band_by_days, cancellati
                               wait_minutes, weekday_pt)
 from strata.functions.dates import DEFAULT_AS_OF
 from strata.operators.joins import lookup
-from strata.operators.keys import dense_keys
+from strata.operators.keys import Numbered, dense_keys
 
 
 # ---------------------------------------------------------------- silver
@@ -105,25 +106,40 @@ def _by_id(df: DataFrame) -> list[str]:
     return ["id"] + [c for c in df.columns if c != "id"]
 
 
-def dim_paciente(s_paciente: DataFrame) -> DataFrame:
-    return dense_keys(s_paciente, "paciente_sk", _by_id(s_paciente))
+def paciente_rows(s_paciente: DataFrame) -> Numbered:
+    return Numbered(s_paciente, "paciente_sk", _by_id(s_paciente))
 
 
-def dim_medico(s_medico: DataFrame) -> DataFrame:
-    return dense_keys(s_medico, "medico_sk", _by_id(s_medico))
+def medico_rows(s_medico: DataFrame) -> Numbered:
+    return Numbered(s_medico, "medico_sk", _by_id(s_medico))
 
 
-def dim_clinica(s_clinica: DataFrame) -> DataFrame:
-    return dense_keys(s_clinica, "clinica_sk", _by_id(s_clinica))
+def clinica_rows(s_clinica: DataFrame) -> Numbered:
+    return Numbered(s_clinica, "clinica_sk", _by_id(s_clinica))
 
 
-def dim_forma_pagamento(s_faturamento: DataFrame) -> DataFrame:
+def forma_pagamento_rows(s_faturamento: DataFrame) -> Numbered:
     """Distinct non-null methods keyed 1..K by their smallest consulta_id."""
     first_seen = (s_faturamento.where(F.col("forma_pagamento").isNotNull())
                   .groupBy("forma_pagamento")
                   .agg(F.min("consulta_id").alias("_first")))
-    keyed = dense_keys(first_seen, "forma_pagamento_sk", ["_first", "forma_pagamento"])
-    return keyed.select("forma_pagamento_sk", "forma_pagamento")
+    return Numbered(first_seen, "forma_pagamento_sk", ["_first", "forma_pagamento"], ["forma_pagamento"])
+
+
+def dim_paciente(s_paciente: DataFrame) -> DataFrame:
+    return dense_keys(paciente_rows(s_paciente))
+
+
+def dim_medico(s_medico: DataFrame) -> DataFrame:
+    return dense_keys(medico_rows(s_medico))
+
+
+def dim_clinica(s_clinica: DataFrame) -> DataFrame:
+    return dense_keys(clinica_rows(s_clinica))
+
+
+def dim_forma_pagamento(s_faturamento: DataFrame) -> DataFrame:
+    return dense_keys(forma_pagamento_rows(s_faturamento))
 
 
 def stack_dates(s_consulta: DataFrame, s_agenda: DataFrame) -> DataFrame:
@@ -178,14 +194,16 @@ def _sk(dim: DataFrame, sk: str, natural: str, alias: str) -> DataFrame:
     return dim.select(F.col(natural).alias(f"_{alias}_key"), F.col(sk).alias(alias))
 
 
-def fato_consulta(s_consulta: DataFrame, s_agenda: DataFrame, s_faturamento: DataFrame,
-                  d_paciente: DataFrame, d_medico: DataFrame, d_clinica: DataFrame,
-                  d_forma: DataFrame, d_tempo: DataFrame) -> DataFrame:
-    """One row per appointment with dimension keys, amounts, wait and cancellation flag."""
-    # Number the appointments on the plain table (a cheap scan to repeat for
-    # the key ranges), then enrich; booking and bill joins never add rows.
-    keyed = appointment_enrich(dense_keys(s_consulta, "consulta_sk", _by_id(s_consulta)),
-                               s_agenda, s_faturamento)
+def fato_rows(s_consulta: DataFrame, s_agenda: DataFrame, s_faturamento: DataFrame,
+              d_paciente: DataFrame, d_medico: DataFrame, d_clinica: DataFrame,
+              d_forma: DataFrame, d_tempo: DataFrame) -> Numbered:
+    """One row per appointment with dimension keys, amounts, wait and cancellation flag.
+
+    Neither the booking and bill joins nor the lookups add rows, so the
+    finished rows are numbered, in the order of the appointments.
+    """
+    order = {f"_order_{i}": F.col(c) for i, c in enumerate(_by_id(s_consulta))}
+    keyed = appointment_enrich(s_consulta.withColumns(order), s_agenda, s_faturamento)
 
     fact = lookup(keyed, "paciente_id", _sk(d_paciente, "paciente_sk", "id", "paciente_sk"),
                   "_paciente_sk_key")
@@ -204,15 +222,21 @@ def fato_consulta(s_consulta: DataFrame, s_agenda: DataFrame, s_faturamento: Dat
     fact = fact.join(F.broadcast(cal.select(F.col("data").alias("_dt_c"),
                                             F.col("tempo_sk").alias("tempo_consulta_sk"))),
                      F.col("data_consulta") == F.col("_dt_c"), "left")
-    return fact.select(
-        "consulta_sk",
+    columns = [
         F.col("id").alias("consulta_id_oltp"),
         "paciente_sk", "medico_sk", "clinica_sk",
         "tempo_agendamento_sk", "tempo_consulta_sk", "forma_pagamento_sk",
         "status", "valor", "valor_pago",
         wait_minutes("data_agendamento", "data_consulta").alias("tempo_espera_min"),
         cancellation_flag("status").alias("cancelamento_flag"),
-    )
+    ]
+    names = fact.select(*columns).columns
+    return Numbered(fact.select(*columns, *order), "consulta_sk", list(order), names)
+
+
+def fato_consulta(s_consulta: DataFrame, s_agenda: DataFrame, s_faturamento: DataFrame, *dims: DataFrame) -> DataFrame:
+    """The appointment fact with its keys; ``dims`` as in :func:`fato_rows`."""
+    return dense_keys(fato_rows(s_consulta, s_agenda, s_faturamento, *dims))
 
 
 # ---------------------------------------------------------------- reports

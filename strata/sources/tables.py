@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.operators.keys import Numbered, range_offsets, with_keys
 from strata.session import measured_broadcasts, run_concurrently, shared_dir
 
 
@@ -69,6 +70,10 @@ class Warehouse:
     version, so re-running a job replaces what readers see without deleting
     anything an earlier run wrote; old versions are left to the owner's
     retention policy.
+
+    A table whose rows are numbered is written once, with positions instead of
+    keys, to ``<table>-rows``. The version folder then gets the number of rows
+    before each range, which commits the table; :meth:`read` puts both together.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -99,26 +104,42 @@ class Warehouse:
                 return f"{self.path(name)}/{v}"
         return None
 
+    def _rows_path(self, version_path: str) -> str:
+        """Where the rows of a numbered table's version are."""
+        name, version = version_path[len(self.root) + 1:].rsplit("/", 1)
+        return f"{self.root}/{name}-rows/{version}"
+
+    def _open(self, version_path: str) -> DataFrame:
+        """The rows of a stored version, with keys if it is numbered."""
+        stored = self.spark.read.parquet(version_path)
+        if not path_exists(self.spark, self._rows_path(version_path)):
+            return stored
+        rows = self.spark.read.parquet(self._rows_path(version_path))
+        return with_keys(rows, stored, rows.columns[0])
+
     def exists(self, name: str) -> bool:
         return self.latest(name) is not None
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    def write(self, df: DataFrame | Numbered, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as a new version of table ``name`` and return it read back."""
         path = self.fresh_path(name)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
         with measured_broadcasts(self.spark):
+            if isinstance(df, Numbered):
+                df.positioned().write.mode("errorifexists").parquet(self._rows_path(path))
+                df = range_offsets(self.spark.read.parquet(self._rows_path(path)), df.key)
+            writer = df.write.mode("errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
-        return self.spark.read.parquet(path)
+        return self._open(path)
 
     def read(self, name: str) -> DataFrame:
         latest = self.latest(name)
         if latest is None:
             raise FileNotFoundError(f"no committed version of table {name} in {self.root}")
-        return self.spark.read.parquet(latest)
+        return self._open(latest)
 
-    def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    def write_all(self, tables: dict[str, DataFrame | Numbered]) -> dict[str, DataFrame]:
         """Write independent tables concurrently; return each read back."""
         return run_concurrently({name: (lambda df=df, name=name: self.write(df, name))
                                  for name, df in tables.items()})

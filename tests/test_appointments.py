@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, duck
 from strata.functions import age_band_by_calendar, age_band_by_days, title_case, trimmed_title
 from strata.jobs import appointments as jobs
-from strata.operators.keys import dense_keys
+from strata.operators.keys import Numbered, dense_keys
 from strata.plans import appointments, appointments_sql as sql
 from strata.sources.tables import Warehouse
 
@@ -100,12 +100,12 @@ def test_age_bands(spark):
 def test_dense_keys_independent_of_partitioning(spark):
     base = spark.range(0, 5000).select((F.col("id") * 7919 % 100003).alias("id"),
                                        (F.col("id") % 3).alias("v"))
-    one = dense_keys(base.coalesce(1), "sk", ["id"]).orderBy("id").collect()
-    many = dense_keys(base.repartition(7), "sk", ["id"]).orderBy("id").collect()
+    one = dense_keys(Numbered(base.coalesce(1), "sk", ["id"])).orderBy("id").collect()
+    many = dense_keys(Numbered(base.repartition(7), "sk", ["id"])).orderBy("id").collect()
     assert [r["sk"] for r in one] == list(range(1, 5001))
     assert [tuple(r) for r in one] == [tuple(r) for r in many]
     repeated = spark.createDataFrame([(None, 2), (7, 1), (7, 3), (None, 1)], "id long, v long")
-    assert [tuple(r) for r in dense_keys(repeated, "sk", ["id", "v"]).orderBy("sk").collect()] == [
+    assert [tuple(r) for r in dense_keys(Numbered(repeated, "sk", ["id", "v"])).orderBy("sk").collect()] == [
         (1, None, 1), (2, None, 2), (3, 7, 1), (4, 7, 3)]
 
 
@@ -195,3 +195,23 @@ def test_star_build_rerun_gives_identical_tables(spark, sf0001, tmp_path):
     assert sorted(tuple(r) for r in wh.read("gold_fato_consulta").collect()) == fact1
     assert sorted(tuple(r) for r in wh.read("gold_dim_paciente").collect()) == dim1
     assert [r[0] for r in sorted(fact1)] == list(range(1, len(fact1) + 1))
+
+
+def test_numbered_tables_are_written_once(spark, sf0001, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "once"))
+    rows = spark.range(500).select((F.col("id") * 7 % 500).alias("id"), F.lit("x").alias("v"))
+    written = wh.write(Numbered(rows, "sk", ["id"], ["id"]), "t")
+    assert written.columns == ["sk", "id"]
+    assert [tuple(r) for r in wh.read("t").orderBy("sk").collect()] == [(i + 1, i) for i in range(500)]
+    stored = [p for p in (tmp_path / "once").rglob("*.parquet")]
+    held = sum(spark.read.parquet(str(p)).count() for p in stored if "-rows" in str(p))
+    assert held == 500 and all("t-rows" in str(p) or spark.read.parquet(str(p)).columns == ["range", "offset"] for p in stored)
+    assert wh.write(Numbered(rows.limit(0), "sk", ["id"]), "none").count() == 0
+
+
+def test_ages_follow_the_given_day(spark, sf0001):
+    bands = lambda day: {r.id: r.faixa_etaria for r in jobs.silver_paciente(spark, sf0001, day).collect()}
+    early, late = bands(dt.date(2020, 1, 1)), bands(dt.date(2040, 1, 1))
+    assert early.keys() == late.keys() and early != late
+    fact = jobs.fato_consulta(spark, sf0001, dt.date(2040, 1, 1))
+    assert fact.count() == spark.read.parquet(f"{sf0001}/consulta.parquet").count()
