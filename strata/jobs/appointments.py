@@ -265,7 +265,7 @@ def constraint_violations(raw: dict[str, DataFrame]) -> DataFrame:
 
 
 def appointments_constraint_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.summarize(constraint_violations(_raw(spark, source_dir)), SPECS)
+    return C.rule_counts(_raw(spark, source_dir), SPECS)
 
 
 def appointments_constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:

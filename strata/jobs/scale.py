@@ -23,6 +23,11 @@ from strata.sources.tables import Warehouse, input_version, read_table, source_p
 
 # Rows of the larger table that one bucket of the join layout is meant to hold.
 ROWS_PER_BUCKET = 1_000_000
+# Rows that a part of the searchable descriptions holds, and the number of parts of a small table.
+ROWS_PER_PART = 1_000_000
+LEAST_PARTS = 16
+# Raised when the stored search tables change their form, so that older ones are not reused.
+SEARCH_LAYOUT = 2
 
 
 def _silver(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -81,38 +86,55 @@ def join_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- replication
 
-def _replicated_table(spark: SparkSession, source_dir: str, name: str,
+def _copies_record(spark: SparkSession, source_dir: str, name: str, n: int) -> tuple[Warehouse, str]:
+    """Where the location of finished copies is kept, for the current input and number of copies."""
+    version = input_version(spark, [source_path(source_dir, t) for t in ("patients", "encounters")])
+    return Warehouse.for_source(spark, source_dir, area="copies"), f"{name}_{version}_{n}"
+
+
+def _replicated_table(spark: SparkSession, source_dir: str, name: str, n: int,
                       copies: DataFrame, template: DataFrame) -> DataFrame:
     """Create ``name`` empty with the input's columns, then insert the copies."""
     db, wh = _database(spark, source_dir)
-    table = f"{db}.{name}"
-    storage.create_empty_like(template, table, wh.fresh_path(name))
+    table, path = f"{db}.{name}", wh.fresh_path(name)
+    storage.create_empty_like(template, table, path)
     with measured_broadcasts(spark):
         copies.select(*template.columns).write.insertInto(table)
+    records, record = _copies_record(spark, source_dir, name, n)
+    records.write(spark.createDataFrame([(path,)], "location string"), record)
     return spark.table(table)
 
 
 def replicate_patients(spark: SparkSession, source_dir: str, n: int = scale.PATIENT_COPIES) -> DataFrame:
     pat, _ = _silver(spark, source_dir)
-    return _replicated_table(spark, source_dir, "patients_augmentation",
+    return _replicated_table(spark, source_dir, "patients_augmentation", n,
                              scale.replicate_patients(pat, n), pat)
 
 
 def replicate_encounters(spark: SparkSession, source_dir: str,
                          n: int = scale.ENCOUNTER_COPIES) -> DataFrame:
+    """Encounters are joined with their patients once; the stored result is then copied."""
     pat, enc = _silver(spark, source_dir)
-    return _replicated_table(spark, source_dir, "encounters_augmentation",
-                             scale.replicate_encounters(enc, pat, n), enc)
+    matched = Warehouse.for_source(spark, source_dir).write(scale.matched_encounters(enc, pat), "matched_encounters")
+    return _replicated_table(spark, source_dir, "encounters_augmentation", n,
+                             scale.copy_encounters(matched, n), enc)
 
 
-def row_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Volume of the replicated tables at their default copy counts."""
-    pat, enc = _silver(spark, source_dir)
-    p = scale.replicate_patients(pat).agg(F.count(F.lit(1)).alias("row_count")) \
-        .select(F.lit("patients_augmentation").alias("table_name"), "row_count")
-    e = scale.replicate_encounters(enc, pat).agg(F.count(F.lit(1)).alias("row_count")) \
-        .select(F.lit("encounters_augmentation").alias("table_name"), "row_count")
-    return p.unionByName(e)
+def row_count(spark: SparkSession, source_dir: str, n_patients: int = scale.PATIENT_COPIES,
+              n_encounters: int = scale.ENCOUNTER_COPIES) -> DataFrame:
+    """Volume of the replicated tables, made now only if this input has no copies yet.
+
+    Stored copies are counted from their files' footers, as no column is read.
+    """
+    counts = None
+    for name, n, make in (("patients_augmentation", n_patients, replicate_patients),
+                          ("encounters_augmentation", n_encounters, replicate_encounters)):
+        records, record = _copies_record(spark, source_dir, name, n)
+        copies = (spark.read.parquet(records.read(record).first()["location"]) if records.exists(record)
+                  else make(spark, source_dir, n))
+        row = copies.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        counts = row if counts is None else counts.unionByName(row)
+    return counts
 
 
 def scaled_join_reconciliation(spark: SparkSession, source_dir: str,
@@ -228,22 +250,29 @@ def clustered_filter_layout(spark: SparkSession, source_dir: str, description: s
     return layout.clustered_filter(stored, description, encounterclass)
 
 
-def trigram_index(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The trigram index of encounter descriptions for the current input version.
+def _search_layout(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Encounter descriptions in parts, and their trigram index, for the current input version.
 
-    The index folder is named by a fingerprint of the encounter files, so a
-    changed input gets a new index and an unchanged one reuses the stored
-    index (a folder counts only once its write committed).
+    The tables are named by a fingerprint of the encounter files and by the
+    layout, so a changed input or layout gets new ones and an unchanged input
+    reuses what is stored. The index is written last.
     """
     version = input_version(spark, [source_path(source_dir, "encounters")])
     wh = Warehouse.for_source(spark, source_dir, area="index")
-    name = f"encounter_description_trigrams_{version}"
-    if not wh.exists(name):
+    rows, index = (f"encounter_description_{kind}_{version}_{SEARCH_LAYOUT}" for kind in ("parts", "trigrams"))
+    if not wh.exists(index):
         _, enc = _silver(spark, source_dir)
-        wh.write(layout.build_trigram_index(enc, "description"), name)
-    return wh.read(name)
+        parts = enc.count() // ROWS_PER_PART + LEAST_PARTS
+        stored = wh.write(layout.search_parts(enc, "id", "description", parts), rows, partition_by=["part"])
+        wh.write(layout.build_trigram_index(stored, "description"), index)
+    return wh.read(rows), wh.read(index)
+
+
+def trigram_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The trigram index of encounter descriptions for the current input version."""
+    return _search_layout(spark, source_dir)[1]
 
 
 def trigram_search(spark: SparkSession, source_dir: str, text: str = scale.DEFAULT_TEXT) -> DataFrame:
-    _, enc = _silver(spark, source_dir)
-    return layout.trigram_search(enc, "description", "id", trigram_index(spark, source_dir), text)
+    parts, index = _search_layout(spark, source_dir)
+    return layout.trigram_search(parts, "description", "id", index, text)

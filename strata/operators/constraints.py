@@ -12,6 +12,8 @@ it. Key rules need the whole table: repeated values are found with a
 partially aggregated ``groupBy(key).count()`` (a hot key becomes one row per
 task before the shuffle) and joined back; foreign keys are anti-joins
 against the parent's distinct keys.
+
+:func:`rule_counts` gives the number of violations per rule without listing them.
 """
 
 from __future__ import annotations
@@ -55,18 +57,17 @@ def _violation(spec: TableSpec, column: str, rule: str, value: Column) -> Column
                     _text(value).alias("value"))
 
 
+def _local_rules(spec: TableSpec) -> list[tuple[str, str, Column]]:
+    """(column, rule, condition under which a row breaks it) of the rules that need no other row."""
+    return ([(c, "not_null", F.col(c).isNull()) for c in spec.not_null]
+            + [(c, "max_length", F.length(F.col(c)) > n) for c, n in spec.max_length.items()]
+            + [(c, "allowed_values", F.col(c).isNotNull() & ~F.col(c).isin(*values))
+               for c, values in spec.allowed_values.items()])
+
+
 def row_local_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     """not_null, max_length and allowed_values violations in one scan."""
-    checks = []
-    for c in spec.not_null:
-        checks.append(F.when(F.col(c).isNull(),
-                             _violation(spec, c, "not_null", F.lit(None))))
-    for c, n in spec.max_length.items():
-        checks.append(F.when(F.length(F.col(c)) > F.lit(n),
-                             _violation(spec, c, "max_length", F.col(c))))
-    for c, values in spec.allowed_values.items():
-        checks.append(F.when(F.col(c).isNotNull() & ~F.col(c).isin(*values),
-                             _violation(spec, c, "allowed_values", F.col(c))))
+    checks = [F.when(broken, _violation(spec, c, rule, F.col(c))) for c, rule, broken in _local_rules(spec)]
     if not checks:
         return df.sparkSession.createDataFrame([], VIOLATION_SCHEMA)
     broken = F.filter(F.array(*checks), lambda x: x.isNotNull())
@@ -120,16 +121,58 @@ def table_violations(df: DataFrame, spec: TableSpec,
     return out
 
 
-def rule_catalog(spark, specs: list[TableSpec]) -> DataFrame:
-    rows = [(s.name, c, r) for s in specs for c, r in s.rules()]
-    return spark.createDataFrame(rows, "table_name string, column_name string, rule string")
-
-
-def summarize(violations: DataFrame, specs: list[TableSpec]) -> DataFrame:
-    """One row per declared rule with its violation count, zeros included."""
-    counts = violations.groupBy("table_name", "column_name", "rule").agg(
-        F.count(F.lit(1)).alias("violations"))
-    catalog = rule_catalog(violations.sparkSession, specs)
-    joined = catalog.join(F.broadcast(counts), ["table_name", "column_name", "rule"], "left")
-    return joined.select("table_name", "column_name", "rule",
-                         F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
+def _rule_slots(specs: list[TableSpec]) -> dict[tuple[str, str, str], tuple[int, int]]:
+    """Where each rule (table, column, rule) counts its values: a key space and a slot in it.
+
+    A key's own rule has slot 0 of its space; the foreign keys that point to it
+    have the next ones. Every other rule has a space of its own.
+    """
+    keys = [(s.name, s.primary_key, "primary_key") for s in specs]
+    slots = {key: (space, 0) for space, key in enumerate(keys)}
+    taken = dict.fromkeys(range(len(keys)), 1)
+    for s in specs:
+        for c, rule in s.rules():
+            if rule == "foreign_key":
+                space = next(i for i, key in enumerate(keys) if key[0] == s.foreign_keys[c])
+                slots[s.name, c, rule] = (space, taken[space])
+                taken[space] += 1
+            elif rule != "primary_key":
+                slots[s.name, c, rule] = (len(taken), 0)
+                taken[len(taken)] = 1
+    return slots
+
+
+def rule_counts(tables: dict[str, DataFrame], specs: list[TableSpec]) -> DataFrame:
+    """One row per declared rule with the number of rows that break it, zeros included.
+
+    Each table is scanned once and turns its rows into (key space, slot, value)
+    entries: its key, its unique values, its references, and a null value for
+    each broken row-local rule. One partially aggregated count of all entries by
+    space and value then shows repeated values, null keys, and references to
+    values that the parent doesn't have; no offending row is listed or joined.
+    """
+    slots = _rule_slots(specs)
+    entries = None
+    for spec in specs:
+        broken = {(c, rule): condition for c, rule, condition in _local_rules(spec)}
+        found = []
+        for c, rule in spec.rules():
+            space, slot = slots[spec.name, c, rule]
+            value = F.lit(None).cast("string") if (c, rule) in broken else F.col(c).cast("string")
+            entry = F.struct(F.lit(space).alias("space"), F.lit(slot).alias("slot"), value.alias("value"))
+            counts = broken.get((c, rule), F.lit(True) if rule == "primary_key" else F.col(c).isNotNull())
+            found.append(F.when(counts, entry))
+        rows = tables[spec.name].select(F.explode(F.filter(F.array(*found), lambda e: e.isNotNull())).alias("e"))
+        entries = rows if entries is None else entries.unionAll(rows)
+    width = max(slot for _, slot in slots.values()) + 1
+    counted = entries.groupBy("e.space", "e.value").agg(
+        *[F.count_if(F.col("e.slot") == i).alias(f"n{i}") for i in range(width)])
+    own = F.when((F.col("n0") > 1) | F.col("value").isNull(), F.col("n0"))
+    missing = [F.when(F.col("n0") == 0, F.col(f"n{i}")) for i in range(1, width)]
+    sums = counted.groupBy("space").agg(F.array(*[F.sum(n) for n in [own, *missing]]).alias("sums"))
+    catalog = entries.sparkSession.createDataFrame(
+        [(*rule, *slots[rule]) for s in specs for rule in ((s.name, c, r) for c, r in s.rules())],
+        "table_name string, column_name string, rule string, space int, slot int")
+    # One row per key space.
+    return catalog.join(F.broadcast(sums), "space", "left").select(
+        "table_name", "column_name", "rule", F.coalesce(F.expr("sums[slot]"), F.lit(0)).cast("bigint").alias("violations"))

@@ -8,12 +8,13 @@ returns exactly the rows of the plain query.
   and join) the stored tables without an exchange on either side.
 * Clustering sorts the table by class and description over all files, so
   Parquet statistics let an equality filter skip most of the data.
-* The trigram index maps every three-character piece of each *distinct*
-  description to that description. A substring search of length >= 3 reads
-  only the index rows of its own trigrams (the index is sorted by trigram,
-  so row-group statistics prune the rest), keeps descriptions holding all
-  of them, re-checks the substring on those candidates, and semi-joins the
-  survivors back to the table. Shorter texts fall back to a plain scan.
+* For substring searches the texts are stored in order, in parts with a
+  folder each, and the trigram index lists for every three-character piece
+  the *distinct* texts that have it with the parts they lie in. A search of
+  length >= 3 reads only the index rows of its own trigrams (the index is
+  sorted by trigram, so row-group statistics prune the rest), keeps texts
+  holding all of them and the substring itself, and opens only the parts
+  those texts lie in. Shorter texts fall back to a plain scan.
 """
 
 from __future__ import annotations
@@ -28,9 +29,13 @@ from strata.plans.scale import DEFAULT_CLASS, DEFAULT_DESCRIPTION, filter_equali
 # ---------------------------------------------------------------- bucketing
 
 def write_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str) -> DataFrame:
-    """Store ``df`` as catalog table ``table`` at ``path``, bucketed and sorted by ``key``."""
+    """Store ``df`` as catalog table ``table`` at ``path``, bucketed and sorted by ``key``.
+
+    Rows are dealt to their buckets first, so that each bucket is one file
+    instead of one per task.
+    """
     with measured_broadcasts(df.sparkSession):
-        (df.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
+        (df.repartition(buckets, key).write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
          .option("path", path).saveAsTable(table))
     return df.sparkSession.table(table)
 
@@ -124,13 +129,22 @@ def trigrams(text_col) -> "F.Column":
     return F.when(n >= F.lit(3), F.array_distinct(pieces)).otherwise(F.array())
 
 
-def build_trigram_index(df: DataFrame, text_col: str) -> DataFrame:
-    """One row per (trigram, distinct text), in that order over all files.
+def search_parts(df: DataFrame, id_col: str, text_col: str, parts: int) -> DataFrame:
+    """(id, text, part) in order of the text, to be stored with a folder per ``part``.
+
+    The id takes part in the ranges, so a very common text spreads over several parts.
+    """
+    return (df.select(id_col, text_col).repartitionByRange(parts, text_col, id_col)
+            .sortWithinPartitions(text_col).withColumn("part", F.spark_partition_id()))
+
+
+def build_trigram_index(stored: DataFrame, text_col: str) -> DataFrame:
+    """One row per trigram, distinct text and part of the :func:`search_parts` table, in that order over all files.
 
     The text takes part in the ranges, so a trigram that most texts hold spreads over several tasks.
     """
-    texts = df.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull()).distinct()
-    index = texts.select(F.explode(trigrams("text")).alias("trigram"), "text")
+    texts = stored.select(F.col(text_col).alias("text"), "part").where(F.col("text").isNotNull()).distinct()
+    index = texts.select(F.explode(trigrams("text")).alias("trigram"), "text", "part")
     return index.repartitionByRange("trigram", "text").sortWithinPartitions("trigram", "text")
 
 
@@ -139,19 +153,20 @@ def query_trigrams(text: str) -> list[str]:
     return sorted({text[i:i + 3] for i in range(len(text) - 2)})
 
 
-def trigram_search(df: DataFrame, text_col: str, id_col: str, index: DataFrame,
+def trigram_search(stored: DataFrame, text_col: str, id_col: str, index: DataFrame,
                    text: str) -> DataFrame:
-    """Ids of rows whose text contains ``text``, served by the trigram index."""
+    """Ids of rows whose text contains ``text``, from the parts that the trigram index names."""
+    found = stored.where(F.col(text_col).contains(F.lit(text)))
     if len(text) < 3:
-        return df.where(F.col(text_col).contains(F.lit(text))).select(id_col)
+        return found.select(id_col)
     grams = query_trigrams(text)
-    candidates = (index.where(F.col("trigram").isin(*grams))
-                  .groupBy("text").agg(F.count(F.lit(1)).alias("_hits"))
-                  .where(F.col("_hits") == F.lit(len(grams)))
-                  .where(F.col("text").contains(F.lit(text)))
-                  .select("text"))
-    return df.join(candidates, df[text_col] == candidates["text"], "left_semi").select(id_col)
+    parts = (index.where(F.col("trigram").isin(*grams))
+             .groupBy("text", "part").agg(F.count(F.lit(1)).alias("_hits"))
+             .where((F.col("_hits") == F.lit(len(grams))) & F.col("text").contains(F.lit(text)))
+             .select("part").distinct())
+    # One number per part: broadcast, so that Spark prunes the other parts' folders before it scans.
+    return found.join(F.broadcast(parts), "part", "left_semi").select(id_col)
 
 
 __all__ = ["write_bucketed", "write_bucketed_split", "hot_keys", "bucketed_pair_count", "write_clustered", "clustered_filter",
-           "build_trigram_index", "trigram_search", "trigrams", "query_trigrams", "filter_like"]
+           "search_parts", "build_trigram_index", "trigram_search", "trigrams", "query_trigrams", "filter_like"]

@@ -124,19 +124,23 @@ def replicate_patients(pat: DataFrame, n: int = PATIENT_COPIES,
                            for c in pat.columns])
 
 
-def replicate_encounters(enc: DataFrame, pat: DataFrame, n: int = ENCOUNTER_COPIES,
-                         rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """n copies of every (encounter, matching patient row) pair; orphans dropped.
+def matched_encounters(enc: DataFrame, pat: DataFrame) -> DataFrame:
+    """Each encounter once per patient row that it belongs to; orphans dropped."""
+    keys = pat.select(F.col("id").alias("_pid")).where(F.col("_pid").isNotNull())
+    return enc.join(keys, enc["patient"] == keys["_pid"], "inner").drop("_pid")
+
+
+def copy_encounters(matched: DataFrame, n: int = ENCOUNTER_COPIES, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """n copies of every row of :func:`matched_encounters`, which should be stored: it is read to
+    be counted and again to be copied.
 
     Both the encounter id and the patient id get the copy prefix.
     """
-    keys = pat.select(F.col("id").alias("_pid")).where(F.col("_pid").isNotNull())
-    matched = enc.join(keys, enc["patient"] == keys["_pid"], "inner").drop("_pid")
     spread = _spread(matched, n, matched.count(), rows_per_task)
-    copies = spread.select(F.explode(F.sequence(F.lit(1), F.lit(n))).alias("_copy"), *enc.columns)
+    copies = spread.select(F.explode(F.sequence(F.lit(1), F.lit(n))).alias("_copy"), *matched.columns)
     renamed = {"id": prefix_key("_copy", "id"), "patient": prefix_key("_copy", "patient")}
     return copies.select(*[renamed[c].alias(c) if c in renamed else F.col(c)
-                           for c in enc.columns])
+                           for c in matched.columns])
 
 
 def _order(df: DataFrame, descending: bool = False):

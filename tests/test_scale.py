@@ -49,7 +49,7 @@ def test_replication_and_scaled_reconciliation(spark, sf0001):
     silver = f"WITH {sql._SILVER} "
     rp = scale.replicate_patients(pat, 7, rows_per_task=100)
     assert_same_rows(rp, con.sql(silver + sql._REP_PATIENTS.format(n=7)).fetchall())
-    re = scale.replicate_encounters(enc, pat, 3, rows_per_task=500)
+    re = scale.copy_encounters(scale.matched_encounters(enc, pat), 3, rows_per_task=500)
     assert_same_rows(re, con.sql(silver + sql._REP_ENCOUNTERS.format(n=3)).fetchall())
     recon = scale.join_reconciliation(rp, re)
     assert recon.where("join_type = 'inner'").count() == rp.join(re, rp["id"] == re["patient"]).count()
@@ -92,19 +92,41 @@ def test_sketches_within_bounds(spark, sf001):
             assert got in values and abs(rank(got) - rank(exact_v)) <= 0.01 * n
 
 
-def test_trigram_search_any_text(spark, sf0001):
+def test_trigram_search_any_text(spark, sf0001, tmp_path):
     enc = jobs._silver(spark, sf0001)[1]
     extra = spark.createDataFrame(
         [("x1", "50% off_sale (ação)"), ("x2", "ab"), ("x3", None), ("x4", "Revisão anual")],
         "id string, description string")
     table = enc.select("id", "description").unionByName(extra)
-    index = layout.build_trigram_index(table, "description")
+    layout.search_parts(table, "id", "description", 9).write.partitionBy("part").parquet(str(tmp_path / "parts"))
+    stored = spark.read.parquet(str(tmp_path / "parts"))
+    index = layout.build_trigram_index(stored, "description")
     for text in ["review", "Re", "e", "%", "_", "% off_", "ação", "(", "zzz", "visão an", ""]:
-        got = sorted(r[0] for r in layout.trigram_search(table, "description", "id", index, text).collect())
+        got = sorted(r[0] for r in layout.trigram_search(stored, "description", "id", index, text).collect())
         plain = sorted(r[0] for r in table.where(F.col("description").contains(text)).select("id").collect())
         assert got == plain, text
 
 
+def _files_read(df) -> int:
+    """Files that the scan of a query opens. Spark counts them in the first run only."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    for wrapper, inner in (("AdaptiveSparkPlanExec", "executedPlan"), ("ResultQueryStageExec", "plan")):
+        if plan.getClass().getSimpleName() == wrapper:
+            plan = getattr(plan, inner)()
+    leaves = plan.collectLeaves()
+    scans = [leaves.apply(i).metrics() for i in range(leaves.size())]
+    return sum(m.get("numFiles").get().value() for m in scans if m.contains("numFiles"))
+
+
+def test_trigram_search_opens_only_some_files(spark, sf001):
+    parts, _ = jobs._search_layout(spark, sf001)
+    text = parts.where("description is not null").orderBy(F.length("description").desc()).first()["description"]
+    found, plain = jobs.trigram_search(spark, sf001, text), scale.filter_like(parts, text)
+    assert 0 < _files_read(found) < _files_read(plain)
+    assert sorted(found.collect()) == sorted(plain.collect()) != []
+
+
 def test_trigram_index_reused_until_input_changes(spark, sf0001):
     first = jobs.trigram_index(spark, sf0001).inputFiles()
     second = jobs.trigram_index(spark, sf0001).inputFiles()
@@ -119,6 +141,10 @@ def test_bucketed_join_has_no_exchange(spark, sf0001):
                                       f"{db}.silver_encounters_bucketed", "patient")
     text = main._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in text
+    for table in ("silver_patients", "silver_encounters_bucketed"):
+        files = spark.table(f"{db}.{table}").inputFiles()
+        buckets = {f.rsplit("_", 1)[1] for f in files}
+        assert len(files) == len(buckets) > 1
     # The hot patient's encounters are kept out of the buckets.
     hot = spark.table(f"{db}.silver_encounters_hot")
     assert hot.count() > 0 and hot.select("patient").distinct().count() <= 16
@@ -168,3 +194,13 @@ def test_bulk_csv_round_trip(spark, tmp_path):
     # A quoted "\N" reads back as text; an empty text field is written bare and
     # reads back as empty text.
     assert got[:4] == expected[:4] and got[5] == expected[5]
+
+
+def test_row_count_uses_stored_copies(spark, sf0001):
+    copies = jobs.replicate_encounters(spark, sf0001, 3)
+    jobs.replicate_patients(spark, sf0001, 2)
+    counted = jobs.row_count(spark, sf0001, 2, 3)
+    folder = copies.inputFiles()[0].rsplit("/", 1)[0]
+    assert folder in {f.rsplit("/", 1)[0] for f in counted.inputFiles()}
+    assert dict(map(tuple, counted.collect())) == {
+        "patients_augmentation": 2 * jobs._silver(spark, sf0001)[0].count(), "encounters_augmentation": copies.count()}
