@@ -96,7 +96,8 @@ def is_json_object(value: str) -> Column:
     """Whether the text column ``value`` is exactly one JSON object, with any JSON white space around it.
 
     ``try_parse_json`` reads the first JSON value and ignores what follows it;
-    wrapping the text in [ ] and counting elements rejects trailing content.
+    wrapping the text in [ ] and counting elements rejects trailing content. An
+    object that gives a field twice doesn't say which value holds, so it is rejected too.
     """
     bare = F.btrim(F.col(value), F.lit(" \t\r\n"))
     single = F.json_array_length(F.concat(F.lit("["), F.col(value), F.lit("]"))) == F.lit(1)

@@ -1,7 +1,8 @@
 """Streaming jobs over the log and change topics.
 
-Each ``run_*`` function takes the topic location and an output folder, runs
-its Structured Streaming query (or queries) until everything available has
+Each ``run_*`` function takes a topic and an output folder. The topic is the
+location of message files or any streaming DataFrame with the same columns, such
+as that of ``read_kafka_topic``. The function runs its Structured Streaming query (or queries) until everything available has
 been processed, and returns the sink read back. Checkpoints live next to
 the sinks, so calling a job again resumes where it stopped: new messages are
 processed once, old ones are not repeated. The ``(spark, source_dir)``
@@ -22,12 +23,24 @@ from strata.streaming.topics import (CHANGE_TOPIC_SCHEMA, LOG_TOPIC_SCHEMA, comp
                                      start_file_sink)
 
 
-def _logs(spark: SparkSession, topic: str, max_files: int | None) -> DataFrame:
-    return read_topic_files(spark, topic, LOG_TOPIC_SCHEMA, max_files)
+# Location of message files, or a stream of messages.
+Topic = str | DataFrame
 
 
-def _changes(spark: SparkSession, topic: str, max_files: int | None) -> DataFrame:
-    return read_topic_files(spark, topic, CHANGE_TOPIC_SCHEMA, max_files)
+def _messages(spark: SparkSession, topic: Topic, schema: str, max_files: int | None) -> DataFrame:
+    if isinstance(topic, str):
+        return read_topic_files(spark, topic, schema, max_files)
+    if not topic.isStreaming:
+        raise ValueError("the topic must be a location or a streaming DataFrame")
+    return topic.select(*[F.col(name.split()[0]) for name in schema.split(", ")])
+
+
+def _logs(spark: SparkSession, topic: Topic, max_files: int | None) -> DataFrame:
+    return _messages(spark, topic, LOG_TOPIC_SCHEMA, max_files)
+
+
+def _changes(spark: SparkSession, topic: Topic, max_files: int | None) -> DataFrame:
+    return _messages(spark, topic, CHANGE_TOPIC_SCHEMA, max_files)
 
 
 def _out(spark: SparkSession, source_dir: str, job: str) -> str:
@@ -42,7 +55,7 @@ def _read_sink(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- logs
 
-def run_log_decode(spark: SparkSession, topic: str, out: str,
+def run_log_decode(spark: SparkSession, topic: Topic, out: str,
                    max_files: int | None = None) -> DataFrame:
     """Decoded records to ``out/records``; malformed messages to ``out/quarantine``."""
     messages = _logs(spark, topic, max_files)
@@ -54,30 +67,30 @@ def run_log_decode(spark: SparkSession, topic: str, out: str,
     return _read_sink(spark, f"{out}/records", records)
 
 
-def run_log_alerts(spark: SparkSession, topic: str, out: str,
+def run_log_alerts(spark: SparkSession, topic: Topic, out: str,
                    max_files: int | None = None, name: str | None = None):
     """Start the monitoring consumer: every valid record labelled ALERTA or OK."""
     return start_file_sink(_alerts_frame(spark, topic, max_files), f"{out}/alerts",
                            f"{out}/_chk_alerts", name)
 
 
-def _alerts_frame(spark: SparkSession, topic: str, max_files: int | None) -> DataFrame:
+def _alerts_frame(spark: SparkSession, topic: Topic, max_files: int | None) -> DataFrame:
     return logs.label_alerts(logs.decode_logs(_logs(spark, topic, max_files)))
 
 
-def _raw_frame(spark: SparkSession, topic: str, max_files: int | None) -> DataFrame:
+def _raw_frame(spark: SparkSession, topic: Topic, max_files: int | None) -> DataFrame:
     return _logs(spark, topic, max_files).select("kafka_partition", "kafka_offset",
                                                  "kafka_time", "value")
 
 
-def run_critical_errors(spark: SparkSession, topic: str, out: str,
+def run_critical_errors(spark: SparkSession, topic: Topic, out: str,
                         max_files: int | None = None) -> DataFrame:
     errors = logs.critical_errors(logs.decode_logs(_logs(spark, topic, max_files)))
     drain(start_file_sink(errors, f"{out}/errors", f"{out}/_chk_errors"))
     return _read_sink(spark, f"{out}/errors", errors)
 
 
-def run_archive_parsed(spark: SparkSession, topic: str, out: str,
+def run_archive_parsed(spark: SparkSession, topic: Topic, out: str,
                        max_files: int | None = None) -> DataFrame:
     """Decoded logs partitioned by arrival date; malformed ones set aside."""
     messages = _logs(spark, topic, max_files)
@@ -92,14 +105,14 @@ def run_archive_parsed(spark: SparkSession, topic: str, out: str,
         "event_time", "archive_date")
 
 
-def run_archive_raw(spark: SparkSession, topic: str, out: str,
+def run_archive_raw(spark: SparkSession, topic: Topic, out: str,
                     max_files: int | None = None, name: str | None = None):
     """Start the archive consumer: every message stored untouched."""
     return start_file_sink(_raw_frame(spark, topic, max_files), f"{out}/raw",
                            f"{out}/_chk_raw", name)
 
 
-def run_fan_out(spark: SparkSession, topic: str, out: str,
+def run_fan_out(spark: SparkSession, topic: Topic, out: str,
                 max_files: int | None = None) -> DataFrame:
     """Monitoring and archiving side by side, each with its own checkpoint."""
     monitoring = run_log_alerts(spark, topic, f"{out}/monitoring", max_files)
@@ -113,7 +126,7 @@ def run_fan_out(spark: SparkSession, topic: str, out: str,
                                             F.col("count").alias("messages"))
 
 
-def run_publish(spark: SparkSession, topic: str, out: str,
+def run_publish(spark: SparkSession, topic: Topic, out: str,
                 max_files: int | None = None) -> DataFrame:
     """Publish decoded records as unkeyed JSON to the folder ``out/topic``.
 
@@ -124,7 +137,7 @@ def run_publish(spark: SparkSession, topic: str, out: str,
     return _read_sink(spark, f"{out}/topic", published).select("value")
 
 
-def run_alerts_per_minute(spark: SparkSession, topic: str, out: str,
+def run_alerts_per_minute(spark: SparkSession, topic: Topic, out: str,
                           max_files: int | None = None, compact_after: int = 50) -> DataFrame:
     """Per-api, per-minute counts kept in the streaming state store.
 
@@ -141,21 +154,21 @@ def run_alerts_per_minute(spark: SparkSession, topic: str, out: str,
 
 # ---------------------------------------------------------------- change capture
 
-def run_cdc_unwrap(spark: SparkSession, topic: str, out: str,
+def run_cdc_unwrap(spark: SparkSession, topic: Topic, out: str,
                    max_files: int | None = None) -> DataFrame:
     changes = cdc.unwrap_changes(_changes(spark, topic, max_files))
     drain(start_file_sink(changes, f"{out}/changes", f"{out}/_chk_changes"))
     return _read_sink(spark, f"{out}/changes", changes)
 
 
-def run_cdc_audit(spark: SparkSession, topic: str, out: str,
+def run_cdc_audit(spark: SparkSession, topic: Topic, out: str,
                   max_files: int | None = None) -> DataFrame:
-    audit = cdc.audit_rows(cdc.unwrap_changes(_changes(spark, topic, max_files)))
+    audit = cdc.audit_rows(cdc.unwrap_changes(_changes(spark, topic, max_files), with_json=True))
     drain(start_file_sink(audit, f"{out}/audit", f"{out}/_chk_audit"))
     return _read_sink(spark, f"{out}/audit", audit)
 
 
-def run_current_state(spark: SparkSession, topic: str, out: str,
+def run_current_state(spark: SparkSession, topic: Topic, out: str,
                       max_files: int | None = None, compact_after: int = 50) -> DataFrame:
     """Keep the latest change per flight-event id in the streaming state store.
 

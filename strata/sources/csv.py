@@ -27,26 +27,40 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = False,
                   infer_types: bool = False) -> DataFrame:
     """Header CSV with names trimmed and lower-cased and null tokens mapped to NULL.
 
-    Columns are text unless ``infer_types`` is set; inference reads the data
-    an extra time and guesses per file, so casting by name afterwards
-    (:func:`cast_by_name`) is the steadier choice for production loads.
-    Quoted line breaks need ``multiline``, which stops Spark from splitting
-    a file across tasks, so it is opt-in.
+    Columns are text unless ``infer_types`` is set (see :func:`inferred_types`);
+    this reads the data an extra time, so casting by name (:func:`cast_by_name`)
+    is the cheaper choice where types are known. Quoted line breaks need
+    ``multiline``, which stops Spark from splitting a file across tasks, so it
+    is opt-in.
     """
-    reader = (spark.read.option("header", True).option("escape", '"')
-              .option("multiLine", multiline))
-    if infer_types:
-        reader = reader.option("inferSchema", True).option("nullValue", "")
-        raw = reader.csv(path)
-    else:
-        raw = reader.option("inferSchema", False).csv(path)
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", multiline)
+           .option("inferSchema", False).csv(path))
     names = [c.strip().lower() for c in raw.columns]
     if len(set(names)) != len(names):
         raise ValueError(f"column names collide after normalising: {raw.columns}")
-    renamed = raw.toDF(*names)
-    text_cols = {f.name for f in renamed.schema.fields if isinstance(f.dataType, T.StringType)}
-    return renamed.select(*[F.when(F.col(c).isin(*NULL_TOKENS), F.lit(None)).otherwise(F.col(c))
-                            .alias(c) if c in text_cols else F.col(c) for c in names])
+    text = raw.toDF(*names).select(*[F.when(~F.col(c).isin(*NULL_TOKENS), F.col(c)).alias(c) for c in names])
+    return cast_by_name(text, inferred_types(text)) if infer_types else text
+
+
+# Types that text is tried as, in this order, and the form it must have besides being castable.
+# Whole numbers too long for a bigint stay text: as doubles, different ids could become equal.
+INFERRED = [("int", r"^\s*[+-]?\d+\s*$"), ("bigint", r"^\s*[+-]?\d+\s*$"), ("double", r"^(?!\s*[+-]?\d{16,}\s*$)"),
+            ("boolean", r"(?i)^(true|false)$"), ("date", r"^\d{4}-\d\d-\d\d$"), ("timestamp", r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d")]
+
+
+def inferred_types(text: DataFrame) -> dict[str, str]:
+    """The first type of ``INFERRED`` that holds all values of each text column; others are left out.
+
+    Whether a type fits is a conjunction over the rows, so tasks decide it for
+    their rows and only one row of answers is merged. Nulls fit every type, and
+    a column without values stays text, whatever the order of files is.
+    """
+    columns = text.columns
+    fits = [F.bool_and(F.when(F.col(c).isNotNull(), F.col(c).rlike(form) & F.col(c).try_cast(kind).isNotNull()))
+            for c in columns for kind, form in INFERRED]
+    answers = iter(text.agg(*[f.alias(f"_{i}") for i, f in enumerate(fits)]).first() if columns else [])
+    chosen = {c: next((kind for kind, fit in [(kind, next(answers)) for kind, _ in INFERRED] if fit), None) for c in columns}
+    return {c: kind for c, kind in chosen.items() if kind}
 
 
 def cast_by_name(df: DataFrame, types: dict[str, str]) -> DataFrame:

@@ -38,34 +38,41 @@ def _image(payload: Column, name: str) -> Column:
     return F.when(present, F.struct(*fields))
 
 
-def unwrap_changes(messages: DataFrame) -> DataFrame:
-    """One row per usable change message: op, images, source fields and lsn."""
+def unwrap_changes(messages: DataFrame, with_json: bool = False) -> DataFrame:
+    """One row per usable change message: op, images, source fields and lsn.
+
+    ``with_json`` adds ``before_json``, the before image with exactly the fields
+    that were sent, nulls included; the struct can't tell an absent field from a null one.
+    """
     parsed = messages.where(F.col("value").isNotNull()).withColumn("_v", F.try_parse_json("value"))
     v = F.col("_v")
     payload = F.variant_get(v, "$.payload", "variant")
     usable = (is_json_object("value")
               & _is_object(payload) & ~_is_empty_object(payload))
     source = F.variant_get(payload, "$.source", "variant")
+    before_json = F.when(F.col("before").isNotNull(), F.to_json(F.variant_get(payload, "$.before", "variant")))
+    sent = [before_json.alias("before_json")] if with_json else []
     return (parsed.where(F.coalesce(usable, F.lit(False)))
+            .withColumn("before", _image(payload, "before"))
             .select("kafka_partition", "kafka_offset",
                     F.try_variant_get(payload, "$.op", "string").alias("op"),
-                    _image(payload, "before").alias("before"),
+                    "before",
                     _image(payload, "after").alias("after"),
                     F.try_variant_get(source, "$.connector", "string").alias("source_connector"),
                     F.try_variant_get(source, "$.db", "string").alias("source_db"),
                     F.try_variant_get(source, "$.schema", "string").alias("source_schema"),
                     F.try_variant_get(source, "$.table", "string").alias("source_table"),
-                    F.try_variant_get(source, "$.lsn", "bigint").alias("lsn")))
+                    F.try_variant_get(source, "$.lsn", "bigint").alias("lsn"), *sent))
 
 
 def audit_rows(changes: DataFrame) -> DataFrame:
-    """One readable audit row per change."""
+    """One readable audit row per change of :func:`unwrap_changes` with ``before_json``."""
     after = F.col("after")
     event_ts = F.when(after.isNotNull(), format_epoch_micros(after["timestamp"], "N/A"))
     return changes.select(
         "kafka_partition", "kafka_offset",
         cdc_operation_label("op").alias("operacao"),
-        F.when(F.col("before").isNotNull(), F.to_json("before")).alias("before_json"),
+        "before_json",
         after["voo_id"].alias("voo_id"),
         after["evento"].alias("evento"),
         event_ts.alias("evento_timestamp"),

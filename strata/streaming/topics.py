@@ -92,19 +92,24 @@ def start_delta_sink(df: DataFrame, path: str, checkpoint: str):
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def _committed(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, str]]:
-    """(id, attempt folder) of ``<prefix>=<id>`` folders under ``path`` that
-    hold a committed attempt, by id."""
-    out = []
-    for name in list_children(spark, path):
-        if not name.startswith(prefix + "="):
-            continue
-        folder = f"{path}/{name}"
-        for attempt in list_children(spark, folder):
-            if path_exists(spark, f"{folder}/{attempt}/_SUCCESS"):
-                out.append((int(name.split("=", 1)[1]), f"{folder}/{attempt}"))
-                break
-    return sorted(out)
+def _attempt(spark: SparkSession, folder: str) -> str | None:
+    """A committed attempt in a batch's or base's folder."""
+    return next((f"{folder}/{a}" for a in list_children(spark, folder)
+                 if path_exists(spark, f"{folder}/{a}/_SUCCESS")), None)
+
+
+def _committed(spark: SparkSession, path: str) -> tuple[tuple[int, str] | None, list[tuple[int, str]]]:
+    """(id, attempt folder) of the newest committed base, if any, and of the committed batches after it.
+
+    Only these folders are looked into; older ones cost no request, however many there are.
+    """
+    names = list_children(spark, path)
+    number = lambda name: int(name.split("=", 1)[1])
+    bases = ((number(n), _attempt(spark, f"{path}/{n}")) for n in reversed(names) if n.startswith("base="))
+    base = next((b for b in bases if b[1]), None)
+    newer = [n for n in names if n.startswith("batch=") and (base is None or number(n) > base[0])]
+    batches = ((number(n), _attempt(spark, f"{path}/{n}")) for n in newer)
+    return base, [b for b in batches if b[1]]
 
 
 def read_latest(spark: SparkSession, path: str, keys: list[str], schema) -> DataFrame:
@@ -114,10 +119,8 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], schema) -> Data
     A base written by :func:`compact_deltas` at batch ``b`` holds the newest
     row of every key up to batch ``b``, so only deltas after ``b`` are read.
     """
-    bases = _committed(spark, path, "base")
-    since = bases[-1][0] if bases else -1
-    folders = ([bases[-1][1]] if bases else []) + \
-        [f for b, f in _committed(spark, path, "batch") if b > since]
+    base, batches = _committed(spark, path)
+    folders = [folder for _, folder in ([base] if base else []) + batches]
     if not folders:
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(schema).parquet(*folders)
@@ -138,9 +141,7 @@ def compact_deltas(spark: SparkSession, path: str, keys: list[str], schema,
     number of batches. Earlier folders are left in place for the owner's
     retention policy. Returns whether a base was written.
     """
-    bases = _committed(spark, path, "base")
-    since = bases[-1][0] if bases else -1
-    newer = [b for b, _ in _committed(spark, path, "batch") if b > since]
+    newer = [b for b, _ in _committed(spark, path)[1]]
     if len(newer) < min_deltas:
         return False
     latest = read_latest(spark, path, keys, schema)

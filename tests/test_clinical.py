@@ -194,3 +194,20 @@ def test_csv_reader_infers_types_on_request(spark, tmp_path):
     assert [tuple(r) for r in inferred.orderBy("id").collect()] == [(1, 2.5, None), (2, None, "ok")]
     typed = cast_by_name(read_csv_text(spark, str(path)), {"id": "bigint", "cost": "double"})
     assert [tuple(r) for r in typed.orderBy("id").collect()] == [(1, 2.5, None), (2, None, "ok")]
+
+
+def test_csv_types_ignore_null_tokens_and_file_order(spark, tmp_path):
+    from strata.sources.csv import read_csv_text
+    # Made-up values; each file alone would suggest other types.
+    head = "n,x,flag,day,at,long,none,mixed\n"
+    first = "1,1,true,2025-01-02,2025-01-02 03:04:05,12345678901234567890,NA,7\n"
+    second = "NA,2.5,N/A,NULL,,12345678901234567891,,seven\n"
+    expected = {"n": "int", "x": "double", "flag": "boolean", "day": "date", "at": "timestamp", "long": "string",
+                "none": "string", "mixed": "string"}
+    for name, files in (("a", (first, second)), ("b", (second, first))):
+        (tmp_path / name).mkdir()
+        for i, rows in enumerate(files):
+            (tmp_path / name / f"{i}.csv").write_text(head + rows)
+        df = read_csv_text(spark, str(tmp_path / name), infer_types=True)
+        assert dict(df.dtypes) == expected
+        assert sorted(r.n or 0 for r in df.collect()) == [0, 1]

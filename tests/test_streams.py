@@ -167,7 +167,7 @@ def test_cdc_skips_tombstones_and_empty_payloads(spark):
     changes = cdc.unwrap_changes(df)
     rows = {r["kafka_offset"]: r for r in changes.collect()}
     assert sorted(rows) == [5, 6, 7]
-    audit = {r["kafka_offset"]: r for r in cdc.audit_rows(changes).collect()}
+    audit = {r["kafka_offset"]: r for r in cdc.audit_rows(cdc.unwrap_changes(df, with_json=True)).collect()}
     assert audit[5]["operacao"] == "Desconhecida" and audit[5]["tabela"] == "s.t"
     assert audit[6]["voo_id"] is None and audit[6]["evento_timestamp"] is None
     assert json.loads(audit[6]["before_json"]) == {"id": 7}
@@ -195,3 +195,28 @@ def test_load_defaults_fill_omitted_and_reject_explicit_null(spark):
     assert rows[2]["outcome"] == "loaded" and rows[2]["timestamp"] == loaded_at
     assert rows[2]["timestamp_source"] == "default"
     assert rows[3]["outcome"] == "rejected" and rows[3]["reason"] == "timestamp is null"
+
+
+def test_audit_keeps_null_fields_of_the_image(spark):
+    # Made-up change whose before image has a null field, a nested value and lacks another field.
+    image = {"id": 7, "observacoes": None, "extra": [1, {"a": None}]}
+    value = json.dumps({"payload": {"op": "d", "before": image, "after": None}})
+    df = spark.createDataFrame([(0, 1, None, "k", value)], "kafka_partition int, kafka_offset bigint, "
+                               "kafka_time timestamp, key string, value string")
+    row = cdc.audit_rows(cdc.unwrap_changes(df, with_json=True)).first()
+    assert json.loads(row["before_json"]) == image
+
+
+def test_jobs_take_any_stream(spark, sf0001, tmp_path):
+    topic = f"{sf0001}/log_messages.parquet"
+    expected = jobs.run_log_decode(spark, topic, str(tmp_path / "files"))
+    spark.read.parquet(topic).write.json(str(tmp_path / "json"))
+    schema = "value string, extra int, kafka_time timestamp, kafka_offset bigint, kafka_partition int"
+    stream = spark.readStream.schema(schema).json(str(tmp_path / "json"))
+    decoded = jobs.run_log_decode(spark, stream, str(tmp_path / "stream"))
+    assert sorted(map(tuple, decoded.select(*expected.columns).collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    per_minute = [jobs.run_alerts_per_minute(spark, source, str(tmp_path / name)).count()
+                  for source, name in ((topic, "a"), (stream, "b"))]
+    assert per_minute[0] == per_minute[1] > 0
+    with pytest.raises(ValueError):
+        jobs.run_log_decode(spark, spark.read.parquet(topic), str(tmp_path / "batch"))
