@@ -10,16 +10,17 @@ repeated rows give repeated results; a column with the name of the result is ref
 
 from __future__ import annotations
 
+import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm.tables import text_of
+from strata.llm.tables import once_per_worker, text_of
 
 ID_BYTES = 4
 # Characters of text encoded together.
@@ -46,7 +47,7 @@ class WordIds(dict):
         new = [w for w in set().union(*words) if w not in self]
         coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
         for word, ids in zip(new, coded):
-            self[word] = np.array(ids.ids, "<u4").tobytes()
+            self[word] = array("I", ids.ids).tobytes()
             self.size += len(word) + len(self[word]) + ENTRY_BYTES
         return [b"".join(map(self.__getitem__, w)) + last for w in words]
 
@@ -64,11 +65,12 @@ def encode_words(docs: DataFrame, tokenizer_path: str, text_col: str = "text", i
     if not drops_white_space(spec):
         raise ValueError(f"{tokenizer_path} keeps white space")
     shared = docs.sparkSession.sparkContext.broadcast(spec)
+    key = f"words-{hashlib.sha256(spec.encode()).hexdigest()}"
     last = end_id.to_bytes(ID_BYTES, "little")
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = WordIds(shared.value)
+        known = once_per_worker(key, lambda: WordIds(shared.value))
         for texts in batches:
             coded, portion, chars = [], [], 0
             for text in texts:
