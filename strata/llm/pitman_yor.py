@@ -16,21 +16,52 @@ SWEEPS, BURN_IN = 8, 3
 SEED = 5
 
 
+# Arrivals that are drawn one after the other; later ones, which rarely open a table, are skipped over.
+ONE_BY_ONE = 64
+
+
+def log_gamma(x: np.ndarray) -> np.ndarray:
+    """Logarithm of the gamma function for positive numbers, by Stirling's series from x + 8 on."""
+    y = x + 8
+    series = (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5)
+    return series - sum(np.log(x + i) for i in range(8))
+
+
+def next_opening(room: np.ndarray, weight: np.ndarray, most: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Which of the coming arrivals is the first to open a table; more than ``most`` if none of these is.
+
+    The chance that k arrivals in a row join old tables is a product of
+    (room + i) / (room + i + weight), hence a ratio of gamma functions. It falls
+    with k, so the arrival is found by bisection against one random number.
+    """
+    least = np.log(1 - rng.random(len(room)))
+    start = log_gamma(room + weight) - log_gamma(room)
+    low, high = np.zeros(len(room)), most + 1.0
+    while (high - low > 1).any():
+        k = np.floor((low + high) / 2)
+        joined = start + log_gamma(room + k) - log_gamma(room + k + weight) > least
+        low, high = np.where(joined, k, low), np.where(joined | (high - low <= 1), high, k)
+    return high
+
+
 def seat(customers: np.ndarray, opening: np.ndarray | float, rng: np.random.Generator) -> np.ndarray:
     """Tables after the ``customers`` of each kind have come one by one.
 
     With t tables, the next of n seated customers opens a table with weight
-    ``opening`` against n - DISCOUNT * t. Between two new tables the chance
-    falls smoothly, so the arrival that opens the next one is drawn directly.
+    ``opening`` against n - DISCOUNT * t.
     """
     tables = np.minimum(customers, 1).astype(np.float64)
+    weights = np.broadcast_to(opening, customers.shape)
     active = np.flatnonzero(customers > 1)
-    weight = np.maximum(np.broadcast_to(opening, customers.shape)[active], 1e-300)
-    at = np.ones(len(active))
+    for seated in range(1, ONE_BY_ONE):
+        weight = weights[active]
+        tables[active] += rng.random(len(active)) * (weight + seated - DISCOUNT * tables[active]) < weight
+        active = active[customers[active] > seated + 1]
+    at = np.full(len(active), float(ONE_BY_ONE))
     while len(active):
-        room = at - DISCOUNT * tables[active]
-        at = at + (room + weight) * np.expm1(np.minimum(rng.exponential(size=len(active)) / weight, 600)) + 1
-        seated = at <= customers[active]
-        active, at, weight = active[seated], at[seated], weight[seated]
+        left = customers[active] - at
+        step = next_opening(at - DISCOUNT * tables[active], weights[active], left, rng)
+        opened = step <= left
+        active, at = active[opened], (at + step)[opened]
         tables[active] += 1
     return tables
