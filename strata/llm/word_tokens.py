@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -29,6 +30,10 @@ CHARS_AT_ONCE = 2_000_000
 REMEMBERED_BYTES = 128 * 2**20
 ENTRY_BYTES = 200
 
+# Punctuation that ends a word. A tokenizer never joins it with a letter or digit before it, so it is encoded apart
+# and the word is known with and without it.
+CLOSING = re.compile(rb"(?<=[A-Za-z0-9])([.,;:!?&*#]+)(?=[\t-\r ]|$)")
+
 
 class WordIds(dict):
     """Ids, as bytes, by word."""
@@ -40,7 +45,7 @@ class WordIds(dict):
 
     def encode(self, texts: list[str], last: bytes) -> list[bytes]:
         """The ids of each text, followed by ``last``."""
-        words = [text.encode().split() for text in texts]
+        words = [CLOSING.sub(rb" \1", text.encode()).split() for text in texts]
         if self.size > REMEMBERED_BYTES:
             self.clear()
             self.size = 0
@@ -63,7 +68,7 @@ def encode_words(docs: DataFrame, tokenizer_path: str, text_col: str = "text", i
     with open(tokenizer_path, encoding="utf-8") as file:
         spec = file.read()
     if not drops_white_space(spec):
-        raise ValueError(f"{tokenizer_path} keeps white space")
+        raise ValueError(f"{tokenizer_path} keeps white space or joins words with punctuation")
     shared = docs.sparkSession.sparkContext.broadcast(spec)
     key = f"words-{hashlib.sha256(spec.encode()).hexdigest()}"
     last = end_id.to_bytes(ID_BYTES, "little")
@@ -85,10 +90,10 @@ def encode_words(docs: DataFrame, tokenizer_path: str, text_col: str = "text", i
 
 
 def drops_white_space(spec: str) -> bool:
-    """Whether words have the same ids whatever white space stands around them."""
+    """Whether words have the same ids whatever white space stands around them, and closing punctuation its own."""
     tokenizer = Tokenizer.from_str(spec)
     ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-    return ids(" a \n\t b ") == ids("a") + ids("b")
+    return ids(" a \n\t b1.,&&& ") == ids("a") + ids("b1") + ids(".,&&&")
 
 
 def cut_pieces(docs: DataFrame, max_tokens: int, ids_col: str = "ids") -> DataFrame:

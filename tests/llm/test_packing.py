@@ -64,7 +64,8 @@ def test_packing_in_lanes(spark, lengths):
 
 def test_ids_of_whole_texts(make_docs):
     # Made-up texts with special strings, contractions and combining marks around white space.
-    texts = ODD_TEXTS + ["x<|endoftext|>y <|startoftext|>", "DON'T  stop\x0b now\x1c12 ́é", "ΟΔΟΣ ΑΣ", words(9, 4000)]
+    texts = ODD_TEXTS + ["x<|endoftext|>y <|startoftext|>", "DON'T  stop\x0b now\x1c12 ́é", "ΟΔΟΣ ΑΣ", words(9, 4000),
+                         "end. so, a1!? x.' it's. '. é. q&&&\u0301 end.\n", "z.<|endoftext|>. t.\xa0u ... 5,5, w.\u200b"]
     library = Tokenizer.from_file(VOCABULARY)
     expected = {i: library.encode(t or "", add_special_tokens=False).ids + [0] for i, t in enumerate(texts, 1)}
     pieces = cut_pieces(encode_words(make_docs(texts), VOCABULARY), 500)
