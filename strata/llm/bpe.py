@@ -27,7 +27,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.tables import once_per_worker, text_of
+from strata.llm.tables import once_per_worker, return_memory, text_of
 from strata.llm.token_counts import SPLIT_PATTERN
 
 # Characters of texts that are encoded together, and of pre-tokens that a worker remembers.
@@ -206,6 +206,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text") -> Da
             ids = encoder().encode(portion)
             offsets = np.cumsum([0, *map(len, ids)]) // 4
             yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+            return_memory()
 
     return docs.withColumn("token_ids", token_ids(text_of(text_col)))
 

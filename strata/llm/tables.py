@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,6 +90,16 @@ def most_frequent(counts: DataFrame, limit: int) -> Column:
     return power >= least
 
 
+def return_memory() -> None:
+    """Give the memory that a worker has freed back to the system; allocators keep it otherwise.
+
+    A worker waits for its next task beside those of other operators, so what
+    it holds meanwhile counts against the executor.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 _worker_state: dict[str, Any] = {}
 
 
@@ -100,5 +111,6 @@ def once_per_worker(key: str, make: Callable[[], Any]) -> Any:
     """
     if key not in _worker_state:
         _worker_state.clear()
+        return_memory()
         _worker_state[key] = make()
     return _worker_state[key]

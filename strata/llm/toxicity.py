@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.labelled import training_texts
-from strata.llm.tables import once_per_worker, text_of
+from strata.llm.tables import once_per_worker, return_memory, text_of
 from strata.llm.toxicity_model import Scorer, fit
 
 THRESHOLD = 0.5
@@ -44,5 +44,6 @@ def score_toxicity(docs: DataFrame, model: dict[str, np.ndarray] | None, text_co
         for texts in batches:
             parts = [scorer.scores(texts[i:i + TEXTS_AT_ONCE].tolist()) for i in range(0, len(texts), TEXTS_AT_ONCE)]
             yield pd.Series(np.concatenate(parts) if parts else [], dtype=float)
+            return_memory()
 
     return docs.withColumn("score", score(text_of(text_col)))
