@@ -31,15 +31,13 @@ ORACLE = [
     ("distinct_payment_methods", sql.DISTINCT_VALUES_SQL),
     ("appointment_enrich", sql.APPOINTMENT_ENRICH_SQL),
     ("fato_consulta", sql.FATO_CONSULTA_SQL),
-    ("revenue_by_year_normalized", sql.REVENUE_BY_YEAR_NORMALIZED_SQL),
     ("revenue_by_payment_method", sql.REVENUE_BY_PAYMENT_METHOD_SQL),
-    ("revenue_detail_normalized", sql.REVENUE_DETAIL_NORMALIZED_SQL),
     ("revenue_report_materialize", sql.REVENUE_REPORT_MATERIALIZE_SQL),
     ("appointments_star_build", sql.APPOINTMENTS_STAR_BUILD_SQL),
     ("appointments_constraint_violations", sql.APPOINTMENTS_CONSTRAINT_VIOLATIONS_SQL),
 ]
 SORTED = {"revenue_by_year_star", "revenue_by_payment_method", "revenue_detail_star",
-          "revenue_by_year_normalized", "revenue_detail_normalized", "revenue_report_materialize"}
+          "revenue_report_materialize"}
 
 
 @pytest.mark.parametrize("name,query", ORACLE, ids=[n for n, _ in ORACLE])
@@ -215,3 +213,25 @@ def test_ages_follow_the_given_day(spark, sf0001):
     assert early.keys() == late.keys() and early != late
     fact = jobs.fato_consulta(spark, sf0001, dt.date(2040, 1, 1))
     assert fact.count() == spark.read.parquet(f"{sf0001}/consulta.parquet").count()
+
+
+def test_normalized_reports_on_hand_made_rows(spark):
+    day = dt.date
+    consulta = spark.createDataFrame(
+        [(1, 1, 1, 1, day(2024, 3, 5), "realizada"), (2, 1, 1, 1, day(2024, 3, 9), "agendada"),
+         (3, 2, 1, 2, day(2025, 1, 2), "realizada"), (4, 1, 2, 1, day(2024, 3, 5), "cancelada"),
+         (5, 1, 2, 1, day(2024, 3, 6), None), (6, 1, None, 1, day(2024, 3, 6), "realizada"),
+         (7, 1, 2, 1, None, "realizada"), (8, 1, 2, 1, day(2024, 4, 1), "realizada")],
+        "id long, paciente_id long, medico_id long, clinica_id long, data_consulta date, status string")
+    medico = spark.createDataFrame([(1, "Cardio"), (2, None)], "id long, especialidade string")
+    paciente = spark.createDataFrame([(1, day(2020, 1, 1)), (2, day(1940, 1, 1))], "id long, nascimento date")
+    clinica = spark.createDataFrame([(1, "SP"), (2, "BA")], "id long, estado string")
+    # The last appointment has no bill.
+    bills = spark.createDataFrame([(i, float(10**i)) for i in range(1, 8)], "consulta_id long, valor_pago double") \
+        .withColumn("valor_pago", F.col("valor_pago").cast("decimal(10,2)"))
+    by_year = appointments.revenue_by_year_normalized(consulta, medico, bills).collect()
+    assert [tuple(r) for r in by_year] == [("Cardio", 2024, 110), ("Cardio", 2025, 1000), (None, None, 10**7)]
+    detail = appointments.revenue_detail_normalized(consulta, medico, paciente, clinica, bills, day(2025, 10, 1)).collect()
+    assert [tuple(r) for r in detail] == [
+        ("Cardio", "0-12", "Sudeste", 2024, 3, 10), ("Cardio", "75+", "Nordeste", 2025, 1, 1000),
+        (None, "0-12", "Sudeste", None, None, 10**7)]
