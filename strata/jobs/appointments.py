@@ -157,6 +157,11 @@ def appointment_enrich(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.appointment_enrich(s.consulta, s.agenda, s.faturamento)
 
 
+def billing_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _Silver(spark, source_dir)
+    return A.billing_reconciliation(s.consulta, s.faturamento)
+
+
 def _star(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF
           ) -> tuple[_Silver, dict[str, DataFrame], DataFrame]:
     """Silver tables plus the stored dimensions and fact for the current input.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import DEFAULT_AS_OF
 from strata.operators import quality
-from strata.plans import clinical
+from strata.plans import care, clinical
 from strata.session import run_concurrently
 from strata.sources.csv import read_csv_text
 from strata.sources.tables import Warehouse, path_exists, read_table
@@ -58,6 +58,23 @@ def gold_condition_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return clinical.gold_condition_summary(silver_conditions(spark, source_dir))
 
 
+def inpatient_readmissions(spark: SparkSession, source_dir: str, days: int = care.READMISSION_DAYS) -> DataFrame:
+    return care.inpatient_readmissions(silver_encounters(spark, source_dir), days)
+
+
+def condition_first_year_cost(spark: SparkSession, source_dir: str, days: int = care.FOLLOW_UP_DAYS) -> DataFrame:
+    return care.condition_first_year_cost(silver_conditions(spark, source_dir),
+                                          silver_encounters(spark, source_dir), days)
+
+
+def condition_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return care.condition_pairs(silver_conditions(spark, source_dir))
+
+
+def encounter_peak_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return care.encounter_peak_load(silver_encounters(spark, source_dir))
+
+
 def clinical_table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return clinical.table_profile({n: read_table(spark, source_dir, n) for n in CLINICAL_INPUTS})
 

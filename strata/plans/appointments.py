@@ -351,3 +351,17 @@ def wait_time_quantiles(fact: DataFrame, d_medico: DataFrame, accuracy: int = 10
         F.percentile_approx("tempo_espera_min", 0.5, accuracy).cast("double").alias("p50_wait_min"),
         F.percentile_approx("tempo_espera_min", 0.9, accuracy).cast("double").alias("p90_wait_min"),
     )
+
+
+def billing_reconciliation(consulta: DataFrame, faturamento: DataFrame) -> DataFrame:
+    """Every appointment and every bill once, with what is missing or how the amounts differ.
+
+    Both sides have one row per appointment, so a full outer join on its id has no hot key.
+    """
+    c = consulta.select(F.col("id").alias("consulta_id"), "status", "valor", F.lit(True).alias("_agreed"))
+    b = faturamento.select("consulta_id", "valor_pago", F.lit(True).alias("_billed"))
+    gap = (F.col("valor") - F.col("valor_pago")).cast("decimal(11,2)")
+    finding = (F.when(F.col("_agreed").isNull(), "sem_consulta").when(F.col("_billed").isNull(), "sem_fatura")
+               .when(gap.isNull(), "indefinida").when(gap > 0, "parcial").when(gap == 0, "quitada").otherwise("a_maior"))
+    return c.join(b, "consulta_id", "full").select("consulta_id", "status", "valor", "valor_pago",
+                                                   gap.alias("diferenca"), finding.alias("situacao"))

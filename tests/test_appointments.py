@@ -30,6 +30,7 @@ ORACLE = [
     ("date_bounds", sql.DATE_BOUNDS_SQL),
     ("distinct_payment_methods", sql.DISTINCT_VALUES_SQL),
     ("appointment_enrich", sql.APPOINTMENT_ENRICH_SQL),
+    ("billing_reconciliation", sql.BILLING_RECONCILIATION_SQL),
     ("fato_consulta", sql.FATO_CONSULTA_SQL),
     ("revenue_by_payment_method", sql.REVENUE_BY_PAYMENT_METHOD_SQL),
     ("revenue_report_materialize", sql.REVENUE_REPORT_MATERIALIZE_SQL),
