@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from strata.functions.dates import DEFAULT_AS_OF
 from strata.functions.domain import ALLOWED_FORMA_PAGAMENTO, ALLOWED_SEXO, ALLOWED_STATUS
 from strata.operators import constraints as C
+from strata.operators.history import add_versions, merge_load
 from strata.operators.keys import Numbered
 from strata.plans import appointments as A
 from strata.session import run_concurrently
+from strata.sources.records import read_records, typed_records
 from strata.sources.tables import Warehouse, input_version, read_table, source_path
 
 TABLES = ["paciente", "medico", "clinica", "consulta", "agenda", "faturamento"]
@@ -324,3 +326,51 @@ def load_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> D
 
 def appointments_bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_bronze(spark, source_dir, Warehouse.for_source(spark, source_dir))
+
+
+def load_csv_export(spark: SparkSession, path: str, name: str, warehouse: Warehouse) -> DataFrame:
+    """Load the bulk CSV files of table ``name`` at ``path`` in its declared types.
+
+    A record with a value that doesn't fit its type, or with too few or too many
+    fields, goes to ``quarantine_<name>_records`` with its full text, all others to
+    ``bronze_<name>``. Returns every record with its ``outcome``; values that fit are kept.
+    """
+    schema = ", ".join(f"{c} {t}" for c, t in DECLARED_TYPES[name])
+    read = typed_records(read_records(spark, path), schema)
+    outcome = F.when(F.col("fits"), F.lit("loaded")).otherwise(F.lit("quarantined"))
+    records = warehouse.write(read.select(*[c for c, _ in DECLARED_TYPES[name]], outcome.alias("outcome"),
+                                          F.when(~F.col("fits"), F.col("record")).alias("record")), f"records_{name}")
+    loaded = F.col("outcome") == "loaded"
+    warehouse.write(records.where(loaded).drop("outcome", "record"), f"bronze_{name}")
+    warehouse.write(records.where(~loaded).drop("outcome"), f"quarantine_{name}_records")
+    return records
+
+
+# ---------------------------------------------------------------- tables kept over many loads
+
+def _update(warehouse: Warehouse, name: str, step, *args) -> DataFrame:
+    stored = warehouse.read(name) if warehouse.exists(name) else None
+    return warehouse.write(step(stored, *args), name)
+
+
+def merge_billed_appointments(warehouse: Warehouse, consulta: DataFrame, faturamento: DataFrame, day: _dt.date) -> DataFrame:
+    """Merge an export of ``day`` (cleaned appointments and bills) into the table ``appointment_ledger``."""
+    bills = faturamento.select("consulta_id", "valor_pago", "forma_pagamento", "data_pagamento")
+    load = consulta.select(F.col("id").alias("consulta_id"), "status", "valor").join(bills, "consulta_id", "left")
+    return _update(warehouse, "appointment_ledger", merge_load, load, "consulta_sk", "consulta_id", day)
+
+
+def appointment_ledger(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Merge the export in ``source_dir``, made on day ``as_of``, into the stored appointments with their bills."""
+    s = _Silver(spark, source_dir, as_of)
+    return merge_billed_appointments(Warehouse.for_source(spark, source_dir), s.consulta, s.faturamento, as_of)
+
+
+def version_patients(warehouse: Warehouse, paciente: DataFrame, day: _dt.date) -> DataFrame:
+    """Bring the table ``patient_versions`` up to ``day`` with the cleaned patients of that day."""
+    return _update(warehouse, "patient_versions", add_versions, paciente, "paciente_sk", "id", day)
+
+
+def patient_versions(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Every version of each patient so far; a patient whose age band or details changed by ``as_of`` gets a new one."""
+    return version_patients(Warehouse.for_source(spark, source_dir), silver_paciente(spark, source_dir, as_of), as_of)

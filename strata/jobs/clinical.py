@@ -16,10 +16,13 @@ from strata.functions.dates import DEFAULT_AS_OF
 from strata.operators import quality
 from strata.plans import care, clinical
 from strata.session import run_concurrently
-from strata.sources.csv import read_csv_text
+from strata.sources.csv import cast_by_name, read_csv_text
 from strata.sources.tables import Warehouse, path_exists, read_table
 
 CLINICAL_INPUTS = ["patients", "encounters", "conditions"]
+# Columns of the extracts that aren't text.
+CSV_TYPES = {"code": "bigint", **dict.fromkeys(["healthcare_expenses", "healthcare_coverage", "income", "base_encounter_cost",
+                                                "total_claim_cost", "payer_coverage"], "double")}
 
 
 def _silver_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -123,7 +126,9 @@ def ingest_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse,
     """Copy each raw extract to ``bronze_<name>`` with ``execution_date``.
 
     Inputs are ``<name>.parquet`` or, with ``fmt="csv"``, header CSV files
-    ``<name>.csv`` read as text with common null tokens mapped to NULL.
+    ``<name>.csv`` with common null tokens mapped to NULL and numbers in ``CSV_TYPES``.
+    Their texts may hold line breaks, so each CSV file is read by one task: give a
+    large extract as a folder of files.
     Column names are trimmed and lower-cased. A missing or empty input is
     skipped and reported; a failure on one input is reported as skipped and
     does not stop the others, unless ``raise_errors`` is set. Bronze tables are
@@ -134,7 +139,8 @@ def ingest_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse,
             path = f"{source_dir.rstrip('/')}/{name}.{fmt}"
             if not path_exists(spark, path):
                 return (name, "skipped", 0)
-            raw = read_csv_text(spark, path) if fmt == "csv" else spark.read.parquet(path)
+            raw = (cast_by_name(read_csv_text(spark, path, multiline=True), CSV_TYPES) if fmt == "csv"
+                   else spark.read.parquet(path))
             if raw.isEmpty():
                 return (name, "skipped", 0)
             renamed = raw.toDF(*[c.strip().lower() for c in raw.columns])

@@ -18,9 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.sources.records import NULL_MARK, read_records, typed_records
+
 # Text read as missing, as common CSV readers do.
-NULL_TOKENS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan", "n/a", "#N/A", "None"]
-NULL_MARK = r"\N"
+NULL_TOKENS = ["", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "NaN", "nan", "-NaN", "-nan",
+               "None", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]
 
 
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = False,
@@ -99,8 +101,6 @@ def write_bulk_csv(df: DataFrame, path: str) -> DataFrame:
 
 
 def read_bulk_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read files written by :func:`write_bulk_csv` back into typed rows."""
-    return (spark.read.schema(schema).option("header", False).option("nullValue", NULL_MARK)
-            .option("quote", '"').option("escape", '"').option("multiLine", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+    """Read files written by :func:`write_bulk_csv` back into the rows that were written."""
+    rows = typed_records(read_records(spark, path), schema)
+    return rows.drop("fits", "record")

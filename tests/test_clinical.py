@@ -179,7 +179,7 @@ def test_bronze_from_csv_maps_null_tokens(spark, tmp_path):
     bronze = wh.read("bronze_patients")
     assert bronze.columns == ["id", "birthdate", "first", "income", "execution_date"]
     rows = {r["id"]: r for r in bronze.collect()}
-    assert rows["p1"]["first"] == "Ana, Maria" and rows["p1"]["income"] == "10.5"
+    assert rows["p1"]["first"] == "Ana, Maria" and rows["p1"]["income"] == 10.5
     assert rows["p2"]["birthdate"] is None and rows["p2"]["income"] is None
     assert rows["p3"]["birthdate"] is None and rows["p3"]["income"] is None
 

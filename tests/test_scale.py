@@ -189,11 +189,9 @@ def test_bulk_csv_round_trip(spark, tmp_path):
     path = str(tmp_path / "csv")
     csv_io.write_bulk_csv(df, path)
     back = csv_io.read_bulk_csv(spark, path, schema)
-    got = sorted(tuple(r) for r in back.collect())
-    expected = sorted(tuple(r) for r in rows)
-    # A quoted "\N" reads back as text; an empty text field is written bare and
-    # reads back as empty text.
-    assert got[:4] == expected[:4] and got[5] == expected[5]
+    got = sorted((tuple(r) for r in back.collect()), key=lambda r: r[0])
+    expected = rows
+    assert len(got) == len(expected) and all(a == b for a, b in zip(got, expected))
 
 
 def test_row_count_uses_stored_copies(spark, sf0001):
