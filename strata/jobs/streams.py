@@ -15,6 +15,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.sources.tables import Warehouse, source_path
 from strata.streaming import cdc, logs
@@ -184,6 +185,26 @@ def run_current_state(spark: SparkSession, topic: Topic, out: str,
     return cdc.current_state(read_latest(spark, f"{out}/updates", ["id"], latest.schema))
 
 
+def run_event_history(spark: SparkSession, topic: Topic, out: str,
+                      max_files: int | None = None, compact_after: int = 50) -> DataFrame:
+    """Keep every version of each flight event with the period in which it was valid.
+
+    Each batch stores its changes and, again, the earlier ones that they follow, now
+    with their successor. Of a change stored more than once, the newest row holds.
+    """
+    changes = cdc.unwrap_changes(_changes(spark, topic, max_files), with_time=True)
+    keys, path = ["id", "lsn"], f"{out}/updates"
+    schema = T.StructType.fromDDL(cdc.HISTORY_SCHEMA)
+
+    def merge(batch: DataFrame, batch_id: int) -> DataFrame:
+        stored = read_latest(batch.sparkSession, path, keys, schema, before=batch_id)
+        return cdc.follow_up(stored, cdc.history_rows(batch))
+
+    drain(start_delta_sink(changes, path, f"{out}/_chk_history", merge))
+    compact_deltas(spark, path, keys, schema, compact_after)
+    return cdc.versions(read_latest(spark, path, keys, schema))
+
+
 # ---------------------------------------------------------------- (spark, source_dir) jobs
 
 def log_stream_decode(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -245,6 +266,11 @@ def flight_events_current_state(spark: SparkSession, source_dir: str) -> DataFra
                              _out(spark, source_dir, "cdc_current_state"))
 
 
+def flight_event_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return run_event_history(spark, source_path(source_dir, "flight_changes"),
+                             _out(spark, source_dir, "event_history"))
+
+
 def apply_load_defaults(spark: SparkSession, source_dir: str,
                         loaded_at: _dt.datetime | None = None) -> DataFrame:
     """Load flight-event images into ``eventos_voo`` with the load-time default.

@@ -10,7 +10,7 @@ null and an empty object that ``from_json`` would blur.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import cdc_operation_label, format_epoch_micros
@@ -20,6 +20,9 @@ IMAGE_FIELDS = [("id", "bigint"), ("voo_id", "bigint"), ("timestamp", "bigint"),
                 ("evento", "string"), ("observacoes", "string")]
 UPSERT_OPS = ["c", "r", "u"]
 DELETE_OP = "d"
+# A stored change with the one that follows it.
+HISTORY_SCHEMA = ("id bigint, lsn bigint, op string, voo_id bigint, event_time timestamp, evento string, "
+                  "observacoes string, valid_from timestamp, next_lsn bigint, valid_to timestamp")
 
 
 def _is_object(v: Column) -> Column:
@@ -38,9 +41,11 @@ def _image(payload: Column, name: str) -> Column:
     return F.when(present, F.struct(*fields))
 
 
-def unwrap_changes(messages: DataFrame, with_json: bool = False) -> DataFrame:
+def unwrap_changes(messages: DataFrame, with_json: bool = False, with_time: bool = False) -> DataFrame:
     """One row per usable change message: op, images, source fields and lsn.
 
+    ``with_time`` adds ``changed_at``, when the database made the change.
+
     ``with_json`` adds ``before_json``, the before image with exactly the fields
     that were sent, nulls included; the struct can't tell an absent field from a null one.
     """
@@ -52,6 +57,8 @@ def unwrap_changes(messages: DataFrame, with_json: bool = False) -> DataFrame:
     source = F.variant_get(payload, "$.source", "variant")
     before_json = F.when(F.col("before").isNotNull(), F.to_json(F.variant_get(payload, "$.before", "variant")))
     sent = [before_json.alias("before_json")] if with_json else []
+    if with_time:
+        sent.append(F.timestamp_millis(F.try_variant_get(source, "$.ts_ms", "bigint")).alias("changed_at"))
     return (parsed.where(F.coalesce(usable, F.lit(False)))
             .withColumn("before", _image(payload, "before"))
             .select("kafka_partition", "kafka_offset",
@@ -162,3 +169,38 @@ def images_with_load_defaults(messages: DataFrame, loaded_at) -> DataFrame:
                     .alias("timestamp_source"),
                     F.when(rejected, F.lit("rejected")).otherwise(F.lit("loaded")).alias("outcome"),
                     F.when(rejected, F.lit("timestamp is null")).alias("reason")))
+
+
+def history_rows(changes: DataFrame) -> DataFrame:
+    """The changes of :func:`unwrap_changes` with their time, each once, by the id they concern."""
+    upsert = F.col("op").isin(*UPSERT_OPS) & F.col("after").isNotNull()
+    key = F.when(upsert, F.col("after.id")).when(F.col("op") == DELETE_OP, F.col("before.id"))
+    after = F.when(upsert, F.col("after"))
+    return (changes.select(key.alias("id"), "lsn", "op", after["voo_id"].alias("voo_id"),
+                           F.timestamp_micros(after["timestamp"]).alias("event_time"), after["evento"].alias("evento"),
+                           after["observacoes"].alias("observacoes"), F.col("changed_at").alias("valid_from"))
+            .where(F.col("id").isNotNull() & F.col("lsn").isNotNull()).dropDuplicates(["id", "lsn"]))
+
+
+def follow_up(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored changes and new ``rows``, as far as they are new or get another successor.
+
+    Only ids that have new rows are looked at. A change that arrives late takes
+    its place between those that are stored.
+    """
+    touched = rows.select("id").distinct()
+    new = rows.join(stored.select("id", "lsn"), ["id", "lsn"], "left_anti")
+    columns = rows.columns
+    known = stored.join(touched, "id", "left_semi").withColumn("_next", F.col("next_lsn")).withColumn("_stored", F.lit(True))
+    fresh = new.withColumns({"_next": F.lit(None).cast("bigint"), "_stored": F.lit(False)})
+    order = Window.partitionBy("id").orderBy("lsn")
+    return (known.select(*columns, "_next", "_stored").unionByName(fresh.select(*columns, "_next", "_stored"))
+            .withColumns({"next_lsn": F.lead("lsn").over(order), "valid_to": F.lead("valid_from").over(order)})
+            .where(~F.col("_stored") | ~F.col("_next").eqNullSafe(F.col("next_lsn"))).drop("_next", "_stored"))
+
+
+def versions(stored: DataFrame) -> DataFrame:
+    """The versions among stored changes; deletes only end the version before them."""
+    return stored.where(F.col("op") != DELETE_OP).select(
+        "id", "lsn", "voo_id", "event_time", "evento", "observacoes", "valid_from", "valid_to",
+        F.col("next_lsn").isNull().alias("is_current"))

@@ -101,3 +101,19 @@ ranked AS (
 )
 SELECT id, voo_id, event_time, evento, observacoes, lsn FROM ranked WHERE rn = 1 AND op <> 'd'
 """
+
+FLIGHT_EVENT_HISTORY_SQL = f"""
+WITH u AS ({FLIGHT_CDC_UNWRAP_SQL}),
+ch AS (
+  SELECT DISTINCT ON (id, u.lsn) CASE WHEN op = 'd' THEN before.id ELSE after.id END AS id, u.lsn, op, after,
+         make_timestamp(CAST(json_extract(m.value, '$.payload.source.ts_ms') AS BIGINT) * 1000) AS valid_from
+  FROM u JOIN flight_changes m USING (kafka_partition, kafka_offset)
+  WHERE u.lsn IS NOT NULL AND id IS NOT NULL AND (op = 'd' OR (op IN ('c', 'r', 'u') AND after IS NOT NULL))
+), followed AS (
+  SELECT *, lead(valid_from) OVER w AS valid_to, lead(lsn) OVER w IS NULL AS is_current
+  FROM ch WINDOW w AS (PARTITION BY id ORDER BY lsn)
+)
+SELECT id, lsn, after.voo_id AS voo_id, make_timestamp(after.timestamp) AS event_time, after.evento AS evento,
+       after.observacoes AS observacoes, valid_from, valid_to, is_current
+FROM followed WHERE op <> 'd'
+"""

@@ -14,6 +14,7 @@ replayed after a failure adds a new attempt with the same rows.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +74,7 @@ def start_file_sink(df: DataFrame, path: str, checkpoint: str, name: str | None
     return writer.start()
 
 
-def start_delta_sink(df: DataFrame, path: str, checkpoint: str):
+def start_delta_sink(df: DataFrame, path: str, checkpoint: str, merge: Callable[[DataFrame, int], DataFrame] | None = None):
     """Start an update-mode query that writes each batch's changed rows to
     ``path/batch=<id>``.
 
@@ -81,8 +82,12 @@ def start_delta_sink(df: DataFrame, path: str, checkpoint: str):
     aggregate's current value for its key, so a key's row from the highest
     batch is its value now (see :func:`read_latest`). A batch writes only the
     keys it changed, so its cost follows the batch, not the table.
+
+    ``merge`` turns a batch into the rows to write. To give the same rows when a
+    batch is replayed, it may read only what was stored before that batch.
     """
     def write(batch_df: DataFrame, batch_id: int) -> None:
+        batch_df = merge(batch_df, batch_id) if merge else batch_df
         # A batch replayed after a failure writes a new attempt folder; any
         # committed attempt of a batch holds the same rows.
         batch_df.write.mode("errorifexists").parquet(
@@ -98,13 +103,13 @@ def _attempt(spark: SparkSession, folder: str) -> str | None:
                  if path_exists(spark, f"{folder}/{a}/_SUCCESS")), None)
 
 
-def _committed(spark: SparkSession, path: str) -> tuple[tuple[int, str] | None, list[tuple[int, str]]]:
+def _committed(spark: SparkSession, path: str, before: int | None = None) -> tuple[tuple[int, str] | None, list[tuple[int, str]]]:
     """(id, attempt folder) of the newest committed base, if any, and of the committed batches after it.
 
     Only these folders are looked into; older ones cost no request, however many there are.
     """
-    names = list_children(spark, path)
     number = lambda name: int(name.split("=", 1)[1])
+    names = [n for n in list_children(spark, path) if "=" in n and (before is None or number(n) < before)]
     bases = ((number(n), _attempt(spark, f"{path}/{n}")) for n in reversed(names) if n.startswith("base="))
     base = next((b for b in bases if b[1]), None)
     newer = [n for n in names if n.startswith("batch=") and (base is None or number(n) > base[0])]
@@ -112,14 +117,15 @@ def _committed(spark: SparkSession, path: str) -> tuple[tuple[int, str] | None,
     return base, [b for b in batches if b[1]]
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str], schema) -> DataFrame:
+def read_latest(spark: SparkSession, path: str, keys: list[str], schema, before: int | None = None) -> DataFrame:
     """Per key, its newest row among the committed delta folders of
     :func:`start_delta_sink`, starting from the newest compacted base if any.
 
     A base written by :func:`compact_deltas` at batch ``b`` holds the newest
     row of every key up to batch ``b``, so only deltas after ``b`` are read.
+    ``before`` leaves out that batch and later ones.
     """
-    base, batches = _committed(spark, path)
+    base, batches = _committed(spark, path, before)
     folders = [folder for _, folder in ([base] if base else []) + batches]
     if not folders:
         return spark.createDataFrame([], schema)

@@ -23,6 +23,7 @@ ORACLE = [
     ("log_alerts_per_minute", sql.LOG_ALERTS_PER_MINUTE_SQL),
     ("flight_cdc_unwrap", sql.FLIGHT_CDC_UNWRAP_SQL),
     ("flight_events_current_state", sql.FLIGHT_EVENTS_CURRENT_STATE_SQL),
+    ("flight_event_history", sql.FLIGHT_EVENT_HISTORY_SQL),
 ]
 
 
@@ -153,6 +154,19 @@ def test_current_state_independent_of_batching(spark, sf001, tmp_path):
     assert_same_rows(again, expected)
 
 
+def test_event_history_independent_of_batching(spark, sf001, tmp_path):
+    pieces = _split_topic(spark, f"{sf001}/flight_changes.parquet", tmp_path / "pieces", 4)
+    topic = tmp_path / "topic"
+    topic.mkdir()
+    # The later half arrives first, so versions get successors and predecessors afterwards.
+    _publish(pieces[2:], topic)
+    out = str(tmp_path / "out")
+    jobs.run_event_history(spark, str(topic), out, max_files=1, compact_after=2)
+    _publish(pieces[:2], topic)
+    history = jobs.run_event_history(spark, str(topic), out, max_files=1, compact_after=2)
+    assert_same_rows(history, duck(sf001).sql(sql.FLIGHT_EVENT_HISTORY_SQL).fetchall())
+
+
 def test_cdc_skips_tombstones_and_empty_payloads(spark):
     # Made-up change messages for the test.
     values = [None, '{"payload":{}}', '{"payload":null}', '{}', 'not json',
