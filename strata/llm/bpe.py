@@ -223,3 +223,24 @@ def decode_ids(docs: DataFrame, ranks_path: str, ids_col: str = "token_ids") ->
                                 for of_text in ids.slice(start, DECODED_AT_ONCE)], pa.binary())
 
     return docs.withColumn("decoded", decoded(F.coalesce(ids_col, F.array().cast("array<int>"))))
+
+
+def encode_and_decode(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``token_ids`` and ``decoded``, as :func:`encode_texts` and :func:`decode_ids` give them.
+
+    One Python worker a task does both, so an executor holds half as many vocabularies.
+    """
+    encoder = _with_encoder(docs, ranks_path)
+
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for portion in chain.from_iterable(map(_portions, batches)):
+            ids = [np.frombuffer(of_text, np.int32) for of_text in encoder().encode(portion)]
+            offsets = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+            decoded = pa.array((encoder().decode(of_text.tolist()) for of_text in ids), pa.binary())
+            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids))), decoded],
+                                             ["token_ids", "decoded"])
+            return_memory()
+
+    both = docs.select("*", coded(text_of(text_col)).alias("_coded"))
+    return both.withColumns({"token_ids": F.col("_coded.token_ids"), "decoded": F.col("_coded.decoded")}).drop("_coded")

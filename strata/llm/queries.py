@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.bpe import decode_ids, encode_texts
+from strata.llm.bpe import encode_and_decode
 from strata.llm.decontamination import find_benchmark, hit_words
 from strata.llm.exact_dedup import duplicate_groups
 from strata.llm.labelled import held_out
@@ -68,7 +68,7 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: number of token ids, their hash, and the hash of the text decoded from them."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     docs = read(spark, sf_dir, "documents").select("doc_id", "text")
-    coded = decode_ids(encode_texts(docs, ranks), ranks)
+    coded = encode_and_decode(docs, ranks)
     return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

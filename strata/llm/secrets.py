@@ -22,6 +22,10 @@ from strata.llm.secret_rules import RULES, Rule, trigram_query
 from strata.llm.tables import flag_marked, mark_keys, stored, text_of
 
 
+# Matches whose spans are appended to one array.
+BLOCK = 64
+
+
 def _trigram_pattern(trigrams: list[str]) -> str:
     """A look-ahead that captures any of ``trigrams``, also where they overlap."""
     quoted = lambda s: "".join(c if c.isalnum() else f"\\x{ord(c):02x}" for c in s)
@@ -58,7 +62,8 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
     """Array of (start, order, end, kind) of the rule's matches in ``text``.
 
     Splitting at the matches gives the lengths of the gaps between them, from
-    which the positions follow.
+    which the positions follow. Appending copies an array, so spans are gathered
+    in blocks: a text with very many matches takes hardly longer per match.
     """
     pattern = F.lit(rule.pattern)
     pieces = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
@@ -75,12 +80,26 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
         return F.struct(end.alias("at"),
                         F.when(keep, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
-    return F.when(text.rlike(rule.pattern), F.aggregate(
-        pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])).otherwise(none)
+    def all_spans(pieces: Column) -> Column:
+        def next_block(done: Column, block: Column) -> Column:
+            start = F.struct(done["last"]["at"].alias("at"), none.alias("spans"))
+            return F.struct(F.aggregate(F.slice(pieces, block * BLOCK + 1, BLOCK), start, step).alias("last"),
+                            F.concat(done["blocks"], F.array(done["last"]["spans"])).alias("blocks"))
+
+        begin = F.struct(F.struct(F.lit(0).alias("at"), none.alias("spans")).alias("last"),
+                         F.array().cast("array<array<struct<start:int,rank:int,end:int,kind:string>>>").alias("blocks"))
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.size(pieces) / BLOCK).cast("int")), begin, next_block,
+                           lambda done: F.concat(F.flatten(done["blocks"]), done["last"]["spans"]))
+
+    # The transformation of a single element gives the pieces a name, so they are found once.
+    return F.when(text.rlike(rule.pattern), F.transform(F.array(pieces), all_spans)[0]).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with a column ``secrets``: (start, rank, end, kind) of every match, in order."""
+    """``docs`` with a column ``secrets``: (start, rank, end, kind) of every match, in order.
+
+    It replaces a column of that name.
+    """
     rows = docs.select(F.struct("*").alias("row"), text_of(text_col).alias("text"))
     rows = rows.withColumn("text_key", F.xxhash64("text"))
     indexed = tuple(r for r in rules if trigram_query(r.pattern))
@@ -91,7 +110,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
     spans = [F.when(F.col(r.kind), _spans(F.col("text"), r, i)).otherwise(none) if r in indexed
              else _spans(F.col("text"), r, i) for i, r in enumerate(rules)]
-    return rows.select("row.*", F.array_sort(F.concat(*spans)).alias("secrets"))
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() != "secrets"]
+    return rows.select(*kept, F.array_sort(F.concat(*spans)).alias("secrets"))
 
 
 def joined_spans(spans: Column) -> Column:

@@ -41,6 +41,15 @@ def text_of(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def beside(docs: DataFrame, add: Callable[[DataFrame], DataFrame], keep: Callable[[DataFrame], Column]) -> DataFrame:
+    """The rows of ``docs`` that ``keep`` accepts by the columns that ``add`` gives them, without these columns.
+
+    ``add`` finds the whole row in the column ``row``, so columns of ``docs`` may have any names.
+    """
+    judged = add(docs.select(F.struct("*").alias("row")))
+    return judged.where(keep(judged)).select("row.*")
+
+
 def mark_keys(keys: DataFrame, key: str, **flags: Column) -> DataFrame:
     """Fixed-size sets of hashed keys: up to 256 rows with a 4 KiB bitmap per flag.
 
