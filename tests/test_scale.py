@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -202,3 +204,12 @@ def test_row_count_uses_stored_copies(spark, sf0001):
     assert folder in {f.rsplit("/", 1)[0] for f in counted.inputFiles()}
     assert dict(map(tuple, counted.collect())) == {
         "patients_augmentation": 2 * jobs._silver(spark, sf0001)[0].count(), "encounters_augmentation": copies.count()}
+
+
+def _bytes_a_row(copies):
+    files = [f.removeprefix("file:").removeprefix("//") for f in copies.inputFiles()]
+    return sum(os.path.getsize(f) for f in files) / copies.count()
+
+
+def test_copied_patients_are_stored_compactly(spark, sf0001):
+    assert _bytes_a_row(jobs.replicate_patients(spark, sf0001, 3000)) < 2
