@@ -215,6 +215,10 @@ def test_copied_patients_are_stored_compactly(spark, sf0001):
     assert _bytes_a_row(jobs.replicate_patients(spark, sf0001, 3000)) < 2
 
 
+def test_copied_encounters_are_stored_compactly(spark, sf0001):
+    assert _bytes_a_row(jobs.replicate_encounters(spark, sf0001, 300)) < 3
+
+
 def test_counted_copies_are_stored_compactly(spark, sf0001):
     counted = {r.table_name: r.row_count for r in jobs.row_count(spark, sf0001, 3001, 301).collect()}
     stored = spark.read.parquet(jobs._database(spark, sf0001)[1].latest("patients_augmentation"))
