@@ -1,8 +1,10 @@
 """Seating of customers against seating them one by one."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from strata.llm.language_model import in_blocks
 from strata.llm.pitman_yor import DISCOUNT, log_gamma, seat
 
 
@@ -21,3 +23,11 @@ def test_tables_are_as_many_as_one_by_one(customers, opening):
     assert drawn.mean() == pytest.approx(tables.mean(), rel=0.02)
     assert drawn.std() == pytest.approx(tables.std(), rel=0.05, abs=1e-9)
     assert drawn.max() <= customers
+
+
+def test_small_batches_are_seated_together():
+    batches = [pa.RecordBatch.from_pydict({"n": list(range(i, i + 10))}) for i in range(0, 70, 10)]
+    blocks = list(in_blocks(iter(batches), 30))
+    assert [b.num_rows for b in blocks] == [30, 30, 10]
+    assert [n for b in blocks for n in b["n"].to_pylist()] == list(range(70))
+    assert list(in_blocks(iter([]))) == []
