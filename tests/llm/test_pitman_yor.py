@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from strata.llm.language_model import in_blocks
-from strata.llm.pitman_yor import DISCOUNT, log_gamma, seat
+from strata.llm.pitman_yor import DISCOUNT, BatchDraws, log_gamma, seat
 
 
 def test_log_gamma_of_factorials():
@@ -31,3 +31,10 @@ def test_small_batches_are_seated_together():
     assert [b.num_rows for b in blocks] == [30, 30, 10]
     assert [n for b in blocks for n in b["n"].to_pylist()] == list(range(70))
     assert list(in_blocks(iter([]))) == []
+
+
+def test_batches_are_seated_alike_alone_and_together():
+    customers, keys = np.random.default_rng(3).integers(1, 300, 900), np.arange(900)
+    together = seat(customers, 2.5, BatchDraws(keys, [400, 0, 500], 1))
+    alone = [seat(customers[part], 2.5, BatchDraws(keys[part], [len(keys[part])], 1)) for part in (slice(400), slice(400, 900))]
+    assert (together == np.concatenate(alone)).all()
