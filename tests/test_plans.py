@@ -55,7 +55,7 @@ def test_streams_have_no_python(spark, sf0001):
     messages = spark.read.parquet(f"{sf0001}/log_messages.parquet")
     changes = spark.read.parquet(f"{sf0001}/flight_changes.parquet")
     for df in (logs.decode_logs(messages), logs.alerts_per_minute(logs.decode_logs(messages)),
-               cdc.audit_rows(cdc.unwrap_changes(changes)),
+               cdc.audit_rows(cdc.unwrap_changes(changes, with_json=True)),
                cdc.current_state(cdc.merge_changes(None, cdc.unwrap_changes(changes)))):
         plan = _plan(df)
         assert not any(node in plan for node in PYTHON_NODES), plan
