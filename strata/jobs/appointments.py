@@ -17,7 +17,7 @@ from strata.operators import constraints as C
 from strata.operators.history import add_versions, merge_load
 from strata.operators.keys import Numbered
 from strata.plans import appointments as A
-from strata.session import run_concurrently
+from strata.session import narrow_partitions, run_concurrently
 from strata.sources.records import read_records, typed_records
 from strata.sources.tables import Warehouse, input_version, read_table, source_path
 
@@ -278,7 +278,8 @@ def appointments_constraint_summary(spark: SparkSession, source_dir: str) -> Dat
 def appointments_constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """All violations, also written as the quarantine table ``constraint_violations``."""
     wh = Warehouse.for_source(spark, source_dir)
-    return wh.write(constraint_violations(_raw(spark, source_dir)), "constraint_violations")
+    with narrow_partitions(spark):
+        return wh.write(constraint_violations(_raw(spark, source_dir)), "constraint_violations")
 
 
 def load_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> DataFrame:
@@ -303,7 +304,9 @@ def load_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> D
                 F.col(SPEC_BY_NAME[parent].primary_key).alias("key"))
             violations = violations.unionByName(
                 C.foreign_key_violations(typed, spec, col, parent_keys))
-        rules = (warehouse.write(violations, f"violations_{name}").groupBy("row_id")
+        with narrow_partitions(spark):
+            broken = warehouse.write(violations, f"violations_{name}")
+        rules = (broken.groupBy("row_id")
                  .agg(F.collect_set(F.concat_ws(".", "column_name", "rule")).alias("_rules")))
         misfits = F.filter(F.array(*[F.when(F.col(f"_raw.{c}").isNotNull() & F.col(c).isNull(), F.lit(f"{c}.type"))
                                      for c, _ in types]), lambda rule: rule.isNotNull())

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import threading
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -85,50 +86,74 @@ def shared_dir(spark: SparkSession) -> str:
 MEASURED_BROADCAST_BYTES = "64MB"
 
 
-_broadcast_lock = threading.Lock()
-_broadcast_depth: dict[int, tuple[int, dict]] = {}
+_settings_lock = threading.Lock()
+_settings_held: dict[tuple, tuple[int, dict]] = {}
 
 
 @contextmanager
-def measured_broadcasts(spark: SparkSession):
-    """Broadcast join sides only after adaptive execution has measured them.
+def _settings(spark: SparkSession, keys: list[str], choose: Callable[[dict], dict]):
+    """Hold what ``choose`` makes of the current values of ``keys``.
 
-    Spark's static planner broadcasts a side whose estimated size (from file
-    sizes) is under ``spark.sql.autoBroadcastJoinThreshold``; for highly
-    compressible data, such as replicated tables, that estimate can be a
-    small fraction of the decoded size and the broadcast runs executors out
-    of memory. Inside this block static broadcasts are off and adaptive
-    execution broadcasts only sides whose shuffle output it has measured
-    below the adaptive threshold. The caller's settings are restored when
-    the outermost block ends, so nested and concurrent blocks (writes from
-    several threads) are safe.
+    The caller's settings are restored when the outermost block ends, so nested
+    and concurrent blocks (writes from several threads) are safe.
     """
-    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
-    sid = id(spark)
-    with _broadcast_lock:
-        depth, saved = _broadcast_depth.get(sid, (0, {}))
+    held = (id(spark), *keys)
+    with _settings_lock:
+        depth, saved = _settings_held.get(held, (0, {}))
         if depth == 0:
             saved = {k: spark.conf.get(k, None) for k in keys}
-            adaptive = saved[keys[1]]
-            if adaptive is None or adaptive.strip() in ("", "-1"):
-                adaptive = MEASURED_BROADCAST_BYTES
-            spark.conf.set(keys[0], "-1")
-            spark.conf.set(keys[1], adaptive)
-        _broadcast_depth[sid] = (depth + 1, saved)
+            for k, v in choose(saved).items():
+                spark.conf.set(k, v)
+        _settings_held[held] = (depth + 1, saved)
     try:
         yield spark
     finally:
-        with _broadcast_lock:
-            depth, saved = _broadcast_depth[sid]
+        with _settings_lock:
+            depth, saved = _settings_held[held]
             if depth == 1:
-                del _broadcast_depth[sid]
+                del _settings_held[held]
                 for k, v in saved.items():
                     if v is None:
                         spark.conf.unset(k)
                     else:
                         spark.conf.set(k, v)
             else:
-                _broadcast_depth[sid] = (depth - 1, saved)
+                _settings_held[held] = (depth - 1, saved)
+
+
+def measured_broadcasts(spark: SparkSession):
+    """Broadcast join sides only after adaptive execution has measured them.
+
+    Spark's static planner broadcasts a side whose estimated size (from file
+    sizes) is under ``spark.sql.autoBroadcastJoinThreshold``; for highly
+    compressible data, such as replicated tables, that estimate can be a
+    small fraction of the decoded size and the broadcast runs executors out
+    of memory. Inside this block static broadcasts are off and adaptive
+    execution broadcasts only sides whose shuffle output it has measured
+    below the adaptive threshold.
+    """
+    static, adaptive = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
+    def choose(saved: dict) -> dict:
+        unset = saved[adaptive] is None or saved[adaptive].strip() in ("", "-1")
+        return {static: "-1", adaptive: MEASURED_BROADCAST_BYTES if unset else saved[adaptive]}
+
+    return _settings(spark, [static, adaptive], choose)
+
+
+# Shuffled bytes per task for rows of a key or two: about a million rows.
+NARROW_PARTITION_BYTES = "6MB"
+
+
+def narrow_partitions(spark: SparkSession):
+    """Give tasks less shuffled data, for joins of bare keys.
+
+    Adaptive execution merges shuffle partitions by their compressed size.
+    Keys take so few bytes that a task of the usual size gets many millions of
+    them, which need a multiple of that memory once they are sorted.
+    """
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    return _settings(spark, [size], lambda saved: {size: NARROW_PARTITION_BYTES})
 
 
 def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:

@@ -13,6 +13,7 @@ from strata.functions import age_band_by_calendar, age_band_by_days, title_case,
 from strata.jobs import appointments as jobs
 from strata.operators.keys import Numbered, dense_keys
 from strata.plans import appointments, appointments_sql as sql
+from strata.session import NARROW_PARTITION_BYTES
 from strata.sources.tables import Warehouse
 
 ORACLE = [
@@ -236,3 +237,18 @@ def test_normalized_reports_on_hand_made_rows(spark):
     assert [tuple(r) for r in detail] == [
         ("Cardio", "0-12", "Sudeste", 2024, 3, 10), ("Cardio", "75+", "Nordeste", 2025, 1, 1000),
         (None, "0-12", "Sudeste", None, None, 10**7)]
+
+
+def test_constraint_checks_join_few_keys_a_task(spark, sf0001, monkeypatch):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    usual, sizes, write = spark.conf.get(size), {}, Warehouse.write
+
+    def seen(self, df, name, *args, **options):
+        sizes[name] = spark.conf.get(size)
+        return write(self, df, name, *args, **options)
+
+    monkeypatch.setattr(Warehouse, "write", seen)
+    jobs.appointments_constraint_violations(spark, sf0001)
+    jobs.appointments_bronze_load(spark, sf0001)
+    assert {sizes[n] for n in ("constraint_violations", "violations_consulta", "violations_paciente")} == {NARROW_PARTITION_BYTES}
+    assert spark.conf.get(size) == usual != NARROW_PARTITION_BYTES
