@@ -223,3 +223,7 @@ def test_counted_copies_are_stored_compactly(spark, sf0001):
     counted = {r.table_name: r.row_count for r in jobs.row_count(spark, sf0001, 3001, 301).collect()}
     stored = spark.read.parquet(jobs._database(spark, sf0001)[1].latest("patients_augmentation"))
     assert stored.count() == counted["patients_augmentation"] and _bytes_a_row(stored) < 2
+
+
+def test_copies_of_many_patients_share_pages(spark, sf0001):
+    assert _bytes_a_row(jobs.replicate_patients(spark, sf0001, 10_000)) < 0.1
