@@ -227,3 +227,10 @@ def test_counted_copies_are_stored_compactly(spark, sf0001):
 
 def test_copies_of_many_patients_share_pages(spark, sf0001):
     assert _bytes_a_row(jobs.replicate_patients(spark, sf0001, 10_000)) < 0.1
+
+
+def test_a_patients_copied_encounters_lie_together(spark, sf001):
+    copies = jobs.replicate_encounters(spark, sf001, 2)
+    first = copies.where("patient like '1|_%' escape '|'").select(F.spark_partition_id().alias("part"), "patient").collect()
+    changes = sum(a != b for a, b in zip(first, first[1:]))
+    assert changes < 2 * len({r.patient for r in first}) < len(first) / 2
