@@ -234,3 +234,23 @@ def test_a_patients_copied_encounters_lie_together(spark, sf001):
     first = copies.where("patient like '1|_%' escape '|'").select(F.spark_partition_id().alias("part"), "patient").collect()
     changes = sum(a != b for a, b in zip(first, first[1:]))
     assert changes < 2 * len({r.patient for r in first}) < len(first) / 2
+
+
+def test_reconciled_copies_equal_plain_reconciliation(spark):
+    # Made-up keys: repeated, null, without a copy number, with a number or an original that the other side lacks.
+    pat = spark.createDataFrame([(k, f"n{i}") for i, k in enumerate(
+        ["1_a", "1_a", "2_a", "3_a", "1_b", "2_b_c", "x", "", "_", "12_a", None, "1_", "1"])], "id string, full_name string")
+    enc = spark.createDataFrame([(f"e{i}", None, k, float(i)) for i, k in enumerate(
+        ["1_a", "1_a", "2_a", "2_c", "2_b_c", "x", "", "_", None, "4_a", "1_a_", "1"])],
+        "id string, start timestamp, patient string, total_claim_cost double")
+    got, expected = scale.reconcile_copies(pat, enc), scale.join_reconciliation(pat, enc)
+    assert got.dtypes == expected.dtypes
+    assert_same_rows(got, [tuple(r) for r in expected.collect()])
+
+
+def test_reconciliation_moves_few_copied_patients(spark, sf0001):
+    pat, enc = jobs.replicate_patients(spark, sf0001, 500), jobs.replicate_encounters(spark, sf0001, 2)
+    plan = scale.reconcile_copies(pat, enc)._jdf.queryExecution().executedPlan().toString()
+    # Copy numbers without encounters are told apart before any patient is moved.
+    joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert any("LeftAnti" in line for line in joins) and any("LeftSemi" in line for line in joins)
