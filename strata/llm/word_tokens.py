@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 from array import array
 from collections.abc import Iterator
 
@@ -24,37 +23,65 @@ from tokenizers import Tokenizer
 from strata.llm.tables import once_per_worker, text_of
 
 ID_BYTES = 4
-# Characters of text encoded together.
-CHARS_AT_ONCE = 2_000_000
 # Bytes of remembered words and ids after which a worker starts afresh, and those that an entry takes besides.
 REMEMBERED_BYTES = 128 * 2**20
 ENTRY_BYTES = 200
 
 # Punctuation that ends a word. A tokenizer never joins it with a letter or digit before it, so it is encoded apart
 # and the word is known with and without it.
-CLOSING = re.compile(rb"(?<=[A-Za-z0-9])([.,;:!?&*#]+)(?=[\t-\r ]|$)")
+CLOSING = ".,;:!?&*#$%"
+DIGITS = frozenset("0123456789")
+# Characters before this one may be plain letters: all of Latin, none that changes with its neighbours.
+AFTER_LATIN = 0x250
+
+
+def plain_letters(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer's model reads for each letter that is always normalised alike and never ends a piece.
+
+    Words of such letters can go to the model at once. There are none if such a word may hold an added token.
+    """
+    def read(text: str) -> str | None:
+        if tokenizer.normalizer:
+            text = tokenizer.normalizer.normalize_str(text)
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer else []
+        return pieces[0][0] if len(pieces) == 1 else None
+
+    a = read("a")
+    alone = {c: read(chr(c)) for c in range(AFTER_LATIN) if chr(c).isalpha()}
+    letters = {c: x for c, x in alone.items() if x and read(f"a{chr(c)}a") == f"{a}{x}{a}"}
+    added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    return {} if any(letters.keys() >= set(map(ord, content)) for content in added) else letters
 
 
 class WordIds(dict):
-    """Ids, as bytes, by word."""
+    """Ids, as bytes, by word; those of a new word are found and remembered."""
 
     def __init__(self, spec: str):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.size = Tokenizer.from_str(spec), 0
-
-    def encode(self, texts: list[str], last: bytes) -> list[bytes]:
-        """The ids of each text, followed by ``last``."""
-        words = [CLOSING.sub(rb" \1", text.encode()).split() for text in texts]
+        self.model, self.letters = self.tokenizer.model, plain_letters(self.tokenizer)
+        self.plain = frozenset(map(chr, self.letters))
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        stem = text.rstrip(CLOSING)
+        if len(stem) < len(text) and stem and (stem[-1] in self.plain or stem[-1] in DIGITS):
+            ids = self[stem.encode()] + self[text[len(stem):].encode()]
+        elif self.plain.issuperset(text):
+            ids = array("I", [token.id for token in self.model.tokenize(text.translate(self.letters))]).tobytes()
+        else:
+            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        self.size += len(word) + len(ids) + ENTRY_BYTES
+        return ids
+
+    def encode(self, text: bytes, last: bytes) -> bytes:
+        """The ids of a text in UTF-8, followed by ``last``."""
         if self.size > REMEMBERED_BYTES:
             self.clear()
             self.size = 0
-        new = [w for w in set().union(*words) if w not in self]
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        for word, ids in zip(new, coded):
-            self[word] = array("I", ids.ids).tobytes()
-            self.size += len(word) + len(self[word]) + ENTRY_BYTES
-        return [b"".join(map(self.__getitem__, w)) + last for w in words]
+        return b"".join(map(self.__getitem__, text.split())) + last
 
 
 def encode_words(docs: DataFrame, tokenizer_path: str, text_col: str = "text", into: str = "ids",
@@ -77,14 +104,7 @@ def encode_words(docs: DataFrame, tokenizer_path: str, text_col: str = "text", i
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = once_per_worker(key, lambda: WordIds(shared.value))
         for texts in batches:
-            coded, portion, chars = [], [], 0
-            for text in texts:
-                portion.append(text.as_py())
-                chars += len(portion[-1])
-                if chars >= CHARS_AT_ONCE:
-                    coded += known.encode(portion, last)
-                    portion, chars = [], 0
-            yield pa.array(coded + known.encode(portion, last), pa.binary())
+            yield pa.array([known.encode(text.as_py(), last) for text in texts.cast(pa.binary())], pa.binary())
 
     return docs.withColumn(into, encode(text_of(text_col)))
 
@@ -93,7 +113,7 @@ def drops_white_space(spec: str) -> bool:
     """Whether words have the same ids whatever white space stands around them, and closing punctuation its own."""
     tokenizer = Tokenizer.from_str(spec)
     ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-    return ids(" a \n\t b1.,&&& ") == ids("a") + ids("b1") + ids(".,&&&")
+    return ids(" a \n\t b1.,&&&$% ") == ids("a") + ids("b1") + ids(".,&&&$%")
 
 
 def cut_pieces(docs: DataFrame, max_tokens: int, ids_col: str = "ids") -> DataFrame:

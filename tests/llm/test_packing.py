@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strata.llm.packing import best_fit, joined_sequences, pack_sequences
-from strata.llm.word_tokens import cut_pieces, encode_words
+from strata.llm.word_tokens import WordIds, cut_pieces, encode_words
 
 from .conftest import ODD_TEXTS, words
 
@@ -82,3 +82,29 @@ def test_ids_of_whole_texts(make_docs):
         encode_words(make_docs(texts).withColumnRenamed("lang", "ids"), VOCABULARY)
     with pytest.raises(ValueError):
         encode_words(make_docs(texts), VOCABULARY.replace("word_bpe_49k", "byte_bpe_50k"))
+
+
+def test_plain_words_skip_the_tokenizers_normaliser():
+    with open(VOCABULARY, encoding="utf-8") as file:
+        known = WordIds(file.read())
+    library, slow = known.tokenizer, []
+
+    class Watched:
+        def encode(self, text, **options):
+            slow.append(text)
+            return library.encode(text, **options)
+
+    known.tokenizer = Watched()
+    # Made-up words: only those with a combining mark, a contraction or a special string need the whole tokenizer.
+    text = "Straße, ÉCOLE$$$ naïve?! ĳs a1. o\u0308l it's İn x<|endoftext|> Straße"
+    assert np.frombuffer(known.encode(text.encode(), b""), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert slow == [",", "$$$", "?!", "a1", ".", "o\u0308l", "it's", "İn", "x<|endoftext|>"]
+
+
+def test_added_tokens_inside_plain_words(make_docs, tmp_path):
+    library = Tokenizer.from_file(VOCABULARY)
+    library.add_tokens(["pad"])
+    library.save(str(tmp_path / "padded.json"))
+    text = "padlock lock keypad"
+    ids = encode_words(make_docs([text]), str(tmp_path / "padded.json")).first().ids
+    assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids + [0]
